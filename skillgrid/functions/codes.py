@@ -38,15 +38,17 @@ def contains_all(have: str | Column, need: str | Column) -> Column:
     return F.size(F.array_except(n, h)) == 0
 
 
-def _canonical(code: str | None) -> str | None:
-    if code is None:
-        return None
-    return unicodedata.normalize("NFC", code).strip().lower()
+def canonical_code(code: str | Column) -> Column:
+    """NFC form, surrounding white space removed, lower-cased by Unicode default
+    rules (no full case folding).
 
+    Spark has no built-in Unicode normalization, so this is a vectorized
+    (Arrow-batched) helper; callers apply it to distinct codes only.  The
+    function is built here so it travels with the task by value.
+    """
+    def canonical(codes: pd.Series) -> pd.Series:
+        return codes.map(
+            lambda c: None if c is None else unicodedata.normalize("NFC", c).strip().lower())
 
-@F.pandas_udf(T.StringType())
-def canonical_code(codes: pd.Series) -> pd.Series:
-    """NFC form, surrounding white space removed, lower-cased by Unicode default
-    rules (no full case folding).  Spark has no built-in Unicode normalization,
-    so this vectorized helper is applied to distinct codes only."""
-    return codes.map(_canonical)
+    col = F.col(code) if isinstance(code, str) else code
+    return F.pandas_udf(canonical, T.StringType())(col)
