@@ -61,9 +61,19 @@ def choose_anchors(needs: DataFrame, haves: DataFrame, need_col: str, have_col:
     return ranked.groupBy(*need_cols).agg(best.alias(_CODE))
 
 
+def _anchored_pairs(needs: DataFrame, haves: DataFrame, need_col: str, have_col: str,
+                    on: list[str], small: bool) -> DataFrame:
+    anchors = choose_anchors(needs, haves, need_col, have_col, small)
+    anchors = F.broadcast(anchors) if small else anchors.hint("shuffle_merge")
+    have_codes = haves.select(*haves.columns, F.explode(have_col).alias(_CODE))
+    pairs = have_codes.join(anchors, [_CODE, *on], "inner")
+    return pairs.where(contains_all(have_col, need_col)).drop(_CODE)
+
+
 def set_containment_join(needs: DataFrame, haves: DataFrame, need_col: str, have_col: str,
                          on: list[str] | tuple[str, ...] = (), strategy: str = "auto",
-                         broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                         broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                         distinct_sets: bool = False) -> DataFrame:
     """All (need, have) pairs with ``need_col ⊆ have_col`` and equal ``on`` columns.
 
     ``need_col`` and ``have_col`` are arrays of codes; order, repeats and extra
@@ -73,6 +83,11 @@ def set_containment_join(needs: DataFrame, haves: DataFrame, need_col: str, have
 
     ``strategy``: ``"broadcast"`` or ``"shuffle"`` force the join of held codes
     to anchors; ``"auto"`` broadcasts when the needs fit ``broadcast_rows``.
+
+    ``distinct_sets``: test each distinct held array once, then join the
+    matches back to the have rows on the array.  Worth it when many rows hold
+    the same set (a member's skills rarely change from day to day); it costs
+    one shuffle of the have rows by their set.
     """
     on = list(on)
     needs = needs.where(F.size(need_col) > 0)
@@ -82,8 +97,8 @@ def set_containment_join(needs: DataFrame, haves: DataFrame, need_col: str, have
         small = strategy == "broadcast"
     else:
         raise ValueError(f"unknown strategy {strategy!r}")
-    anchors = choose_anchors(needs, haves, need_col, have_col, small)
-    anchors = F.broadcast(anchors) if small else anchors.hint("shuffle_merge")
-    have_codes = haves.select(*haves.columns, F.explode(have_col).alias(_CODE))
-    pairs = have_codes.join(anchors, [_CODE, *on], "inner")
-    return pairs.where(contains_all(have_col, need_col)).drop(_CODE)
+    if not distinct_sets:
+        return _anchored_pairs(needs, haves, need_col, have_col, on, small)
+    shapes = haves.where(F.size(have_col) > 0).select(*on, have_col).distinct()
+    by_shape = _anchored_pairs(needs, shapes, need_col, have_col, on, small)
+    return haves.join(by_shape, [*on, have_col], "inner")

@@ -150,7 +150,8 @@ def qualified_groups(holdings: DataFrame, requirements: DataFrame, strategy: str
                      broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """(member-day holding row, group) pairs with required ⊆ held."""
     return set_containment_join(requirements, holdings, "required", "held",
-                                strategy=strategy, broadcast_rows=broadcast_rows)
+                                strategy=strategy, broadcast_rows=broadcast_rows,
+                                distinct_sets=True)
 
 
 def match_candidates(links: DataFrame, mapping: DataFrame, supply: DataFrame,
@@ -212,7 +213,8 @@ def skill_group_matches_daily_validity(links: DataFrame, mapping: DataFrame, sup
     held = code_set_agg(horizon_skills(skills, as_of, days), keys, "skill_cd", "held")
     holdings = supplied.join(held, keys, "inner")
     groups = set_containment_join(day_req, holdings, "required", "held", on=["effective_dt"],
-                                  strategy=strategy, broadcast_rows=broadcast_rows)
+                                  strategy=strategy, broadcast_rows=broadcast_rows,
+                                  distinct_sets=True)
     link_side = maybe_broadcast(day_links, broadcast_rows * 4)
     return groups.join(link_side, ["effective_dt", "skill_group_id"], "inner").select(*MATCH_COLUMNS)
 
@@ -258,7 +260,8 @@ def member_qualification_counts(links: DataFrame, mapping: DataFrame, supply: Da
         link_req.groupBy("skill_group_id", "required").agg(F.count(F.lit(1)).alias("_links")),
         DEFAULT_BROADCAST_ROWS)
     holdings = member_day_holdings(links, supply, skills, as_of, days)
-    groups = set_containment_join(per_group, holdings, "required", "held", strategy=strategy)
+    groups = set_containment_join(per_group, holdings, "required", "held", strategy=strategy,
+                                  distinct_sets=True)
     counts = groups.groupBy(*keys).agg(F.sum("_links").alias("_l"), F.count(F.lit(1)).alias("_g"))
     return (holdings.select(*keys).join(counts, keys, "left")
             .select(*keys, F.coalesce("_l", F.lit(0)).cast("bigint").alias("links_qualified"),

@@ -89,7 +89,7 @@ def run_set_containment_join(spark: SparkSession, tables_dir: str, as_of: str =
     current = (filters.current_version_filter(t.demand_stream_supply_skill)
                .where(F.col("team_member_id").isNotNull() & F.col("effective_dt").isNotNull()))
     haves = aggregates.code_set_agg(current, ["team_member_id", "effective_dt"], "skill_cd", "held")
-    pairs = set_containment_join(needs, haves, "required", "held")
+    pairs = set_containment_join(needs, haves, "required", "held", distinct_sets=True)
     return pairs.select("skill_group_id", "team_member_id", "effective_dt")
 
 
