@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skillgrid.functions.text import words
-from skillgrid.operators.text import tokenize
 from skillgrid.sources.tables import Tables
 
 # Relative standard error of the distinct-word sketch: 0.5% keeps a 2% bound
@@ -34,7 +33,8 @@ def word_count_per_file(lines: DataFrame, text: str = "value",
 def word_count_lowercase(lines: DataFrame, text: str = "value") -> DataFrame:
     """Counts of words lower-cased after splitting (Unicode default lower-casing,
     no full case folding); the lower-cased word is not split again."""
-    return (lines.select(F.lower(F.explode(words(text))).alias("word"))
+    return (lines.select(F.explode(words(text)).alias("word"))
+            .select(F.lower("word").alias("word"))
             .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
 
 

@@ -6,14 +6,11 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from skillgrid.session import build_session  # noqa: E402
+from skillgrid.session import build_session
 
 
 def data_dir(scale: str) -> str:
@@ -27,7 +24,8 @@ def spark():
     session = build_session(
         "skillgrid-tests", master="local[8]", shuffle_partitions=8,
         extra_conf={"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
-                    "spark.driver.memory": "8g"})
+                    "spark.driver.memory": "8g",
+                    "spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
@@ -47,3 +45,8 @@ def sf001():
 @pytest.fixture(scope="session")
 def sf0001():
     return data_dir("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    return data_dir("odd")
