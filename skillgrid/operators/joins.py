@@ -46,6 +46,6 @@ def broadcast_theta_join(requirements: DataFrame, profiles: DataFrame,
              .select(F.col("demand_stream_id").alias("_side_stream"), "team_member_id",
                      "effective_dt", F.array_distinct(unpack_codes("skills")).alias("_have")))
     pairs = set_containment_join(needs, haves, "_need", "_have", strategy=strategy,
-                                 broadcast_rows=DEFAULT_BROADCAST_ROWS)
+                                 broadcast_rows=DEFAULT_BROADCAST_ROWS, distinct_sets=True)
     return pairs.select("demand_stream_id", "skill_group_id", "skill_group_stream_id", "skills",
                         "team_member_id", "effective_dt")

@@ -52,9 +52,12 @@ def stamped_matches(spark: SparkSession, tables_dir: str, target_path: str,
 def assignment_job(spark: SparkSession, tables_dir: str, target_path: str,
                    as_of: str | dt.datetime = AS_OF, days: int = DAYS, batch_id: int = 0,
                    user: str = DEFAULT_USER, scope: str = "global") -> DataFrame:
-    """Append this run's matches to the target; returns the appended rows."""
+    """Append this run's matches to the target; returns the appended rows.
+
+    The rows are numbered from checkpointed matches by a deterministic rule, so
+    the returned frame recomputes to exactly the rows written.
+    """
     rows = stamped_matches(spark, tables_dir, target_path, as_of, days, batch_id, user, scope)
-    rows = rows.checkpoint(eager=True)
     store.append_assignments(rows, target_path)
     return rows
 
@@ -69,7 +72,6 @@ def rerun_assignment_batch(spark: SparkSession, tables_dir: str, target_path: st
     old rows or the new ones.  Returns the batch's rows afterwards.
     """
     rows = stamped_matches(spark, tables_dir, target_path, as_of, days, batch_id, user, scope)
-    rows = rows.checkpoint(eager=True)
     store.replace_batches(rows, target_path)
     return (store.read_assignments(spark, target_path)
             .where(F.col(store.PARTITION) == F.lit(int(batch_id))))
