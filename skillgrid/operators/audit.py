@@ -14,6 +14,18 @@ DEFAULT_USER = "assign_batch"
 # Number of hash buckets used to number rows; part of the numbering rule, so
 # the same input and start always give the same ids.
 DEFAULT_KEY_BUCKETS = 1 << 14
+# Rows per bucket above which more buckets are used (see ``key_buckets``).
+ROWS_PER_BUCKET = 2_000_000
+
+
+def key_buckets(rows: int) -> int:
+    """Bucket count for numbering ``rows`` rows: a power of two keeping buckets
+    near ``ROWS_PER_BUCKET`` rows, never fewer than ``DEFAULT_KEY_BUCKETS``.
+    A function of the row count only, so numbering stays deterministic."""
+    buckets = DEFAULT_KEY_BUCKETS
+    while rows > buckets * ROWS_PER_BUCKET:
+        buckets *= 2
+    return buckets
 
 
 def audit_stamp(rows: DataFrame, batch_id: int = 0, user: str = DEFAULT_USER,

@@ -94,7 +94,7 @@ def matchable_links(links: DataFrame, mapping: DataFrame,
 def horizon_supply(supply: DataFrame, links: DataFrame, as_of: str | dt.datetime = AS_OF,
                    days: int = DAYS) -> DataFrame:
     """Current supply rows of active streams on horizon days, member known."""
-    active = F.broadcast(active_demand_streams(links, as_of))  # bounded by the link table
+    active = maybe_broadcast(active_demand_streams(links, as_of), DEFAULT_BROADCAST_ROWS)
     return (supply.where(temporal.is_current() & temporal.in_horizon(as_of, days)
                          & F.col("team_member_id").isNotNull())
             .join(active, "demand_stream_id", "left_semi"))
@@ -205,7 +205,8 @@ def skill_group_matches_daily_validity(links: DataFrame, mapping: DataFrame, sup
         ["effective_dt", "skill_group_id"], "skill_type_cd", "required")
     day_req = day_req.join(day_links.select("effective_dt", "skill_group_id").distinct(),
                            ["effective_dt", "skill_group_id"], "left_semi")
-    active_days = F.broadcast(day_links.select("demand_stream_id", "effective_dt").distinct())
+    active_days = maybe_broadcast(day_links.select("demand_stream_id", "effective_dt").distinct(),
+                                  broadcast_rows * 4)
     supplied = (supply.where(temporal.is_current() & temporal.in_horizon(as_of, days)
                              & F.col("team_member_id").isNotNull())
                 .join(active_days, ["demand_stream_id", "effective_dt"], "left_semi")

@@ -102,8 +102,8 @@ def orphan_assignments(assignments: DataFrame, supply: DataFrame,
     """Rows naming a member never supplied that day, or else a batch missing from the log."""
     supplied = (supply.select("team_member_id", "effective_dt").distinct()
                 .withColumn("_supplied", F.lit(True)))
-    batches = F.broadcast(batch_log.select("batch_job_instance_log_id").distinct()
-                          .withColumn("_logged", F.lit(True)))  # one row per run
+    batches = maybe_broadcast(batch_log.select("batch_job_instance_log_id").distinct()
+                              .withColumn("_logged", F.lit(True)), DEFAULT_BROADCAST_ROWS)
     rows = (assignments.join(supplied, ["team_member_id", "effective_dt"], "left")
             .join(batches, "batch_job_instance_log_id", "left"))
     reason = (F.when(F.col("_supplied").isNull(), "member_not_supplied")

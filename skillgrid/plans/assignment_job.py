@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from skillgrid import schemas
 from skillgrid.functions import temporal
-from skillgrid.operators.audit import DEFAULT_USER, audit_stamp, surrogate_key
+from skillgrid.operators.audit import DEFAULT_USER, audit_stamp, key_buckets, surrogate_key
 from skillgrid.plans import assignment
 from skillgrid.sources import assignment_store as store
 from skillgrid.sources.tables import Tables, read_path
@@ -45,7 +45,8 @@ def stamped_matches(spark: SparkSession, tables_dir: str, target_path: str,
     matches = matches.checkpoint(eager=True)
     start = store.next_assignment_id(spark, target_path)
     keyed = surrogate_key(matches, assignment.MATCH_COLUMNS, start,
-                          out="ds_skill_group_assignment_id")
+                          out="ds_skill_group_assignment_id",
+                          buckets=key_buckets(matches.count()))
     return audit_stamp(keyed, batch_id, user, as_of).select(*schemas.ASSIGNMENT_COLUMNS)
 
 

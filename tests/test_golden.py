@@ -56,8 +56,7 @@ STREAM_ONLY_OUT = {(D(2024, 1, 1), 1, 2, 103, 20), (D(2024, 1, 1), 1, 2, 106, 40
                    (D(2024, 3, 24), 4, 1, 102, 20)}
 
 
-@pytest.fixture(scope="module")
-def tables(spark):
+def golden_tables(spark):
     links = spark.createDataFrame(LINKS, schemas.SKILL_GROUP_STREAM)
     mapping = spark.createDataFrame(MAPPING, schemas.SKILL_GROUP_MAPPING)
     supply = spark.createDataFrame([(*r, LOADED) for r in SUPPLY], schemas.DEMAND_STREAM_SUPPLY)
@@ -66,6 +65,11 @@ def tables(spark):
     return links, mapping, supply, skills
 
 
+@pytest.fixture(scope="module")
+def tables(spark):
+    return golden_tables(spark)
+
+
 def rows(df):
     return {tuple(r) for r in df.collect()}
 
