@@ -194,7 +194,13 @@ def skill_group_matches_daily_validity(links: DataFrame, mapping: DataFrame, sup
                                        days: int = DAYS, strategy: str = "auto",
                                        broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Global-scope matches with links, requirements and active streams tested
-    on each horizon day d at d plus as_of's time of day."""
+    on each horizon day d at d plus as_of's time of day.
+
+    A group's requirement rarely changes within the horizon, so containment is
+    tested once per distinct (group, required set) *version* against distinct
+    held sets; a member-day keeps a version's match only on days when that
+    version is the group's requirement.
+    """
     keys = ["team_member_id", "effective_dt"]
     day_links = (links.where(F.col("demand_stream_id").isNotNull())
                  .select("skill_group_stream_id", "demand_stream_id", "skill_group_id",
@@ -213,9 +219,12 @@ def skill_group_matches_daily_validity(links: DataFrame, mapping: DataFrame, sup
                 .select(*keys).distinct())
     held = code_set_agg(horizon_skills(skills, as_of, days), keys, "skill_cd", "held")
     holdings = supplied.join(held, keys, "inner")
-    groups = set_containment_join(day_req, holdings, "required", "held", on=["effective_dt"],
-                                  strategy=strategy, broadcast_rows=broadcast_rows,
-                                  distinct_sets=True)
+    versions = day_req.select("skill_group_id", "required").distinct()
+    by_version = set_containment_join(versions, holdings, "required", "held",
+                                      strategy=strategy, broadcast_rows=broadcast_rows,
+                                      distinct_sets=True)
+    groups = by_version.join(maybe_broadcast(day_req, broadcast_rows * 4),
+                             ["effective_dt", "skill_group_id", "required"], "left_semi")
     link_side = maybe_broadcast(day_links, broadcast_rows * 4)
     return groups.join(link_side, ["effective_dt", "skill_group_id"], "inner").select(*MATCH_COLUMNS)
 
