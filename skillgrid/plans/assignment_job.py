@@ -10,9 +10,9 @@
 * :func:`close_duplicate_assignments` - keep the earliest open row of each key
   and close the others.
 
-Every job reads the clock once (``as_of``) and cuts the lineage of the match
-rows with a reliable checkpoint before numbering them, so a lost executor is
-recovered from the checkpoint, not by recomputing the whole match.
+Every job reads the clock once (``as_of``) and writes the match rows to the
+shared checkpoint folder before numbering them, so a lost executor re-reads
+those files instead of recomputing the whole match.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from skillgrid import schemas
 from skillgrid.functions import temporal
 from skillgrid.operators.audit import DEFAULT_USER, audit_stamp, key_buckets, surrogate_key
 from skillgrid.plans import assignment
+from skillgrid.session import materialize
 from skillgrid.sources import assignment_store as store
 from skillgrid.sources.tables import Tables, read_path
 
@@ -36,31 +37,35 @@ JOB_NAME = "skill_group_assignment"
 
 def stamped_matches(spark: SparkSession, tables_dir: str, target_path: str,
                     as_of: str | dt.datetime = AS_OF, days: int = DAYS, batch_id: int = 0,
-                    user: str = DEFAULT_USER, scope: str = "global") -> DataFrame:
-    """Matches of one run with audit columns and ids unused in the target."""
+                    user: str = DEFAULT_USER, scope: str = "global") -> tuple[DataFrame, int]:
+    """Matches of one run with audit columns, and the first of their new ids.
+
+    Ids run from one past the target's largest id, so they are unused there.
+    """
     t = Tables(spark, tables_dir)
     matches = assignment.skill_group_matches(
         t.skill_group_stream, t.skill_group_mapping, t.demand_stream_supply,
         t.demand_stream_supply_skill, as_of, days, scope)
-    matches = matches.checkpoint(eager=True)
+    matches = matches.transform(materialize)
     start = store.next_assignment_id(spark, target_path)
     keyed = surrogate_key(matches, assignment.MATCH_COLUMNS, start,
                           out="ds_skill_group_assignment_id",
                           buckets=key_buckets(matches.count()))
-    return audit_stamp(keyed, batch_id, user, as_of).select(*schemas.ASSIGNMENT_COLUMNS)
+    rows = audit_stamp(keyed, batch_id, user, as_of).select(*schemas.ASSIGNMENT_COLUMNS)
+    return rows, start
 
 
 def assignment_job(spark: SparkSession, tables_dir: str, target_path: str,
                    as_of: str | dt.datetime = AS_OF, days: int = DAYS, batch_id: int = 0,
                    user: str = DEFAULT_USER, scope: str = "global") -> DataFrame:
-    """Append this run's matches to the target; returns the appended rows.
-
-    The rows are numbered from checkpointed matches by a deterministic rule, so
-    the returned frame recomputes to exactly the rows written.
-    """
-    rows = stamped_matches(spark, tables_dir, target_path, as_of, days, batch_id, user, scope)
+    """Append this run's matches to the target; returns the appended rows,
+    read back from the target (the batch's rows with the new ids)."""
+    rows, start = stamped_matches(spark, tables_dir, target_path, as_of, days, batch_id, user,
+                                  scope)
     store.append_assignments(rows, target_path)
-    return rows
+    return (store.read_assignments(spark, target_path)
+            .where((F.col(store.PARTITION) == F.lit(int(batch_id)))
+                   & (F.col("ds_skill_group_assignment_id") >= F.lit(start))))
 
 
 def rerun_assignment_batch(spark: SparkSession, tables_dir: str, target_path: str,
@@ -72,7 +77,7 @@ def rerun_assignment_batch(spark: SparkSession, tables_dir: str, target_path: st
     The batch's partition is swapped at job commit, so readers see either the
     old rows or the new ones.  Returns the batch's rows afterwards.
     """
-    rows = stamped_matches(spark, tables_dir, target_path, as_of, days, batch_id, user, scope)
+    rows, _ = stamped_matches(spark, tables_dir, target_path, as_of, days, batch_id, user, scope)
     store.replace_batches(rows, target_path)
     return (store.read_assignments(spark, target_path)
             .where(F.col(store.PARTITION) == F.lit(int(batch_id))))
@@ -101,14 +106,14 @@ def restart_interrupted_run(spark: SparkSession, tables_dir: str, target_path: s
     batch_id = int(run["batch_job_instance_log_id"])
     as_of = run["as_of_ts"]
     rows = rerun_assignment_batch(spark, tables_dir, target_path, as_of, days, batch_id, user)
-    rows = rows.checkpoint(eager=True)
+    rows = rows.transform(materialize)
     end = temporal.ts_lit(finished_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     this = F.col("batch_job_instance_log_id") == F.lit(batch_id)
     updated = log.select(
         "batch_job_instance_log_id", "job_name", "as_of_ts", "start_ts",
         F.when(this, end).otherwise(F.col("end_ts")).alias("end_ts"),
         F.when(this, F.lit("COMPLETED")).otherwise(F.col("status")).alias("status"),
-        "create_user_id").checkpoint(eager=True)
+        "create_user_id").transform(materialize)
     updated.coalesce(1).write.mode("overwrite").parquet(log_path)
     return rows
 
@@ -127,18 +132,18 @@ def merge_assignments(spark: SparkSession, tables_dir: str, target_path: str,
     t = Tables(spark, tables_dir)
     matches = assignment.skill_group_matches(
         t.skill_group_stream, t.skill_group_mapping, t.demand_stream_supply,
-        t.demand_stream_supply_skill, as_of, days).checkpoint(eager=True)
+        t.demand_stream_supply_skill, as_of, days).transform(materialize)
     target = store.read_assignments(spark, target_path)
     open_rows = target.where(temporal.is_current())
     in_horizon = open_rows.where(temporal.in_horizon(as_of, days))
 
     to_close = in_horizon.join(matches, key, "left_anti").select(
-        "ds_skill_group_assignment_id", *key).checkpoint(eager=True)
+        "ds_skill_group_assignment_id", *key).transform(materialize)
     to_insert = matches.join(open_rows.select(*key), key, "left_anti")
     start = store.next_assignment_id(spark, target_path)
     inserted = audit_stamp(
         surrogate_key(to_insert, key, start, out="ds_skill_group_assignment_id"),
-        batch_id, user, as_of).select(*schemas.ASSIGNMENT_COLUMNS).checkpoint(eager=True)
+        batch_id, user, as_of).select(*schemas.ASSIGNMENT_COLUMNS).transform(materialize)
 
     closing = to_close.select("ds_skill_group_assignment_id",
                               F.lit(True).alias("_close"))
@@ -170,12 +175,12 @@ def close_duplicate_assignments(spark: SparkSession, target_path: str,
     from skillgrid.plans.assignment_history import assignment_dedup
 
     target = store.read_assignments(spark, target_path)
-    kept = assignment_dedup(target).checkpoint(eager=True)
+    kept = assignment_dedup(target).transform(materialize)
     extra = (target.where(temporal.is_current())
              .join(kept.select("ds_skill_group_assignment_id"), "ds_skill_group_assignment_id",
                    "left_anti")
              .select("ds_skill_group_assignment_id", F.lit(True).alias("_close"))
-             .checkpoint(eager=True))
+             .transform(materialize))
     touched = (target.join(extra, "ds_skill_group_assignment_id", "left_semi")
                .select(store.PARTITION).distinct())
     ts = temporal.ts_lit(run_ts)

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from skillgrid.functions.text import word_count_line
 from skillgrid.plans.wordcount import word_count
+from skillgrid.session import materialize
 from skillgrid.sources.text import read_text_glob, write_text_lines
 
 WORD_COUNTS = T.StructType([T.StructField("word", T.StringType(), True),
@@ -38,8 +39,8 @@ def merge_word_counts(spark: SparkSession, new_lines: DataFrame, store_path: str
     added = word_count(fresh)
     stored = spark.read.schema(WORD_COUNTS).parquet(store_path)
     combined = (stored.unionByName(added).groupBy("word")
-                .agg(F.sum("count").cast("bigint").alias("count"))).checkpoint(eager=True)
-    new_files = fresh.select(file_col).distinct().checkpoint(eager=True)
+                .agg(F.sum("count").cast("bigint").alias("count"))).transform(materialize)
+    new_files = fresh.select(file_col).distinct().transform(materialize)
     combined.write.mode("overwrite").parquet(store_path)
     new_files.write.mode("append").parquet(merged_path)
     return spark.read.schema(WORD_COUNTS).parquet(store_path)

@@ -8,8 +8,9 @@ the folder the cluster names in ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall-clock semantics and adaptive execution
 # (runtime broadcast conversion, partition coalescing and skew-join splitting).
@@ -78,3 +79,17 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return "/".join([base, *parts])
+
+
+def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
+    """Cut lineage: write ``rows`` once as a Parquet table under the shared
+    checkpoint folder and continue from the written files.
+
+    Unlike ``DataFrame.checkpoint``, which computes the plan once to count it
+    and again to write the checkpoint files, this computes it exactly once.
+    A lost executor later re-reads files instead of recomputing the plan.
+    """
+    spark = rows.sparkSession
+    path = work_path(spark, "tables", f"{label}-{uuid.uuid4().hex}")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

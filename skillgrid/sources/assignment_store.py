@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillgrid import schemas
+from skillgrid.session import materialize
 
 PARTITION = "batch_job_instance_log_id"
 
@@ -56,10 +57,10 @@ def rewrite_batches(spark: SparkSession, path: str, updated: DataFrame) -> None:
     """Write back partitions whose rows were changed.
 
     ``updated`` holds the complete new content of every batch it names.  It is
-    checkpointed to the shared checkpoint folder first, so the write never
-    reads the files it is replacing.
+    written to the shared checkpoint folder first, so the write never reads
+    the files it is replacing.
     """
-    replace_batches(updated.checkpoint(eager=True), path)
+    replace_batches(updated.transform(materialize), path)
 
 
 def next_assignment_id(spark: SparkSession, path: str) -> int:

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skillgrid import schemas
 from skillgrid.functions import temporal
+from skillgrid.session import materialize
 from skillgrid.streaming.tables import overwrite_partitions, read_or_empty
 
 SUPPLY_KEY = ["demand_stream_id", "team_member_id", "effective_dt"]
@@ -49,7 +50,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, key: list[str], state_pat
     days = fresh.select(PARTITION).distinct()
     stored = read_or_empty(spark, state_path, state_schema).join(days, PARTITION, "left_semi")
     merged = latest_per_key(stored.unionByName(fresh.select(*state_schema.names)), key)
-    overwrite_partitions(merged.select(*state_schema.names).checkpoint(eager=True),
+    overwrite_partitions(merged.select(*state_schema.names).transform(materialize),
                          state_path, PARTITION)
 
 

@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skillgrid import schemas
 from skillgrid.functions import temporal
 from skillgrid.plans import assignment
+from skillgrid.session import materialize
 from skillgrid.streaming.tables import overwrite_partitions, read_or_empty
 
 KEYS = ["team_member_id", "effective_dt"]
@@ -56,7 +57,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, links: DataFrame, mappi
     skills_path = f"{work_dir}/received_skills"
     result_path = f"{work_dir}/matches"
     usable = batch.where(temporal.is_current() & temporal.in_horizon(as_of, days)
-                         & F.col("team_member_id").isNotNull()).checkpoint(eager=True)
+                         & F.col("team_member_id").isNotNull()).transform(materialize)
     (usable.where(F.col("kind") == "supply")
      .select(*[f.name for f in schemas.DEMAND_STREAM_SUPPLY.fields])
      .write.mode("append").partitionBy("effective_dt").parquet(supply_path))
@@ -73,7 +74,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, links: DataFrame, mappi
             .join(touched.select("effective_dt").distinct(), "effective_dt", "left_semi")
             .join(touched, KEYS, "left_anti"))
     merged = kept.select(*assignment.MATCH_COLUMNS).unionByName(fresh)
-    overwrite_partitions(merged.checkpoint(eager=True), result_path, "effective_dt")
+    overwrite_partitions(merged.transform(materialize), result_path, "effective_dt")
 
 
 def start_match_stream(spark: SparkSession, links: DataFrame, mapping: DataFrame,

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from skillgrid.functions.text import words
+from skillgrid.session import materialize
 from skillgrid.streaming.tables import overwrite_partitions, read_or_empty
 
 BUCKETS = 64
@@ -36,7 +37,7 @@ def upsert_counts(spark: SparkSession, totals: DataFrame, result_path: str) -> N
     kept = (read_or_empty(spark, result_path, RESULT).join(buckets, "bucket", "left_semi")
             .join(fresh.select("word"), "word", "left_anti"))
     merged = kept.select(*RESULT.names).unionByName(fresh.select(*RESULT.names))
-    overwrite_partitions(merged.checkpoint(eager=True), result_path, "bucket")
+    overwrite_partitions(merged.transform(materialize), result_path, "bucket")
 
 
 def start_word_count_stream(spark: SparkSession, source_dir: str, source: T.StructType,
