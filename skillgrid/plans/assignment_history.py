@@ -154,3 +154,36 @@ def run_orphan_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return orphan_assignments(t.ds_skill_group_assignment, t.demand_stream_supply,
                               t.batch_job_instance_log)
+
+
+def assignment_drift(assignments: DataFrame, batch_log: DataFrame, matches: DataFrame,
+                     as_of: str = AS_OF, days: int = temporal.DEFAULT_DAYS,
+                     job_name: str = "skill_group_assignment") -> DataFrame:
+    """How far the latest assignment run has drifted from today's matches.
+
+    The run is the job's log row with the latest start (ties to the greater
+    id).  Per horizon day: ``kept`` = keys open in that run and still matched,
+    ``dropped`` = open in the run but no longer matched, ``added`` = matched
+    but not open in the run.  Keys are compared as distinct natural keys.
+    """
+    run = (batch_log.where(F.col("job_name") == F.lit(job_name))
+           .orderBy(F.desc("start_ts"), F.desc("batch_job_instance_log_id")).limit(1)
+           .select("batch_job_instance_log_id"))
+    held = (current_assignments(assignments).where(temporal.in_horizon(as_of, days))
+            .join(F.broadcast(run), "batch_job_instance_log_id", "left_semi")  # one row
+            .select(*ASSIGNMENT_KEY).distinct().withColumn("_held", F.lit(True)))
+    now = matches.select(*ASSIGNMENT_KEY).distinct().withColumn("_now", F.lit(True))
+    both = held.join(now, ASSIGNMENT_KEY, "full_outer")
+    return (both.groupBy("effective_dt")
+            .agg(F.count(F.when(F.col("_held") & F.col("_now"), 1)).alias("kept"),
+                 F.count(F.when(F.col("_held") & F.col("_now").isNull(), 1)).alias("dropped"),
+                 F.count(F.when(F.col("_held").isNull() & F.col("_now"), 1)).alias("added")))
+
+
+def run_assignment_drift(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
+                         days: int = temporal.DEFAULT_DAYS) -> DataFrame:
+    from skillgrid.plans.assignment import run_skill_group_matches
+
+    t = _t(spark, tables_dir)
+    return assignment_drift(t.ds_skill_group_assignment, t.batch_job_instance_log,
+                            run_skill_group_matches(spark, tables_dir, as_of, days), as_of, days)
