@@ -29,7 +29,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillgrid.functions import temporal
-from skillgrid.functions.codes import usable_code
 from skillgrid.operators.aggregates import code_set_agg, ordered_string_agg, pack_counted
 from skillgrid.operators.containment import (DEFAULT_BROADCAST_ROWS, maybe_broadcast,
                                              set_containment_join)
