@@ -20,6 +20,8 @@ execution splits partitions of hot codes (skew join).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,16 @@ def fits_broadcast(rows: DataFrame, limit: int) -> bool:
     return rows.limit(limit + 1).count() <= limit
 
 
+def within_rows(limit: int, *frames: DataFrame) -> bool:
+    """True when the frames together hold at most ``limit`` rows.
+
+    One counting job over the union; applied to source tables it is a plain
+    scan, and it bounds every frame derived from them without a further job.
+    """
+    ones = reduce(DataFrame.unionByName, [f.select(F.lit(1).alias("_one")) for f in frames])
+    return ones.limit(limit + 1).count() <= limit
+
+
 def maybe_broadcast(rows: DataFrame, limit: int) -> DataFrame:
     """Broadcast hint behind a measured row count; a shuffle join beyond it."""
     return F.broadcast(rows) if fits_broadcast(rows, limit) else rows

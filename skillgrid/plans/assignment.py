@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 
 from skillgrid.functions import temporal
 from skillgrid.operators.aggregates import code_set_agg, ordered_string_agg, pack_counted
-from skillgrid.operators.containment import (DEFAULT_BROADCAST_ROWS, maybe_broadcast,
-                                             set_containment_join)
+from skillgrid.operators.containment import (DEFAULT_BROADCAST_ROWS, fits_broadcast,
+                                             set_containment_join, within_rows)
 from skillgrid.sources.tables import Tables
 
 AS_OF = temporal.DEFAULT_AS_OF
@@ -91,9 +91,17 @@ def matchable_links(links: DataFrame, mapping: DataFrame,
 # ---------------------------------------------------------------------------
 
 def horizon_supply(supply: DataFrame, links: DataFrame, as_of: str | dt.datetime = AS_OF,
-                   days: int = DAYS) -> DataFrame:
-    """Current supply rows of active streams on horizon days, member known."""
-    active = maybe_broadcast(active_demand_streams(links, as_of), DEFAULT_BROADCAST_ROWS)
+                   days: int = DAYS, small_links: bool | None = None) -> DataFrame:
+    """Current supply rows of active streams on horizon days, member known.
+
+    The active streams are broadcast when ``small_links`` says the link table
+    fits (a caller's count), or else when counting them proves it.
+    """
+    active = active_demand_streams(links, as_of)
+    if small_links is None:
+        small_links = fits_broadcast(active, DEFAULT_BROADCAST_ROWS)
+    if small_links:
+        active = F.broadcast(active)
     return (supply.where(temporal.is_current() & temporal.in_horizon(as_of, days)
                          & F.col("team_member_id").isNotNull())
             .join(active, "demand_stream_id", "left_semi"))
@@ -107,14 +115,15 @@ def horizon_skills(skills: DataFrame, as_of: str | dt.datetime = AS_OF,
 
 
 def member_day_holdings(links: DataFrame, supply: DataFrame, skills: DataFrame,
-                        as_of: str | dt.datetime = AS_OF, days: int = DAYS) -> DataFrame:
+                        as_of: str | dt.datetime = AS_OF, days: int = DAYS,
+                        small_links: bool | None = None) -> DataFrame:
     """One row per member-day supplied to an active stream on a horizon day.
 
     Columns: team_member_id, effective_dt, streams (distinct streams supplied
     to), held (sorted distinct usable codes; empty when none).
     """
     keys = ["team_member_id", "effective_dt"]
-    supplied = (horizon_supply(supply, links, as_of, days)
+    supplied = (horizon_supply(supply, links, as_of, days, small_links)
                 .groupBy(*keys).agg(F.array_sort(F.collect_set("demand_stream_id")).alias("streams")))
     held = code_set_agg(horizon_skills(skills, as_of, days), keys, "skill_cd", "held")
     return (supplied.join(held, keys, "left")
@@ -153,19 +162,34 @@ def qualified_groups(holdings: DataFrame, requirements: DataFrame, strategy: str
                                 distinct_sets=True)
 
 
+def reference_fits(links: DataFrame, mapping: DataFrame, strategy: str = "auto",
+                   broadcast_rows: int = DEFAULT_BROADCAST_ROWS, per_row: int = 1) -> bool:
+    """Whether frames derived from the link and mapping tables may be broadcast.
+
+    Every such frame (active streams, requirements, link fan-out; times the
+    horizon days for per-day frames, ``per_row``) has at most as many rows as
+    the two tables, so one count of the tables proves all their bounds.
+    """
+    if strategy != "auto":
+        return strategy == "broadcast"
+    return within_rows(broadcast_rows // max(1, per_row), links, mapping)
+
+
 def match_candidates(links: DataFrame, mapping: DataFrame, supply: DataFrame,
                      skills: DataFrame, as_of: str | dt.datetime = AS_OF, days: int = DAYS,
                      strategy: str = "auto",
                      broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Global-scope matches with ``in_stream`` telling whether the member is
     supplied to the link's own stream that day."""
+    small = reference_fits(links, mapping, strategy, broadcast_rows)
     link_req = matchable_links(links, mapping, as_of)
     requirements = link_req.select("skill_group_id", "required").distinct()
-    holdings = member_day_holdings(links, supply, skills, as_of, days)
-    groups = qualified_groups(holdings, requirements, strategy, broadcast_rows)
-    link_side = maybe_broadcast(
-        link_req.select("skill_group_id", "skill_group_stream_id", "demand_stream_id"),
-        broadcast_rows)
+    holdings = member_day_holdings(links, supply, skills, as_of, days, small_links=small)
+    groups = qualified_groups(holdings, requirements, "broadcast" if small else "shuffle",
+                              broadcast_rows)
+    link_side = link_req.select("skill_group_id", "skill_group_stream_id", "demand_stream_id")
+    if small:
+        link_side = F.broadcast(link_side)
     return (groups.join(link_side, "skill_group_id", "inner")
             .select(*MATCH_COLUMNS,
                     F.array_contains("streams", F.col("demand_stream_id")).alias("in_stream")))
@@ -210,8 +234,13 @@ def skill_group_matches_daily_validity(links: DataFrame, mapping: DataFrame, sup
         ["effective_dt", "skill_group_id"], "skill_type_cd", "required")
     day_req = day_req.join(day_links.select("effective_dt", "skill_group_id").distinct(),
                            ["effective_dt", "skill_group_id"], "left_semi")
-    active_days = maybe_broadcast(day_links.select("demand_stream_id", "effective_dt").distinct(),
-                                  broadcast_rows * 4)
+    # Per-day frames hold at most (link or mapping rows) x days rows.
+    small = reference_fits(links, mapping, strategy, broadcast_rows * 4, per_row=days)
+
+    def side(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
+    active_days = side(day_links.select("demand_stream_id", "effective_dt").distinct())
     supplied = (supply.where(temporal.is_current() & temporal.in_horizon(as_of, days)
                              & F.col("team_member_id").isNotNull())
                 .join(active_days, ["demand_stream_id", "effective_dt"], "left_semi")
@@ -220,12 +249,11 @@ def skill_group_matches_daily_validity(links: DataFrame, mapping: DataFrame, sup
     holdings = supplied.join(held, keys, "inner")
     versions = day_req.select("skill_group_id", "required").distinct()
     by_version = set_containment_join(versions, holdings, "required", "held",
-                                      strategy=strategy, broadcast_rows=broadcast_rows,
-                                      distinct_sets=True)
-    groups = by_version.join(maybe_broadcast(day_req, broadcast_rows * 4),
-                             ["effective_dt", "skill_group_id", "required"], "left_semi")
-    link_side = maybe_broadcast(day_links, broadcast_rows * 4)
-    return groups.join(link_side, ["effective_dt", "skill_group_id"], "inner").select(*MATCH_COLUMNS)
+                                      strategy="broadcast" if small else "shuffle",
+                                      broadcast_rows=broadcast_rows, distinct_sets=True)
+    groups = by_version.join(side(day_req), ["effective_dt", "skill_group_id", "required"],
+                             "left_semi")
+    return groups.join(side(day_links), ["effective_dt", "skill_group_id"], "inner").select(*MATCH_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -264,12 +292,13 @@ def member_qualification_counts(links: DataFrame, mapping: DataFrame, supply: Da
                                 days: int = DAYS, strategy: str = "auto") -> DataFrame:
     """Links and groups each supplied member-day qualifies for (global scope)."""
     keys = ["team_member_id", "effective_dt"]
+    small = reference_fits(links, mapping, strategy)
     link_req = matchable_links(links, mapping, as_of)
-    per_group = maybe_broadcast(
-        link_req.groupBy("skill_group_id", "required").agg(F.count(F.lit(1)).alias("_links")),
-        DEFAULT_BROADCAST_ROWS)
-    holdings = member_day_holdings(links, supply, skills, as_of, days)
-    groups = set_containment_join(per_group, holdings, "required", "held", strategy=strategy,
+    per_group = link_req.groupBy("skill_group_id", "required").agg(
+        F.count(F.lit(1)).alias("_links"))
+    holdings = member_day_holdings(links, supply, skills, as_of, days, small_links=small)
+    groups = set_containment_join(per_group, holdings, "required", "held",
+                                  strategy="broadcast" if small else "shuffle",
                                   distinct_sets=True)
     counts = groups.groupBy(*keys).agg(F.sum("_links").alias("_l"), F.count(F.lit(1)).alias("_g"))
     return (holdings.select(*keys).join(counts, keys, "left")
