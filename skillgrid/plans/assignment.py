@@ -131,7 +131,8 @@ def member_day_holdings(links: DataFrame, supply: DataFrame, skills: DataFrame,
 
 
 def member_skill_profiles(links: DataFrame, supply: DataFrame, skills: DataFrame,
-                          as_of: str | dt.datetime = AS_OF, days: int = DAYS) -> DataFrame:
+                          as_of: str | dt.datetime = AS_OF, days: int = DAYS,
+                          small_links: bool | None = None) -> DataFrame:
     """Packed skills per (stream, member, day), as the supply-skill join gives them.
 
     Repeats multiply exactly as in the row join (n supply rows x m skill rows of
@@ -139,7 +140,7 @@ def member_skill_profiles(links: DataFrame, supply: DataFrame, skills: DataFrame
     source rows never multiply the join itself.
     """
     keys = ["team_member_id", "effective_dt"]
-    sup = (horizon_supply(supply, links, as_of, days)
+    sup = (horizon_supply(supply, links, as_of, days, small_links)
            .groupBy("demand_stream_id", *keys).agg(F.count(F.lit(1)).alias("_ns")))
     skl = (horizon_skills(skills, as_of, days)
            .groupBy(*keys, "skill_cd").agg(F.count(F.lit(1)).alias("_nk")))

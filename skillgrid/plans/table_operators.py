@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from skillgrid.functions import temporal
 from skillgrid.operators import aggregates, audit, expand, filters, joins, text
-from skillgrid.operators.containment import set_containment_join
+from skillgrid.operators.containment import (DEFAULT_BROADCAST_ROWS, set_containment_join,
+                                             within_rows)
 from skillgrid.plans import assignment
 from skillgrid.sources.tables import Tables
 
@@ -76,20 +77,24 @@ def run_aggregated_subquery_join(spark: SparkSession, tables_dir: str,
 def run_broadcast_theta_join(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
                              days: int = DAYS) -> DataFrame:
     t = Tables(spark, tables_dir)
+    small = assignment.reference_fits(t.skill_group_stream, t.skill_group_mapping)
     req = assignment.skill_group_requirements(t.skill_group_stream, t.skill_group_mapping, as_of)
     prof = assignment.member_skill_profiles(t.skill_group_stream, t.demand_stream_supply,
-                                            t.demand_stream_supply_skill, as_of, days)
-    return joins.broadcast_theta_join(req, prof)
+                                            t.demand_stream_supply_skill, as_of, days,
+                                            small_links=small)
+    return joins.broadcast_theta_join(req, prof, "broadcast" if small else "shuffle")
 
 
 def run_set_containment_join(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Groups x member-days (all dates of the skill table) with required ⊆ held."""
     t = Tables(spark, tables_dir)
+    small = within_rows(DEFAULT_BROADCAST_ROWS, t.skill_group_mapping)  # bounds the groups
     needs = assignment.group_requirements(t.skill_group_mapping, as_of)
     current = (filters.current_version_filter(t.demand_stream_supply_skill)
                .where(F.col("team_member_id").isNotNull() & F.col("effective_dt").isNotNull()))
     haves = aggregates.code_set_agg(current, ["team_member_id", "effective_dt"], "skill_cd", "held")
-    pairs = set_containment_join(needs, haves, "required", "held", distinct_sets=True)
+    pairs = set_containment_join(needs, haves, "required", "held",
+                                 strategy="broadcast" if small else "shuffle", distinct_sets=True)
     return pairs.select("skill_group_id", "team_member_id", "effective_dt")
 
 
