@@ -17,8 +17,10 @@ Plan shape of the matcher (both scopes share it):
   the join adds no exchange;
 * the containment test is the anchored equi-join of
   :mod:`skillgrid.operators.containment`; links fan out after it;
-* stream scope is a filter on the same rows: the link's stream must be among
-  the member's streams that day.
+* stream scope keys the containment by stream (a stream's requirements meet
+  only the held sets of members supplied to it), so its work follows its own
+  result; reports needing both scopes flag the global rows whose link stream
+  is among the member's streams that day.
 """
 
 from __future__ import annotations
@@ -207,12 +209,41 @@ def skill_group_matches(links: DataFrame, mapping: DataFrame, supply: DataFrame,
     """
     if scope not in ("global", "stream"):
         raise ValueError(f"unknown scope {scope!r}")
-    cand = match_candidates(links, mapping, supply, skills, as_of, days, strategy, broadcast_rows)
     if scope == "stream":
-        cand = cand.where("in_stream")
+        return stream_scope_matches(links, mapping, supply, skills, as_of, days, strategy,
+                                    broadcast_rows)
+    cand = match_candidates(links, mapping, supply, skills, as_of, days, strategy, broadcast_rows)
     return cand.select(*MATCH_COLUMNS)
 
 
+def stream_scope_matches(links: DataFrame, mapping: DataFrame, supply: DataFrame,
+                         skills: DataFrame, as_of: str | dt.datetime = AS_OF, days: int = DAYS,
+                         strategy: str = "auto",
+                         broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Matches where the member is supplied to the link's own stream.
+
+    Containment is keyed by stream: each stream's requirements are tested only
+    against the held sets of members supplied to that stream that day, so the
+    work follows the size of this (much smaller) result, not the global one.
+    """
+    keys = ["team_member_id", "effective_dt"]
+    small = reference_fits(links, mapping, strategy, broadcast_rows)
+    link_req = matchable_links(links, mapping, as_of)
+    needs = link_req.select("demand_stream_id", "skill_group_id", "required").distinct()
+    supplied = (horizon_supply(supply, links, as_of, days, small)
+                .select("demand_stream_id", *keys).distinct())
+    held = code_set_agg(horizon_skills(skills, as_of, days), keys, "skill_cd", "held")
+    haves = supplied.join(held, keys, "inner")
+    pairs = set_containment_join(needs, haves, "required", "held", on=["demand_stream_id"],
+                                 strategy="broadcast" if small else "shuffle",
+                                 broadcast_rows=broadcast_rows, distinct_sets=True)
+    link_side = link_req.select("demand_stream_id", "skill_group_id", "skill_group_stream_id")
+    if small:
+        link_side = F.broadcast(link_side)
+    return (pairs.join(link_side, ["demand_stream_id", "skill_group_id"], "inner")
+            .select(*MATCH_COLUMNS))
+
+
 def skill_group_matches_daily_validity(links: DataFrame, mapping: DataFrame, supply: DataFrame,
                                        skills: DataFrame, as_of: str | dt.datetime = AS_OF,
                                        days: int = DAYS, strategy: str = "auto",
