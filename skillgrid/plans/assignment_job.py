@@ -37,8 +37,9 @@ JOB_NAME = "skill_group_assignment"
 
 def stamped_matches(spark: SparkSession, tables_dir: str, target_path: str,
                     as_of: str | dt.datetime = AS_OF, days: int = DAYS, batch_id: int = 0,
-                    user: str = DEFAULT_USER, scope: str = "global") -> tuple[DataFrame, int]:
-    """Matches of one run with audit columns, and the first of their new ids.
+                    user: str = DEFAULT_USER, scope: str = "global") -> tuple[DataFrame, int, int]:
+    """Matches of one run with audit columns, the first of their new ids and
+    their number.
 
     Ids run from one past the target's largest id, so they are unused there.
     """
@@ -48,11 +49,11 @@ def stamped_matches(spark: SparkSession, tables_dir: str, target_path: str,
         t.demand_stream_supply_skill, as_of, days, scope)
     matches = matches.transform(materialize)
     start = store.next_assignment_id(spark, target_path)
+    n = matches.count()
     keyed = surrogate_key(matches, assignment.MATCH_COLUMNS, start,
-                          out="ds_skill_group_assignment_id",
-                          buckets=key_buckets(matches.count()))
+                          out="ds_skill_group_assignment_id", buckets=key_buckets(n))
     rows = audit_stamp(keyed, batch_id, user, as_of).select(*schemas.ASSIGNMENT_COLUMNS)
-    return rows, start
+    return rows, start, n
 
 
 def assignment_job(spark: SparkSession, tables_dir: str, target_path: str,
@@ -60,8 +61,8 @@ def assignment_job(spark: SparkSession, tables_dir: str, target_path: str,
                    user: str = DEFAULT_USER, scope: str = "global") -> DataFrame:
     """Append this run's matches to the target; returns the appended rows,
     read back from the target (the batch's rows with the new ids)."""
-    rows, start = stamped_matches(spark, tables_dir, target_path, as_of, days, batch_id, user,
-                                  scope)
+    rows, start, _ = stamped_matches(spark, tables_dir, target_path, as_of, days, batch_id,
+                                     user, scope)
     store.append_assignments(rows, target_path)
     return (store.read_assignments(spark, target_path)
             .where((F.col(store.PARTITION) == F.lit(int(batch_id)))
@@ -77,8 +78,12 @@ def rerun_assignment_batch(spark: SparkSession, tables_dir: str, target_path: st
     The batch's partition is swapped at job commit, so readers see either the
     old rows or the new ones.  Returns the batch's rows afterwards.
     """
-    rows, _ = stamped_matches(spark, tables_dir, target_path, as_of, days, batch_id, user, scope)
-    store.replace_batches(rows, target_path)
+    rows, _, n = stamped_matches(spark, tables_dir, target_path, as_of, days, batch_id, user,
+                                 scope)
+    if n:
+        store.replace_batches(rows, target_path)
+    else:
+        store.empty_batch(rows, target_path, batch_id)
     return (store.read_assignments(spark, target_path)
             .where(F.col(store.PARTITION) == F.lit(int(batch_id))))
 

@@ -53,6 +53,16 @@ def replace_batches(rows: DataFrame, path: str) -> None:
      .partitionBy(PARTITION).parquet(path))
 
 
+def empty_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Leave batch ``batch_id`` without rows (a rerun that matched nothing).
+
+    Dynamic overwrite only replaces partitions that receive rows, so the
+    batch's partition is overwritten directly with the empty ``rows``.
+    """
+    (rows.limit(0).drop(PARTITION).write.mode("overwrite")
+     .parquet(f"{path.rstrip('/')}/{PARTITION}={int(batch_id)}"))
+
+
 def rewrite_batches(spark: SparkSession, path: str, updated: DataFrame) -> None:
     """Write back partitions whose rows were changed.
 

@@ -164,3 +164,12 @@ def test_word_count_stream_counts_each_line_once(spark, scratch_dir):
                                            files_per_batch=1).awaitTermination()
     got = {r.word: r["count"] for r in word_count.read_word_counts(spark, out).collect()}
     assert got == {"a": 3, "b": 2, "c": 1}
+
+
+def test_rerun_with_no_matches_empties_the_batch(spark, tables_dir, target):
+    late = dt.datetime(2030, 6, 1)  # every supply row lies before this horizon
+    rows = assignment_job.rerun_assignment_batch(spark, tables_dir, target, late, 84, 3)
+    assert rows.count() == 0
+    table = store.read_assignments(spark, target)
+    assert table.where("batch_job_instance_log_id = 3").count() == 0
+    assert table.where("batch_job_instance_log_id = 0").count() == 1
