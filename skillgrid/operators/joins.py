@@ -45,7 +45,14 @@ def broadcast_theta_join(requirements: DataFrame, profiles: DataFrame,
     haves = (profiles.where(F.col("skills").isNotNull())
              .select(F.col("demand_stream_id").alias("_side_stream"), "team_member_id",
                      "effective_dt", F.array_distinct(unpack_codes("skills")).alias("_have")))
-    pairs = set_containment_join(needs, haves, "_need", "_have", strategy=strategy,
+    # Test each distinct required set once, then fan out to the links holding it.
+    sets = needs.select("_need").distinct()
+    pairs = set_containment_join(sets, haves, "_need", "_have", strategy=strategy,
                                  broadcast_rows=DEFAULT_BROADCAST_ROWS, distinct_sets=True)
-    return pairs.select("demand_stream_id", "skill_group_id", "skill_group_stream_id", "skills",
-                        "team_member_id", "effective_dt")
+    link_side = needs.select("_need", "demand_stream_id", "skill_group_id",
+                             "skill_group_stream_id", "skills")
+    if strategy == "broadcast":
+        link_side = F.broadcast(link_side)
+    return (pairs.join(link_side, "_need", "inner")
+            .select("demand_stream_id", "skill_group_id", "skill_group_stream_id", "skills",
+                    "team_member_id", "effective_dt"))
