@@ -296,15 +296,27 @@ def link_day_coverage(links: DataFrame, mapping: DataFrame, supply: DataFrame, s
                       as_of: str | dt.datetime = AS_OF, days: int = DAYS,
                       strategy: str = "auto") -> DataFrame:
     """Distinct qualified members per matchable link and horizon day, globally
-    and within the link's own stream (zeros included)."""
-    cand = match_candidates(links, mapping, supply, skills, as_of, days, strategy)
-    counts = (cand.groupBy("skill_group_stream_id", "effective_dt")
-              .agg(F.count(F.lit(1)).alias("qualified_global"),
-                   F.count(F.when(F.col("in_stream"), 1)).alias("qualified_stream")))
-    grid = (matchable_links(links, mapping, as_of)
-            .select("skill_group_stream_id", "demand_stream_id", "skill_group_id",
-                    F.explode(temporal.horizon_days(as_of, days)).alias("effective_dt")))
-    return (grid.join(counts, ["skill_group_stream_id", "effective_dt"], "left")
+    and within the link's own stream (zeros included).
+
+    Counts are taken per (group, day) - and per (group, day, stream) for the
+    own-stream count - before meeting the links, so the member-day x group
+    pairs are never fanned out to every link of the group.
+    """
+    small = reference_fits(links, mapping, strategy)
+    link_req = matchable_links(links, mapping, as_of)
+    requirements = link_req.select("skill_group_id", "required").distinct()
+    holdings = member_day_holdings(links, supply, skills, as_of, days, small_links=small)
+    groups = qualified_groups(holdings, requirements, "broadcast" if small else "shuffle")
+    per_group = (groups.groupBy("skill_group_id", "effective_dt")
+                 .agg(F.count(F.lit(1)).alias("qualified_global")))
+    per_stream = (groups.select("skill_group_id", "effective_dt",
+                                F.explode("streams").alias("demand_stream_id"))
+                  .groupBy("skill_group_id", "effective_dt", "demand_stream_id")
+                  .agg(F.count(F.lit(1)).alias("qualified_stream")))
+    grid = link_req.select("skill_group_stream_id", "demand_stream_id", "skill_group_id",
+                           F.explode(temporal.horizon_days(as_of, days)).alias("effective_dt"))
+    return (grid.join(per_group, ["skill_group_id", "effective_dt"], "left")
+            .join(per_stream, ["skill_group_id", "effective_dt", "demand_stream_id"], "left")
             .select("skill_group_stream_id", "effective_dt", "demand_stream_id", "skill_group_id",
                     F.coalesce("qualified_global", F.lit(0)).cast("bigint").alias("qualified_global"),
                     F.coalesce("qualified_stream", F.lit(0)).cast("bigint").alias("qualified_stream")))
