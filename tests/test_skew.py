@@ -56,11 +56,12 @@ def test_packed_string_of_a_hot_key(spark, skewed):
     assert got == {k: "|".join(sorted(v)) for k, v in want.items()}
 
 
+@pytest.mark.parametrize("strategy", ["broadcast", "shuffle"])
 @pytest.mark.parametrize("scope", ["global", "stream"])
-def test_matches_with_a_hot_member_day(spark, skewed, scope):
+def test_matches_with_a_hot_member_day(spark, skewed, scope, strategy):
     frames, (links, mapping, supply, skills) = skewed
-    got = Counter(tuple(r) for r in
-                  assignment.skill_group_matches(*frames, AS_OF, 84, scope=scope).collect())
+    got = Counter(tuple(r) for r in assignment.skill_group_matches(
+        *frames, AS_OF, 84, scope=scope, strategy=strategy).collect())
     held = defaultdict(set)
     for m, d, c, _, _ in skills:
         held[(m, d)].add(c)
