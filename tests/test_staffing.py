@@ -49,3 +49,16 @@ def test_one_to_one_is_valid_and_maximum_here(tables):
     best = max(k for k in range(len(pairs) + 1) for c in itertools.combinations(pairs, k)
                if len({(l, d) for l, d, _ in c}) == k and len({(m, d) for _, d, m in c}) == k)
     assert len(got) == best
+
+
+def test_augmenting_paths_fix_a_poor_matching(spark):
+    day = AS_OF.date()
+    schema = ("skill_group_stream_id long, demand_stream_id long, skill_group_id long, "
+              "effective_dt date, team_member_id long")
+    # link 1 can only use member 10, who staffs link 2; link 2 could use member 20
+    pairs = spark.createDataFrame(
+        [(1, 9, 1, day, 10), (2, 9, 1, day, 10), (2, 9, 1, day, 20)], schema)
+    poor = spark.createDataFrame([(2, 9, 1, day, 10)], schema)
+    got = {(r.skill_group_stream_id, r.team_member_id)
+           for r in staffing.augment_short_paths(pairs, poor).collect()}
+    assert got == {(1, 10), (2, 20)}
