@@ -1,15 +1,17 @@
 """Spark session settings and the shared work folder.
 
-Jobs never pick a machine-local temporary folder on their own: anything that
-has to be written (lineage cuts, staging tables, streaming progress) goes under
-the folder the cluster names in ``spark.checkpoint.dir``.
+Jobs never pick a machine-local temporary folder on their own: intermediate
+tables go to the folder the cluster names in ``spark.checkpoint.dir``, or else to
+the session's warehouse folder, and are removed once nothing reads them.
 """
 
 from __future__ import annotations
 
-import os
+import atexit
 import uuid
+from contextlib import contextmanager
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall-clock semantics and adaptive execution
@@ -42,54 +44,63 @@ def build_session(app_name: str = "skillgrid", master: str | None = None,
     return builder.getOrCreate()
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session zone; source timestamps are UTC wall-clock values."""
-    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+def work_dir(spark: SparkSession) -> str:
+    """The shared folder for intermediate tables: the one named by
+    ``spark.checkpoint.dir``, or else the session's warehouse folder."""
+    named = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    return (named or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+def new_work_path(spark: SparkSession, label: str) -> str:
+    """A path in the work folder that nothing else uses.
 
-    Raises when the cluster names none; callers that run in a test or a
-    single-machine session set it first (see ``ensure_checkpoint_dir``).
+    What is written there goes with :func:`discard`, or when this process ends.
     """
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir() or configured
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-
-
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder, or ``fallback`` where none is set."""
-    try:
-        return checkpoint_dir(spark)
-    except RuntimeError:
-        os.makedirs(fallback, exist_ok=True)
-        spark.sparkContext.setCheckpointDir(fallback)
-        return spark.sparkContext.getCheckpointDir() or fallback
-
-
-def work_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared checkpoint folder."""
-    base = checkpoint_dir(spark).rstrip("/")
-    return "/".join([base, *parts])
+    path = f"{work_dir(spark)}/tables/{label}-{uuid.uuid4().hex}"
+    if not _written:
+        atexit.register(_discard_all, spark.sparkContext)
+    _written[path] = None
+    return path
 
 
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
-    """Cut lineage: write ``rows`` once as a Parquet table under the shared
-    checkpoint folder and continue from the written files.
+    """Cut lineage: write ``rows`` once as a Parquet table in the work folder and
+    continue from the written files.
 
     Unlike ``DataFrame.checkpoint``, which computes the plan once to count it
     and again to write the checkpoint files, this computes it exactly once.
     A lost executor later re-reads files instead of recomputing the plan.
     """
-    spark = rows.sparkSession
-    path = work_path(spark, "tables", f"{label}-{uuid.uuid4().hex}")
+    path = new_work_path(rows.sparkSession, label)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession):
+    """Removes, at its end, the work tables written inside the block.
+
+    For jobs whose results are stored elsewhere by then.
+    """
+    before = set(_written)
+    try:
+        yield
+    finally:
+        discard(spark.sparkContext, [path for path in _written if path not in before])
+
+
+# Work tables of this process that are still there, oldest first.
+_written: dict[str, None] = {}
+
+
+def discard(context: SparkContext, paths: list[str]) -> None:
+    """Remove work tables that this process has written."""
+    for path in paths:
+        del _written[path]
+        folder = context._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _discard_all(context: SparkContext) -> None:
+    if context._jsc is not None:
+        discard(context, list(_written))
