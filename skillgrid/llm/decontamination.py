@@ -24,12 +24,13 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, StructType
 
-from skillgrid.llm.text import WordTable, encoded, windows
+from skillgrid.llm.bits import BITS, bit_table
+from skillgrid.llm.text import WordTable, windows
 
 WINDOW_WORDS = 8
 COVERAGE = 0.8
-FILTER_BITS = 2**24
 
 UNITS = frozenset(
     "mm cm m km mg g kg t ml cl l ms s sec min h hr hrs mph kmh km/h inch inches ft feet yd yards mile miles "
@@ -55,7 +56,8 @@ def contaminated(docs: DataFrame, items: DataFrame, coverage: float = COVERAGE)
     targets = (items.where("item_id IS NOT NULL").select(F.col("item_id").alias("id"), "text")
                .mapInArrow(_window_rows(None), f"id long, length long, size long, {_WINDOW}")
                .dropDuplicates(["id", "start", "window"]))
-    table = spark.sparkContext.broadcast(_bit_table(targets))
+    sizes = [row["size"] for row in targets.select("size").distinct().collect()]
+    table = spark.sparkContext.broadcast({"bits": bit_table(targets, F.col("window")), "sizes": sizes})
     found = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), "text").mapInArrow(
         _window_rows(table), f"id long, length long, size long, {_WINDOW}")
     targets = targets.select(F.col("id").alias("item_id"), "length", "size", "window",
@@ -132,7 +134,7 @@ def _window_rows(bits):
                         hashes = windows(np.ascontiguousarray(codes[:, view]), size)
                         starts = np.arange(len(hashes))
                         if seen is not None:
-                            starts = np.flatnonzero(seen["bits"][hashes % np.uint64(FILTER_BITS)])
+                            starts = np.flatnonzero(seen["bits"][hashes % np.uint64(BITS)])
                         out["id"] += [key] * len(starts)
                         out["length"] += [len(codes)] * len(starts)
                         out["size"] += [size] * len(starts)
@@ -145,27 +147,13 @@ def _window_rows(bits):
     return rows
 
 
-def _bit_table(targets: DataFrame) -> dict:
-    """The items' window sizes, and a table with a bit set for each window's hash."""
-    place = F.pmod("window", F.lit(FILTER_BITS))
-    # Distinct places of a fixed table: what comes back is bounded, however many items there are.
-    places = targets.select(place.cast("int").alias("place")).distinct().toPandas()["place"]
-    sizes = [row[0] for row in targets.select("size").distinct().collect()]
-    bits = np.zeros(FILTER_BITS, bool)
-    bits[places.to_numpy()] = True
-    return {"bits": bits, "sizes": sizes}
+_VERDICT = (StructType().add("coverage", DoubleType()).add("consistent", BooleanType())
+            .add("exact", BooleanType()))
 
 
-def _judge(length: str, hits: str):
-    from pyspark.sql.types import BooleanType, DoubleType, StructType
-
-    result = StructType().add("coverage", DoubleType()).add("consistent", BooleanType()).add("exact", BooleanType())
-
-    @F.pandas_udf(result)
-    def judge(length: pd.Series, hits: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([judged(*row) for row in zip(length, hits)],
-                            columns=["coverage", "consistent", "exact"])
-    return judge(length, hits)
+@F.pandas_udf(_VERDICT)
+def _judge(length: pd.Series, hits: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([judged(*row) for row in zip(length, hits)], columns=_VERDICT.names)
 
 
 def judged(length: int, hits: list) -> tuple[float, bool, bool]:

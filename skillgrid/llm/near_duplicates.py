@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skillgrid.llm.bits import rows_likely_in
 from skillgrid.llm.components import connected_components
 from skillgrid.llm.text import hash_table, shingles, word_hashes, words
 from skillgrid.session import materialize
@@ -57,7 +58,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     classes = (sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
                .groupBy("set_key").agg(F.min("doc_id").alias("class_id")))
     members = materialize(_gatherings(sketches, classes), "gatherings")
-    tiles = _tiles(members).join(docs.select(F.col("doc_id").alias("member"), "text"), "member")
+    texts = rows_likely_in(docs.select(F.col("doc_id").alias("member"), "text"), members, "member")
+    tiles = _tiles(members).join(texts, "member")
     links = tiles.groupBy("hub", "first", "second").applyInArrow(
         _verifier(shingle_words, similarity, miss), "a long, b long")
     grouped = (classes.join(connected_components(links), F.col("class_id") == F.col("node"), "left")
