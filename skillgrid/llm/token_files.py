@@ -24,12 +24,13 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from skillgrid.llm.text import WordTable
 from skillgrid.session import new_work_path
 
 BLOCK_IDS = 65_536
 CHUNK_IDS = 1_000_000
+TEXTS_AT_ONCE = 500
 
 _CHUNK = pa.schema([
     ("shard", pa.int32()), ("chunk", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
@@ -38,8 +39,7 @@ _CHUNK = pa.schema([
 _CHUNK_SQL = ("shard int, chunk int, doc_ids array<long>, lengths array<long>, n_ids long, "
               "planes int, plane_bytes array<long>, content binary")
 
-# White space before a space, or at the end, belongs to a token that a cut at the
-# space would split.
+# White space beside white space, or at the end, can be one token that a cut would split.
 _UNSAFE_CUT = re.compile(r"\s\s|\s\Z")
 
 
@@ -106,30 +106,48 @@ def run_token_files(spark: SparkSession, tables: str) -> DataFrame:
 class Encoder:
     """A byte-level BPE tokenizer that remembers the ids of words it has seen.
 
-    The tokenizer never joins a non-space character with a following space, so a
-    text may be cut before every single space and its pieces encoded by themselves.
-    Special tokens' names in a text are ordinary text.
+    The tokenizer never joins a single space or line end with what stands before it,
+    so a text may be cut there and its words encoded by themselves. New words are
+    encoded together, one to a line, and their ids parted at the line ends. Special
+    tokens' names in a text are ordinary text.
     """
 
-    def __init__(self, file: str):
-        from tokenizers import Tokenizer
-
+    def __init__(self, file: str, most_words: int = 800_000):
         self.tokenizer = Tokenizer.from_file(file)
         self.tokenizer.encode_special_tokens = True
-        self.pieces = WordTable(self._ids, 300_000)
+        self.line_end = self._ids("\n").tobytes()
+        self.most_words = most_words
+        # Ids of words at the start of a line, and of those after a space.
+        self.first, self.later = {}, {}
 
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
     def encode(self, texts: list[str | None]):
-        for text in texts:
-            if not text:
-                yield b""
-            elif _UNSAFE_CUT.search(text):
-                yield self._ids(text)
-            else:
-                first, *rest = text.split(" ")
-                yield self.pieces[first] + b"".join([self.pieces[" " + piece] for piece in rest])
+        """The ids of each text, as little-endian unsigned 32-bit integers."""
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            group = [text or "" for text in texts[start:start + TEXTS_AT_ONCE]]
+            cut = [None if _UNSAFE_CUT.search(text) else [line.split(" ") for line in text.split("\n")]
+                   for text in group]
+            lines = [line for text in cut if text for line in text]
+            self._learn(self.first, {line[0] for line in lines}, "")
+            self._learn(self.later, {word for line in lines for word in line[1:]}, " ")
+            for text, parts in zip(group, cut):
+                yield self._ids(text).tobytes() if parts is None else self.line_end.join(
+                    [b"".join([self.first[line[0]], *map(self.later.__getitem__, line[1:])]) for line in parts])
+
+    def _learn(self, known: dict[str, bytes], words: set[str], before: str) -> None:
+        if len(known) + len(words) > self.most_words:
+            known.clear()
+        new = [word for word in words if word not in known]
+        for start in range(0, len(new), 1000):
+            some = new[start:start + 1000]
+            ids = self._ids("\n".join([before + word for word in some]))
+            ends = np.append(np.flatnonzero(ids == np.frombuffer(self.line_end, "<u4")), len(ids)) * 4
+            data, at = ids.tobytes(), 0
+            for word, end in zip(some, ends.tolist(), strict=True):
+                known[word] = data[at:end]
+                at = end + 4
 
 
 def shuffle(ids: np.ndarray, bit_planes: bool) -> list[bytes]:
