@@ -17,6 +17,7 @@ where the cluster names none).
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 
 from skillgrid.functions import temporal
 from skillgrid.session import build_session
@@ -32,7 +33,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--log", help="batch log table folder (restart)")
     p.add_argument("--out", help="output folder")
     p.add_argument("--glob", help="text files to count (word-count)")
-    p.add_argument("--as-of", default=temporal.DEFAULT_AS_OF)
+    p.add_argument("--as-of", help="the run's now, in UTC; the clock, read once, by default")
     p.add_argument("--days", type=int, default=temporal.DEFAULT_DAYS)
     p.add_argument("--batch-id", type=int, default=0)
     p.add_argument("--user", default="assign_batch")
@@ -44,6 +45,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
+    args.as_of = args.as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     spark = build_session("skillgrid", master=args.master)
     if args.checkpoint_dir and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)

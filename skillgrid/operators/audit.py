@@ -14,19 +14,6 @@ DEFAULT_USER = "assign_batch"
 # Number of hash buckets used to number rows; part of the numbering rule, so
 # the same input and start always give the same ids.
 DEFAULT_KEY_BUCKETS = 1 << 14
-# Rows per bucket above which more buckets are used (see ``key_buckets``).
-ROWS_PER_BUCKET = 2_000_000
-
-
-def key_buckets(rows: int) -> int:
-    """Bucket count for numbering ``rows`` rows: a power of two keeping buckets
-    near ``ROWS_PER_BUCKET`` rows, never fewer than ``DEFAULT_KEY_BUCKETS``.
-    A function of the row count only, so numbering stays deterministic."""
-    buckets = DEFAULT_KEY_BUCKETS
-    while rows > buckets * ROWS_PER_BUCKET:
-        buckets *= 2
-    return buckets
-
 
 def audit_stamp(rows: DataFrame, batch_id: int = 0, user: str = DEFAULT_USER,
                 run_ts: str | dt.datetime = temporal.DEFAULT_AS_OF) -> DataFrame:
@@ -67,3 +54,19 @@ def surrogate_key(rows: DataFrame, key: list[str], start: int = 1,
                 .withColumn(out, F.lit(int(start)) + F.col("_offset")
                             + F.row_number().over(within) - F.lit(1)))
     return numbered.drop("_bucket", "_offset")
+
+
+def number_stored_rows(rows: DataFrame, start: int, out: str) -> DataFrame:
+    """Number the rows of a Parquet table ``start .. start+n-1`` in file order.
+
+    ``rows`` must be read straight from files.  A row's number is its place in its
+    file after the rows of all earlier files, so nothing is sorted or shuffled.
+    """
+    placed = rows.select(*rows.columns, F.col("_metadata.file_path").alias("_file"),
+                         F.col("_metadata.row_index").alias("_row"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (placed.groupBy("_file").agg(F.count(F.lit(1)).alias("_size"))
+               .select("_file", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")))
+    return (placed.join(offsets, "_file")
+            .withColumn(out, F.lit(int(start)) + F.col("_offset") + F.col("_row"))
+            .drop("_file", "_row", "_offset"))

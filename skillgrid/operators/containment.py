@@ -13,59 +13,40 @@ costs |needs| x |haves| array tests.  The plan here is an *anchored* equi-join:
    set lists each code once.
 4. Verify the whole containment with ``array_except``.
 
-The anchor side has one row per need.  It is broadcast only when a row count
-proves it small; otherwise both sides are shuffled on the code and adaptive
-execution splits partitions of hot codes (skew join).
+Spark broadcasts the anchors when their size is under its threshold; otherwise both
+sides are shuffled on the code and adaptive execution splits partitions of hot codes
+(skew join).
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillgrid.functions.codes import contains_all
 
-# Largest anchor table (rows) that is broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 500_000
-
 _CODE = "_anchor_code"
 _FREQ = "_anchor_freq"
 
 
-def fits_broadcast(rows: DataFrame, limit: int) -> bool:
-    """True when ``rows`` has at most ``limit`` rows (counted, not estimated)."""
-    return rows.limit(limit + 1).count() <= limit
-
-
-def within_rows(limit: int, *frames: DataFrame) -> bool:
-    """True when the frames together hold at most ``limit`` rows.
-
-    One counting job over the union; applied to source tables it is a plain
-    scan, and it bounds every frame derived from them without a further job.
-    """
-    ones = reduce(DataFrame.unionByName, [f.select(F.lit(1).alias("_one")) for f in frames])
-    return ones.limit(limit + 1).count() <= limit
+STRATEGIES = {"auto": None, "broadcast": "broadcast", "shuffle": "shuffle_merge"}
 
 
-def maybe_broadcast(rows: DataFrame, limit: int) -> DataFrame:
-    """Broadcast hint behind a measured row count; a shuffle join beyond it."""
-    return F.broadcast(rows) if fits_broadcast(rows, limit) else rows
+def with_strategy(rows: DataFrame, strategy: str) -> DataFrame:
+    """``rows`` with the join hint of ``strategy``; "auto" leaves the join to Spark."""
+    if strategy not in STRATEGIES:
+        raise ValueError(f"unknown strategy {strategy!r}")
+    hint = STRATEGIES[strategy]
+    return rows.hint(hint) if hint else rows
 
 
-def choose_anchors(needs: DataFrame, haves: DataFrame, need_col: str, have_col: str,
-                   small_needs: bool) -> DataFrame:
+def choose_anchors(needs: DataFrame, haves: DataFrame, need_col: str, have_col: str) -> DataFrame:
     """One row per distinct need with its rarest code in column ``_anchor_code``."""
     need_cols = needs.columns
     need_codes = needs.select(F.explode(need_col).alias(_CODE)).distinct()
-    if small_needs:
-        need_codes = F.broadcast(need_codes)
     freq = (haves.select(F.explode(have_col).alias(_CODE))
             .join(need_codes, _CODE, "left_semi")
             .groupBy(_CODE).agg(F.count(F.lit(1)).alias(_FREQ)))
-    if small_needs:
-        freq = F.broadcast(freq)
     exploded = needs.select(*need_cols, F.explode(need_col).alias(_CODE))
     ranked = exploded.join(freq, _CODE, "left").withColumn(
         _FREQ, F.coalesce(F.col(_FREQ), F.lit(0)))
@@ -74,9 +55,9 @@ def choose_anchors(needs: DataFrame, haves: DataFrame, need_col: str, have_col:
 
 
 def _anchored_pairs(needs: DataFrame, haves: DataFrame, need_col: str, have_col: str,
-                    on: list[str], small: bool) -> DataFrame:
-    anchors = choose_anchors(needs, haves, need_col, have_col, small)
-    anchors = F.broadcast(anchors) if small else anchors.hint("shuffle_merge")
+                    on: list[str], strategy: str) -> DataFrame:
+    anchors = choose_anchors(needs, haves, need_col, have_col)
+    anchors = with_strategy(anchors, strategy)
     have_codes = haves.select(*haves.columns, F.explode(have_col).alias(_CODE))
     pairs = have_codes.join(anchors, [_CODE, *on], "inner")
     return pairs.where(contains_all(have_col, need_col)).drop(_CODE)
@@ -84,7 +65,6 @@ def _anchored_pairs(needs: DataFrame, haves: DataFrame, need_col: str, have_col:
 
 def set_containment_join(needs: DataFrame, haves: DataFrame, need_col: str, have_col: str,
                          on: list[str] | tuple[str, ...] = (), strategy: str = "auto",
-                         broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
                          distinct_sets: bool = False) -> DataFrame:
     """All (need, have) pairs with ``need_col ⊆ have_col`` and equal ``on`` columns.
 
@@ -94,7 +74,7 @@ def set_containment_join(needs: DataFrame, haves: DataFrame, need_col: str, have
     differ except for ``on``.
 
     ``strategy``: ``"broadcast"`` or ``"shuffle"`` force the join of held codes
-    to anchors; ``"auto"`` broadcasts when the needs fit ``broadcast_rows``.
+    to anchors; ``"auto"`` leaves the choice to Spark.
 
     ``distinct_sets``: test each distinct held array once, then join the
     matches back to the have rows on the array.  Worth it when many rows hold
@@ -103,14 +83,8 @@ def set_containment_join(needs: DataFrame, haves: DataFrame, need_col: str, have
     """
     on = list(on)
     needs = needs.where(F.size(need_col) > 0)
-    if strategy == "auto":
-        small = fits_broadcast(needs, broadcast_rows)
-    elif strategy in ("broadcast", "shuffle"):
-        small = strategy == "broadcast"
-    else:
-        raise ValueError(f"unknown strategy {strategy!r}")
     if not distinct_sets:
-        return _anchored_pairs(needs, haves, need_col, have_col, on, small)
+        return _anchored_pairs(needs, haves, need_col, have_col, on, strategy)
     shapes = haves.where(F.size(have_col) > 0).select(*on, have_col).distinct()
-    by_shape = _anchored_pairs(needs, shapes, need_col, have_col, on, small)
+    by_shape = _anchored_pairs(needs, shapes, need_col, have_col, on, strategy)
     return haves.join(by_shape, [*on, have_col], "inner")

@@ -26,10 +26,7 @@ def key_filter(rows: DataFrame, keys: dict[str, Any]) -> DataFrame:
     """Rows whose columns equal the given values; NULL never matches."""
     cond = F.lit(True)
     for column, value in keys.items():
-        lit = F.lit(value)
-        if isinstance(value, (dt.date, dt.datetime)) or column.endswith("_dt"):
-            lit = temporal.date_lit(value) if not isinstance(value, dt.datetime) else temporal.ts_lit(value)
-        cond = cond & (F.col(column) == lit)
+        cond = cond & (F.col(column) == F.lit(value).cast(rows.schema[column].dataType))
     return rows.where(cond)
 
 

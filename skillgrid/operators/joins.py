@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillgrid.functions.codes import unpack_codes
-from skillgrid.operators.containment import DEFAULT_BROADCAST_ROWS, set_containment_join
+from skillgrid.operators.containment import set_containment_join
 
 
 def composite_key_join(supply: DataFrame, skills: DataFrame) -> DataFrame:
@@ -47,8 +47,7 @@ def broadcast_theta_join(requirements: DataFrame, profiles: DataFrame,
                      "effective_dt", F.array_distinct(unpack_codes("skills")).alias("_have")))
     # Test each distinct required set once, then fan out to the links holding it.
     sets = needs.select("_need").distinct()
-    pairs = set_containment_join(sets, haves, "_need", "_have", strategy=strategy,
-                                 broadcast_rows=DEFAULT_BROADCAST_ROWS, distinct_sets=True)
+    pairs = set_containment_join(sets, haves, "_need", "_have", strategy=strategy,  distinct_sets=True)
     link_side = needs.select("_need", "demand_stream_id", "skill_group_id",
                              "skill_group_stream_id", "skills")
     if strategy == "broadcast":

@@ -9,7 +9,7 @@ code the link's group requires.
 Plan shape of the matcher (both scopes share it):
 
 * the reference tables (links, mappings) are filtered at ``as_of`` and stay
-  small - they are broadcast only behind a measured row count;
+  small - Spark broadcasts them while they are;
 * the two large tables are reduced map-side to one row per (member, day):
   the set of streams supplied to and the set of held codes (``collect_set``
   deduplicates before the shuffle, so a hot member-day stays bounded);
@@ -32,8 +32,7 @@ from pyspark.sql import functions as F
 
 from skillgrid.functions import temporal
 from skillgrid.operators.aggregates import code_set_agg, ordered_string_agg, pack_counted
-from skillgrid.operators.containment import (DEFAULT_BROADCAST_ROWS, fits_broadcast,
-                                             set_containment_join, within_rows)
+from skillgrid.operators.containment import set_containment_join, with_strategy
 from skillgrid.sources.tables import Tables
 
 AS_OF = temporal.DEFAULT_AS_OF
@@ -93,17 +92,9 @@ def matchable_links(links: DataFrame, mapping: DataFrame,
 # ---------------------------------------------------------------------------
 
 def horizon_supply(supply: DataFrame, links: DataFrame, as_of: str | dt.datetime = AS_OF,
-                   days: int = DAYS, small_links: bool | None = None) -> DataFrame:
-    """Current supply rows of active streams on horizon days, member known.
-
-    The active streams are broadcast when ``small_links`` says the link table
-    fits (a caller's count), or else when counting them proves it.
-    """
-    active = active_demand_streams(links, as_of)
-    if small_links is None:
-        small_links = fits_broadcast(active, DEFAULT_BROADCAST_ROWS)
-    if small_links:
-        active = F.broadcast(active)
+                   days: int = DAYS, strategy: str = "auto") -> DataFrame:
+    """Current supply rows of active streams on horizon days, member known."""
+    active = with_strategy(active_demand_streams(links, as_of), strategy)
     return (supply.where(temporal.is_current() & temporal.in_horizon(as_of, days)
                          & F.col("team_member_id").isNotNull())
             .join(active, "demand_stream_id", "left_semi"))
@@ -117,15 +108,14 @@ def horizon_skills(skills: DataFrame, as_of: str | dt.datetime = AS_OF,
 
 
 def member_day_holdings(links: DataFrame, supply: DataFrame, skills: DataFrame,
-                        as_of: str | dt.datetime = AS_OF, days: int = DAYS,
-                        small_links: bool | None = None) -> DataFrame:
+                        as_of: str | dt.datetime = AS_OF, days: int = DAYS, strategy: str = "auto") -> DataFrame:
     """One row per member-day supplied to an active stream on a horizon day.
 
     Columns: team_member_id, effective_dt, streams (distinct streams supplied
     to), held (sorted distinct usable codes; empty when none).
     """
     keys = ["team_member_id", "effective_dt"]
-    supplied = (horizon_supply(supply, links, as_of, days, small_links)
+    supplied = (horizon_supply(supply, links, as_of, days, strategy)
                 .groupBy(*keys).agg(F.array_sort(F.collect_set("demand_stream_id")).alias("streams")))
     held = code_set_agg(horizon_skills(skills, as_of, days), keys, "skill_cd", "held")
     return (supplied.join(held, keys, "left")
@@ -133,8 +123,7 @@ def member_day_holdings(links: DataFrame, supply: DataFrame, skills: DataFrame,
 
 
 def member_skill_profiles(links: DataFrame, supply: DataFrame, skills: DataFrame,
-                          as_of: str | dt.datetime = AS_OF, days: int = DAYS,
-                          small_links: bool | None = None) -> DataFrame:
+                          as_of: str | dt.datetime = AS_OF, days: int = DAYS, strategy: str = "auto") -> DataFrame:
     """Packed skills per (stream, member, day), as the supply-skill join gives them.
 
     Repeats multiply exactly as in the row join (n supply rows x m skill rows of
@@ -142,7 +131,7 @@ def member_skill_profiles(links: DataFrame, supply: DataFrame, skills: DataFrame
     source rows never multiply the join itself.
     """
     keys = ["team_member_id", "effective_dt"]
-    sup = (horizon_supply(supply, links, as_of, days, small_links)
+    sup = (horizon_supply(supply, links, as_of, days, strategy)
            .groupBy("demand_stream_id", *keys).agg(F.count(F.lit(1)).alias("_ns")))
     skl = (horizon_skills(skills, as_of, days)
            .groupBy(*keys, "skill_cd").agg(F.count(F.lit(1)).alias("_nk")))
@@ -157,51 +146,30 @@ def member_skill_profiles(links: DataFrame, supply: DataFrame, skills: DataFrame
 # Matching
 # ---------------------------------------------------------------------------
 
-def qualified_groups(holdings: DataFrame, requirements: DataFrame, strategy: str = "auto",
-                     broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def qualified_groups(holdings: DataFrame, requirements: DataFrame, strategy: str = "auto") -> DataFrame:
     """(member-day holding row, group) pairs with required ⊆ held."""
     return set_containment_join(requirements, holdings, "required", "held",
-                                strategy=strategy, broadcast_rows=broadcast_rows,
+                                strategy=strategy,
                                 distinct_sets=True)
 
 
-def reference_fits(links: DataFrame, mapping: DataFrame, strategy: str = "auto",
-                   broadcast_rows: int = DEFAULT_BROADCAST_ROWS, per_row: int = 1) -> bool:
-    """Whether frames derived from the link and mapping tables may be broadcast.
-
-    Every such frame (active streams, requirements, link fan-out; times the
-    horizon days for per-day frames, ``per_row``) has at most as many rows as
-    the two tables, so one count of the tables proves all their bounds.
-    """
-    if strategy != "auto":
-        return strategy == "broadcast"
-    return within_rows(broadcast_rows // max(1, per_row), links, mapping)
-
-
 def match_candidates(links: DataFrame, mapping: DataFrame, supply: DataFrame,
                      skills: DataFrame, as_of: str | dt.datetime = AS_OF, days: int = DAYS,
-                     strategy: str = "auto",
-                     broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Global-scope matches with ``in_stream`` telling whether the member is
-    supplied to the link's own stream that day."""
-    small = reference_fits(links, mapping, strategy, broadcast_rows)
+                     strategy: str = "auto") -> DataFrame:
+    """Global-scope matches: the member may be supplied to any active stream."""
     link_req = matchable_links(links, mapping, as_of)
     requirements = link_req.select("skill_group_id", "required").distinct()
-    holdings = member_day_holdings(links, supply, skills, as_of, days, small_links=small)
-    groups = qualified_groups(holdings, requirements, "broadcast" if small else "shuffle",
-                              broadcast_rows)
+    holdings = member_day_holdings(links, supply, skills, as_of, days, strategy=strategy)
+    groups = qualified_groups(holdings, requirements, strategy)
     link_side = link_req.select("skill_group_id", "skill_group_stream_id", "demand_stream_id")
-    if small:
-        link_side = F.broadcast(link_side)
+    link_side = with_strategy(link_side, strategy)
     return (groups.join(link_side, "skill_group_id", "inner")
-            .select(*MATCH_COLUMNS,
-                    F.array_contains("streams", F.col("demand_stream_id")).alias("in_stream")))
+            .select(*MATCH_COLUMNS))
 
 
 def skill_group_matches(links: DataFrame, mapping: DataFrame, supply: DataFrame,
                         skills: DataFrame, as_of: str | dt.datetime = AS_OF, days: int = DAYS,
-                        scope: str = "global", strategy: str = "auto",
-                        broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                        scope: str = "global", strategy: str = "auto") -> DataFrame:
     """One row per qualifying (effective_dt, member, link) with its stream and group.
 
     ``scope="global"``: the member may be supplied to any active stream.
@@ -210,16 +178,14 @@ def skill_group_matches(links: DataFrame, mapping: DataFrame, supply: DataFrame,
     if scope not in ("global", "stream"):
         raise ValueError(f"unknown scope {scope!r}")
     if scope == "stream":
-        return stream_scope_matches(links, mapping, supply, skills, as_of, days, strategy,
-                                    broadcast_rows)
-    cand = match_candidates(links, mapping, supply, skills, as_of, days, strategy, broadcast_rows)
+        return stream_scope_matches(links, mapping, supply, skills, as_of, days, strategy)
+    cand = match_candidates(links, mapping, supply, skills, as_of, days, strategy)
     return cand.select(*MATCH_COLUMNS)
 
 
 def stream_scope_matches(links: DataFrame, mapping: DataFrame, supply: DataFrame,
                          skills: DataFrame, as_of: str | dt.datetime = AS_OF, days: int = DAYS,
-                         strategy: str = "auto",
-                         broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                         strategy: str = "auto") -> DataFrame:
     """Matches where the member is supplied to the link's own stream.
 
     Containment is keyed by stream: each stream's requirements are tested only
@@ -227,27 +193,23 @@ def stream_scope_matches(links: DataFrame, mapping: DataFrame, supply: DataFrame
     work follows the size of this (much smaller) result, not the global one.
     """
     keys = ["team_member_id", "effective_dt"]
-    small = reference_fits(links, mapping, strategy, broadcast_rows)
     link_req = matchable_links(links, mapping, as_of)
     needs = link_req.select("demand_stream_id", "skill_group_id", "required").distinct()
-    supplied = (horizon_supply(supply, links, as_of, days, small)
+    supplied = (horizon_supply(supply, links, as_of, days, strategy)
                 .select("demand_stream_id", *keys).distinct())
     held = code_set_agg(horizon_skills(skills, as_of, days), keys, "skill_cd", "held")
     haves = supplied.join(held, keys, "inner")
     pairs = set_containment_join(needs, haves, "required", "held", on=["demand_stream_id"],
-                                 strategy="broadcast" if small else "shuffle",
-                                 broadcast_rows=broadcast_rows, distinct_sets=True)
+                                 strategy=strategy, distinct_sets=True)
     link_side = link_req.select("demand_stream_id", "skill_group_id", "skill_group_stream_id")
-    if small:
-        link_side = F.broadcast(link_side)
+    link_side = with_strategy(link_side, strategy)
     return (pairs.join(link_side, ["demand_stream_id", "skill_group_id"], "inner")
             .select(*MATCH_COLUMNS))
 
 
 def skill_group_matches_daily_validity(links: DataFrame, mapping: DataFrame, supply: DataFrame,
                                        skills: DataFrame, as_of: str | dt.datetime = AS_OF,
-                                       days: int = DAYS, strategy: str = "auto",
-                                       broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                                       days: int = DAYS, strategy: str = "auto") -> DataFrame:
     """Global-scope matches with links, requirements and active streams tested
     on each horizon day d at d plus as_of's time of day.
 
@@ -266,13 +228,8 @@ def skill_group_matches_daily_validity(links: DataFrame, mapping: DataFrame, sup
         ["effective_dt", "skill_group_id"], "skill_type_cd", "required")
     day_req = day_req.join(day_links.select("effective_dt", "skill_group_id").distinct(),
                            ["effective_dt", "skill_group_id"], "left_semi")
-    # Per-day frames hold at most (link or mapping rows) x days rows.
-    small = reference_fits(links, mapping, strategy, broadcast_rows * 4, per_row=days)
-
-    def side(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
 
-    active_days = side(day_links.select("demand_stream_id", "effective_dt").distinct())
+    active_days = day_links.select("demand_stream_id", "effective_dt").distinct()
     supplied = (supply.where(temporal.is_current() & temporal.in_horizon(as_of, days)
                              & F.col("team_member_id").isNotNull())
                 .join(active_days, ["demand_stream_id", "effective_dt"], "left_semi")
@@ -281,11 +238,10 @@ def skill_group_matches_daily_validity(links: DataFrame, mapping: DataFrame, sup
     holdings = supplied.join(held, keys, "inner")
     versions = day_req.select("skill_group_id", "required").distinct()
     by_version = set_containment_join(versions, holdings, "required", "held",
-                                      strategy="broadcast" if small else "shuffle",
-                                      broadcast_rows=broadcast_rows, distinct_sets=True)
-    groups = by_version.join(side(day_req), ["effective_dt", "skill_group_id", "required"],
+                                      strategy=strategy, distinct_sets=True)
+    groups = by_version.join(day_req, ["effective_dt", "skill_group_id", "required"],
                              "left_semi")
-    return groups.join(side(day_links), ["effective_dt", "skill_group_id"], "inner").select(*MATCH_COLUMNS)
+    return groups.join(day_links, ["effective_dt", "skill_group_id"], "inner").select(*MATCH_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -302,11 +258,10 @@ def link_day_coverage(links: DataFrame, mapping: DataFrame, supply: DataFrame, s
     own-stream count - before meeting the links, so the member-day x group
     pairs are never fanned out to every link of the group.
     """
-    small = reference_fits(links, mapping, strategy)
     link_req = matchable_links(links, mapping, as_of)
     requirements = link_req.select("skill_group_id", "required").distinct()
-    holdings = member_day_holdings(links, supply, skills, as_of, days, small_links=small)
-    groups = qualified_groups(holdings, requirements, "broadcast" if small else "shuffle")
+    holdings = member_day_holdings(links, supply, skills, as_of, days, strategy=strategy)
+    groups = qualified_groups(holdings, requirements, strategy)
     per_group = (groups.groupBy("skill_group_id", "effective_dt")
                  .agg(F.count(F.lit(1)).alias("qualified_global")))
     per_stream = (groups.select("skill_group_id", "effective_dt",
@@ -326,9 +281,11 @@ def uncovered_link_days(links: DataFrame, mapping: DataFrame, supply: DataFrame,
                         skills: DataFrame, as_of: str | dt.datetime = AS_OF,
                         days: int = DAYS) -> DataFrame:
     """Matchable link-days with no qualified member from the link's own stream."""
-    cov = link_day_coverage(links, mapping, supply, skills, as_of, days)
-    return (cov.where(F.col("qualified_stream") == 0)
-            .select("skill_group_stream_id", "effective_dt", "demand_stream_id", "skill_group_id"))
+    grid = matchable_links(links, mapping, as_of).select(
+        "skill_group_stream_id", F.explode(temporal.horizon_days(as_of, days)).alias("effective_dt"),
+        "demand_stream_id", "skill_group_id")
+    covered = stream_scope_matches(links, mapping, supply, skills, as_of, days)
+    return grid.join(covered, ["skill_group_stream_id", "effective_dt"], "left_anti")
 
 
 def member_qualification_counts(links: DataFrame, mapping: DataFrame, supply: DataFrame,
@@ -336,13 +293,12 @@ def member_qualification_counts(links: DataFrame, mapping: DataFrame, supply: Da
                                 days: int = DAYS, strategy: str = "auto") -> DataFrame:
     """Links and groups each supplied member-day qualifies for (global scope)."""
     keys = ["team_member_id", "effective_dt"]
-    small = reference_fits(links, mapping, strategy)
     link_req = matchable_links(links, mapping, as_of)
     per_group = link_req.groupBy("skill_group_id", "required").agg(
         F.count(F.lit(1)).alias("_links"))
-    holdings = member_day_holdings(links, supply, skills, as_of, days, small_links=small)
+    holdings = member_day_holdings(links, supply, skills, as_of, days, strategy=strategy)
     groups = set_containment_join(per_group, holdings, "required", "held",
-                                  strategy="broadcast" if small else "shuffle",
+                                  strategy=strategy,
                                   distinct_sets=True)
     counts = groups.groupBy(*keys).agg(F.sum("_links").alias("_l"), F.count(F.lit(1)).alias("_g"))
     return (holdings.select(*keys).join(counts, keys, "left")

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillgrid.functions import temporal
-from skillgrid.operators.containment import DEFAULT_BROADCAST_ROWS, maybe_broadcast
 from skillgrid.schemas import ASSIGNMENT_COLUMNS, ASSIGNMENT_KEY
 from skillgrid.sources.tables import Tables
 
@@ -81,11 +80,10 @@ def assignments_per_batch(assignments: DataFrame, batch_log: DataFrame) -> DataF
 def stale_open_assignments(assignments: DataFrame, links: DataFrame,
                            as_of: str = AS_OF) -> DataFrame:
     """Open rows whose link is unknown, changed (stream or group differ) or invalid."""
-    link = maybe_broadcast(links.select(
+    link = links.select(
         "skill_group_stream_id", F.col("demand_stream_id").alias("_l_stream"),
         F.col("skill_group_id").alias("_l_group"), F.lit(True).alias("_known"),
-        F.coalesce(temporal.valid_at(as_of), F.lit(False)).alias("_valid")),
-        DEFAULT_BROADCAST_ROWS)
+        F.coalesce(temporal.valid_at(as_of), F.lit(False)).alias("_valid"))
     rows = current_assignments(assignments).join(link, "skill_group_stream_id", "left")
     changed = ~(F.col("demand_stream_id").eqNullSafe(F.col("_l_stream"))
                 & F.col("skill_group_id").eqNullSafe(F.col("_l_group")))
@@ -102,8 +100,8 @@ def orphan_assignments(assignments: DataFrame, supply: DataFrame,
     """Rows naming a member never supplied that day, or else a batch missing from the log."""
     supplied = (supply.select("team_member_id", "effective_dt").distinct()
                 .withColumn("_supplied", F.lit(True)))
-    batches = maybe_broadcast(batch_log.select("batch_job_instance_log_id").distinct()
-                              .withColumn("_logged", F.lit(True)), DEFAULT_BROADCAST_ROWS)
+    batches = (batch_log.select("batch_job_instance_log_id").distinct()
+                              .withColumn("_logged", F.lit(True)))
     rows = (assignments.join(supplied, ["team_member_id", "effective_dt"], "left")
             .join(batches, "batch_job_instance_log_id", "left"))
     reason = (F.when(F.col("_supplied").isNull(), "member_not_supplied")

@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 
 from skillgrid import schemas
 from skillgrid.functions import temporal
-from skillgrid.operators.audit import DEFAULT_USER, audit_stamp, key_buckets, surrogate_key
+from skillgrid.operators.audit import DEFAULT_USER, audit_stamp, number_stored_rows
 from skillgrid.plans import assignment
 from skillgrid.session import materialize
 from skillgrid.sources import assignment_store as store
-from skillgrid.sources.tables import Tables, read_path
+from skillgrid.sources import published
+from skillgrid.sources.tables import Tables
 
 AS_OF = temporal.DEFAULT_AS_OF
 DAYS = temporal.DEFAULT_DAYS
@@ -37,9 +38,8 @@ JOB_NAME = "skill_group_assignment"
 
 def stamped_matches(spark: SparkSession, tables_dir: str, target_path: str,
                     as_of: str | dt.datetime = AS_OF, days: int = DAYS, batch_id: int = 0,
-                    user: str = DEFAULT_USER, scope: str = "global") -> tuple[DataFrame, int, int]:
-    """Matches of one run with audit columns, the first of their new ids and
-    their number.
+                    user: str = DEFAULT_USER, scope: str = "global") -> tuple[DataFrame, int]:
+    """Matches of one run with audit columns, and the first of their new ids.
 
     Ids run from one past the target's largest id, so they are unused there.
     """
@@ -47,13 +47,9 @@ def stamped_matches(spark: SparkSession, tables_dir: str, target_path: str,
     matches = assignment.skill_group_matches(
         t.skill_group_stream, t.skill_group_mapping, t.demand_stream_supply,
         t.demand_stream_supply_skill, as_of, days, scope)
-    matches = matches.transform(materialize)
     start = store.next_assignment_id(spark, target_path)
-    n = matches.count()
-    keyed = surrogate_key(matches, assignment.MATCH_COLUMNS, start,
-                          out="ds_skill_group_assignment_id", buckets=key_buckets(n))
-    rows = audit_stamp(keyed, batch_id, user, as_of).select(*schemas.ASSIGNMENT_COLUMNS)
-    return rows, start, n
+    keyed = number_stored_rows(matches.transform(materialize), start, "ds_skill_group_assignment_id")
+    return audit_stamp(keyed, batch_id, user, as_of).select(*schemas.ASSIGNMENT_COLUMNS), start
 
 
 def assignment_job(spark: SparkSession, tables_dir: str, target_path: str,
@@ -61,7 +57,7 @@ def assignment_job(spark: SparkSession, tables_dir: str, target_path: str,
                    user: str = DEFAULT_USER, scope: str = "global") -> DataFrame:
     """Append this run's matches to the target; returns the appended rows,
     read back from the target (the batch's rows with the new ids)."""
-    rows, start, _ = stamped_matches(spark, tables_dir, target_path, as_of, days, batch_id,
+    rows, start = stamped_matches(spark, tables_dir, target_path, as_of, days, batch_id,
                                      user, scope)
     store.append_assignments(rows, target_path)
     return (store.read_assignments(spark, target_path)
@@ -75,19 +71,27 @@ def rerun_assignment_batch(spark: SparkSession, tables_dir: str, target_path: st
                            scope: str = "global") -> DataFrame:
     """Replace every row of ``batch_id`` with a fresh run; other batches untouched.
 
-    The batch's partition is swapped at job commit, so readers see either the
-    old rows or the new ones.  Returns the batch's rows afterwards.
+    Readers see either the old rows of the batch or the new ones, whenever the
+    job stops.  Returns the batch's rows afterwards.
     """
-    rows, _, n = stamped_matches(spark, tables_dir, target_path, as_of, days, batch_id, user,
-                                 scope)
-    if n:
-        store.replace_batches(rows, target_path)
-    else:
-        store.empty_batch(rows, target_path, batch_id)
+    rows, _ = stamped_matches(spark, tables_dir, target_path, as_of, days, batch_id, user, scope)
+    store.change_assignments(spark, target_path, added=rows, replaced=[int(batch_id)])
     return (store.read_assignments(spark, target_path)
             .where(F.col(store.PARTITION) == F.lit(int(batch_id))))
 
 
+def read_batch_log(spark: SparkSession, path: str) -> DataFrame:
+    """The log of job runs stored at ``path``."""
+    return published.read_part(spark, path, "runs", schemas.BATCH_JOB_INSTANCE_LOG)
+
+
+def write_batch_log(log: DataFrame, path: str) -> None:
+    """Make ``log`` the content of the log at ``path``, in one step."""
+    number, _ = published.live(log.sparkSession, path)
+    folder = published.write_part(log.coalesce(1), path, "runs")
+    published.publish(log.sparkSession, path, {"runs": [folder]}, number)
+
+
 def latest_run(batch_log: DataFrame, job_name: str = JOB_NAME) -> DataFrame:
     """The job's run with the latest start (ties to the greater id), as one row."""
     return (batch_log.where(F.col("job_name") == F.lit(job_name))
@@ -103,7 +107,7 @@ def restart_interrupted_run(spark: SparkSession, tables_dir: str, target_path: s
     by the complete ones and its log row is marked COMPLETED with an end time.
     Returns the batch's rows, or no rows when the latest run had completed.
     """
-    log = read_path(spark, log_path, "batch_job_instance_log")
+    log = read_batch_log(spark, log_path)
     run = latest_run(log).first()
     empty = store.read_assignments(spark, target_path).limit(0)
     if run is None or run["status"] == "COMPLETED":
@@ -111,15 +115,14 @@ def restart_interrupted_run(spark: SparkSession, tables_dir: str, target_path: s
     batch_id = int(run["batch_job_instance_log_id"])
     as_of = run["as_of_ts"]
     rows = rerun_assignment_batch(spark, tables_dir, target_path, as_of, days, batch_id, user)
-    rows = rows.transform(materialize)
     end = temporal.ts_lit(finished_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     this = F.col("batch_job_instance_log_id") == F.lit(batch_id)
     updated = log.select(
         "batch_job_instance_log_id", "job_name", "as_of_ts", "start_ts",
         F.when(this, end).otherwise(F.col("end_ts")).alias("end_ts"),
         F.when(this, F.lit("COMPLETED")).otherwise(F.col("status")).alias("status"),
-        "create_user_id").transform(materialize)
-    updated.coalesce(1).write.mode("overwrite").parquet(log_path)
+        "create_user_id")
+    write_batch_log(updated, log_path)
     return rows
 
 
@@ -140,36 +143,35 @@ def merge_assignments(spark: SparkSession, tables_dir: str, target_path: str,
         t.demand_stream_supply_skill, as_of, days).transform(materialize)
     target = store.read_assignments(spark, target_path)
     open_rows = target.where(temporal.is_current())
-    in_horizon = open_rows.where(temporal.in_horizon(as_of, days))
-
-    to_close = in_horizon.join(matches, key, "left_anti").select(
-        "ds_skill_group_assignment_id", *key).transform(materialize)
-    to_insert = matches.join(open_rows.select(*key), key, "left_anti")
+    stale = (open_rows.where(temporal.in_horizon(as_of, days)).join(matches, key, "left_anti")
+             .select(store.PARTITION, "ds_skill_group_assignment_id", *key).transform(materialize))
     start = store.next_assignment_id(spark, target_path)
-    inserted = audit_stamp(
-        surrogate_key(to_insert, key, start, out="ds_skill_group_assignment_id"),
-        batch_id, user, as_of).select(*schemas.ASSIGNMENT_COLUMNS).transform(materialize)
-
-    closing = to_close.select("ds_skill_group_assignment_id",
-                              F.lit(True).alias("_close"))
-    touched = (target.join(to_close.select("ds_skill_group_assignment_id"),
-                           "ds_skill_group_assignment_id", "left_semi")
-               .select(store.PARTITION).distinct())
-    ts = temporal.ts_lit(as_of)
-    rewritten = (target.join(touched, store.PARTITION, "left_semi")
-                 .join(closing, "ds_skill_group_assignment_id", "left")
-                 .select(*[F.when(F.col("_close"), ts).otherwise(F.col(c)).alias(c)
-                           if c in ("effective_end_ts", "last_updt_ts")
-                           else F.when(F.col("_close"), F.lit(user)).otherwise(F.col(c)).alias(c)
-                           if c == "last_updt_user_id" else F.col(c)
-                           for c in schemas.ASSIGNMENT_COLUMNS]))
-    store.rewrite_batches(spark, target_path, rewritten)
-    store.append_assignments(inserted, target_path)
-    return (to_close.select(F.lit("close").alias("action"), "ds_skill_group_assignment_id", *key)
+    missing = matches.join(open_rows.select(*key), key, "left_anti").transform(materialize)
+    inserted = audit_stamp(number_stored_rows(missing, start, "ds_skill_group_assignment_id"),
+                           batch_id, user, as_of).select(*schemas.ASSIGNMENT_COLUMNS).transform(materialize)
+    rewritten, batches = with_rows_closed(target, stale, as_of, user)
+    store.change_assignments(spark, target_path, rewritten.unionByName(inserted), batches)
+    return (stale.select(F.lit("close").alias("action"), "ds_skill_group_assignment_id", *key)
             .unionByName(inserted.select(F.lit("insert").alias("action"),
                                          "ds_skill_group_assignment_id", *key)))
 
 
+def with_rows_closed(target: DataFrame, closing: DataFrame, closed_at: str | dt.datetime,
+                     user: str) -> tuple[DataFrame, list[int]]:
+    """All rows of the batches that ``closing`` touches, with its rows closed, and those batches.
+
+    ``closing`` has the batch and the id of each row to close.
+    """
+    batches = [row[0] for row in closing.select(store.PARTITION).distinct().collect()]
+    ts = temporal.ts_lit(closed_at)
+    marks = closing.select(store.PARTITION, "ds_skill_group_assignment_id", F.lit(True).alias("_close"))
+    changes = {"effective_end_ts": ts, "last_updt_ts": ts, "last_updt_user_id": F.lit(user)}
+    rows = (target.where(F.col(store.PARTITION).isin(batches))
+            .join(marks, [store.PARTITION, "ds_skill_group_assignment_id"], "left"))
+    return rows.select(*(F.when(F.col("_close"), changes[c]).otherwise(F.col(c)).alias(c)
+                         if c in changes else c for c in schemas.ASSIGNMENT_COLUMNS)), batches
+
+
 def close_duplicate_assignments(spark: SparkSession, target_path: str,
                                 run_ts: str | dt.datetime = AS_OF,
                                 user: str = DEFAULT_USER) -> DataFrame:
@@ -182,19 +184,8 @@ def close_duplicate_assignments(spark: SparkSession, target_path: str,
     target = store.read_assignments(spark, target_path)
     kept = assignment_dedup(target).transform(materialize)
     extra = (target.where(temporal.is_current())
-             .join(kept.select("ds_skill_group_assignment_id"), "ds_skill_group_assignment_id",
-                   "left_anti")
-             .select("ds_skill_group_assignment_id", F.lit(True).alias("_close"))
-             .transform(materialize))
-    touched = (target.join(extra, "ds_skill_group_assignment_id", "left_semi")
-               .select(store.PARTITION).distinct())
-    ts = temporal.ts_lit(run_ts)
-    rewritten = (target.join(touched, store.PARTITION, "left_semi")
-                 .join(extra, "ds_skill_group_assignment_id", "left")
-                 .select(*[F.when(F.col("_close"), ts).otherwise(F.col(c)).alias(c)
-                           if c in ("effective_end_ts", "last_updt_ts")
-                           else F.when(F.col("_close"), F.lit(user)).otherwise(F.col(c)).alias(c)
-                           if c == "last_updt_user_id" else F.col(c)
-                           for c in schemas.ASSIGNMENT_COLUMNS]))
-    store.rewrite_batches(spark, target_path, rewritten)
+             .join(kept.select("ds_skill_group_assignment_id"), "ds_skill_group_assignment_id", "left_anti")
+             .select(store.PARTITION, "ds_skill_group_assignment_id").transform(materialize))
+    rewritten, batches = with_rows_closed(target, extra, run_ts, user)
+    store.change_assignments(spark, target_path, rewritten, batches)
     return kept

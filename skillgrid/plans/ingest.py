@@ -46,7 +46,10 @@ def ingest_sources(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFr
         clean = spark.read.parquet(clean_path).select(F.lit(True).alias("_valid"))
         bad = spark.read.parquet(bad_path).select(F.lit(False).alias("_valid"))
         summaries.append(clean.unionByName(bad).withColumn("source_table", F.lit(name)))
+    # A row for each table without a flag, so that an empty one is reported too.
+    names = spark.createDataFrame([(name,) for name in REQUIRED_COLUMNS], "source_table string")
+    summaries.append(names.withColumn("_valid", F.lit(None).cast("boolean")))
     return (reduce(DataFrame.unionByName, summaries).groupBy("source_table")
-            .agg(F.count(F.lit(1)).alias("rows_read"),
+            .agg(F.count("_valid").alias("rows_read"),
                  F.count(F.when(F.col("_valid"), 1)).alias("rows_valid"),
                  F.count(F.when(~F.col("_valid"), 1)).alias("rows_quarantined")))

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from skillgrid.functions.text import word_count_line
 from skillgrid.plans.wordcount import word_count
-from skillgrid.session import materialize
+from skillgrid.sources import published
 from skillgrid.sources.text import read_text_glob, write_text_lines
 
 WORD_COUNTS = T.StructType([T.StructField("word", T.StringType(), True),
@@ -25,26 +25,24 @@ def word_count_job(spark: SparkSession, glob: str, out_dir: str) -> DataFrame:
 
 
 def merge_word_counts(spark: SparkSession, new_lines: DataFrame, store_path: str,
-                      merged_path: str, file_col: str = "file_name") -> DataFrame:
-    """Add the word counts of newly arrived files to a stored (word, count) table.
+                      file_col: str = "file_name") -> DataFrame:
+    """Add the word counts of newly arrived files to the stored (word, count) table.
 
-    ``merged_path`` lists the files already counted; lines of those files are
-    skipped, so applying the same files again changes nothing.  The store is
-    rewritten from a checkpointed merge (it cannot be overwritten while being
-    read), then the file list is extended.  Returns the stored table.
+    The store also lists the files already counted; their lines are skipped, so
+    applying the same files again changes nothing.  Counts and list become live
+    together.  Returns the stored table; the first call starts it.
     """
-    merged = spark.read.schema(MERGED_FILES).parquet(merged_path)
-    fresh = new_lines.join(F.broadcast(merged), file_col, "left_anti") \
-        if _small(merged) else new_lines.join(merged, file_col, "left_anti")
-    added = word_count(fresh)
-    stored = spark.read.schema(WORD_COUNTS).parquet(store_path)
-    combined = (stored.unionByName(added).groupBy("word")
-                .agg(F.sum("count").cast("bigint").alias("count"))).transform(materialize)
-    new_files = fresh.select(file_col).distinct().transform(materialize)
-    combined.write.mode("overwrite").parquet(store_path)
-    new_files.write.mode("append").parquet(merged_path)
-    return spark.read.schema(WORD_COUNTS).parquet(store_path)
-
-
-def _small(files: DataFrame, limit: int = 1_000_000) -> bool:
-    return files.limit(limit + 1).count() <= limit
+    number, live = published.live(spark, store_path)
+    merged = published.read_part(spark, store_path, "files", MERGED_FILES)
+    fresh = new_lines.join(merged.withColumnRenamed("file_name", file_col), file_col, "left_anti")
+    combined = (stored_word_counts(spark, store_path).unionByName(word_count(fresh)).groupBy("word")
+                .agg(F.sum("count").cast("bigint").alias("count")))
+    files = fresh.select(F.col(file_col).alias("file_name")).distinct()
+    published.publish(spark, store_path, {
+        "counts": [published.write_part(combined, store_path, "counts")],
+        "files": [*live.get("files", []), published.write_part(files, store_path, "files")]}, number)
+    return stored_word_counts(spark, store_path)
+
+
+def stored_word_counts(spark: SparkSession, store_path: str) -> DataFrame:
+    return published.read_part(spark, store_path, "counts", WORD_COUNTS)

@@ -18,7 +18,7 @@ from skillgrid.sources.tables import Tables
 
 AS_OF = temporal.DEFAULT_AS_OF
 DAYS = temporal.DEFAULT_DAYS
-MEMBERS_RSD = 0.01
+MEMBERS_SKETCH_BITS = 14
 
 
 def late_supply_rows(supply: DataFrame, skills: DataFrame) -> DataFrame:
@@ -99,12 +99,14 @@ def stream_day_supply_counts(links: DataFrame, supply: DataFrame, skills: DataFr
 
 
 def approx_distinct_members_per_stream_day(links: DataFrame, supply: DataFrame,
-                                           as_of: str = AS_OF, days: int = DAYS,
-                                           rsd: float = MEMBERS_RSD) -> DataFrame:
-    """HyperLogLog++ estimate of distinct supplied members per calendar row (0 when none)."""
+                                           as_of: str = AS_OF, days: int = DAYS) -> DataFrame:
+    """Estimated distinct supplied members per calendar row (0 when none).
+
+    The sketch counts small groups exactly and stays within a few percent for large ones.
+    """
     est = (assignment.horizon_supply(supply, links, as_of, days)
            .groupBy("demand_stream_id", "effective_dt")
-           .agg(F.approx_count_distinct("team_member_id", rsd).alias("_est")))
+           .agg(F.hll_sketch_estimate(F.hll_sketch_agg("team_member_id", F.lit(MEMBERS_SKETCH_BITS))).alias("_est")))
     return (assignment.demand_stream_calendar(links, as_of, days)
             .join(est, ["demand_stream_id", "effective_dt"], "left")
             .select("demand_stream_id", "effective_dt",

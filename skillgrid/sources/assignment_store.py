@@ -1,76 +1,70 @@
-"""The assignment target table as a Parquet folder partitioned by batch id.
+"""The assignment table, stored by batch and changed in one step.
 
-Layout: ``<path>/batch_job_instance_log_id=<id>/part-*.parquet``.  Each run
-writes under its own batch id, so
-
-* an append adds files to one partition and never touches other runs;
-* a rerun replaces exactly one partition (dynamic partition overwrite): the
-  new files are staged and moved in at job commit, so a failed run leaves the
-  old rows in place;
-* a correction that closes rows rewrites only the partitions holding them.
-
-Task retries cannot duplicate rows: Spark's commit protocol publishes the
-files of exactly one successful attempt per task.
+A write goes to ``batch_job_instance_log_id=<id>/write=<new id>`` folders; which of
+them are live is published afterwards (:mod:`skillgrid.sources.published`). A rerun
+replaces the folders of its batch, a correction those of the batches with changed
+rows, and an append replaces none.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillgrid import schemas
-from skillgrid.session import materialize
+from skillgrid.sources import published
 
 PARTITION = "batch_job_instance_log_id"
 
 
 def read_assignments(spark: SparkSession, path: str) -> DataFrame:
-    """All rows of the table, columns in their declared order and types."""
-    df = spark.read.schema(schemas.DS_SKILL_GROUP_ASSIGNMENT).parquet(path)
-    return df.select(*schemas.ASSIGNMENT_COLUMNS)
+    """All live rows of the table, columns in their declared order and types."""
+    folders = [name for names in published.live(spark, path)[1].values() for name in names]
+    if not folders:
+        return spark.createDataFrame([], schemas.DS_SKILL_GROUP_ASSIGNMENT)
+    base = path.rstrip("/")
+    return (spark.read.schema(schemas.DS_SKILL_GROUP_ASSIGNMENT).option("basePath", base)
+            .parquet(*(f"{base}/{name}" for name in folders)).select(*schemas.ASSIGNMENT_COLUMNS))
 
 
 def create_assignments(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` as a new table at ``path`` (fails if something is there)."""
-    (rows.select(*schemas.ASSIGNMENT_COLUMNS).write.mode("errorifexists")
-     .partitionBy(PARTITION).parquet(path))
+    """Write ``rows`` as a new table at ``path`` (fails if one is there)."""
+    if published.live(rows.sparkSession, path)[0]:
+        raise FileExistsError(path)
+    change_assignments(rows.sparkSession, path, added=rows)
 
 
 def append_assignments(rows: DataFrame, path: str) -> None:
-    """Add rows; existing files are left as they are."""
-    (rows.select(*schemas.ASSIGNMENT_COLUMNS).write.mode("append")
-     .partitionBy(PARTITION).parquet(path))
-
-
-def replace_batches(rows: DataFrame, path: str) -> None:
-    """Replace every batch partition present in ``rows`` with ``rows``' content.
-
-    ``rows`` must not be computed from the files it replaces unless its lineage
-    was cut first (see :func:`rewrite_batches`).
-    """
-    (rows.select(*schemas.ASSIGNMENT_COLUMNS).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION).parquet(path))
-
-
-def empty_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Leave batch ``batch_id`` without rows (a rerun that matched nothing).
-
-    Dynamic overwrite only replaces partitions that receive rows, so the
-    batch's partition is overwritten directly with the empty ``rows``.
-    """
-    (rows.limit(0).drop(PARTITION).write.mode("overwrite")
-     .parquet(f"{path.rstrip('/')}/{PARTITION}={int(batch_id)}"))
+    """Add rows; existing ones are left as they are."""
+    change_assignments(rows.sparkSession, path, added=rows)
 
 
-def rewrite_batches(spark: SparkSession, path: str, updated: DataFrame) -> None:
-    """Write back partitions whose rows were changed.
+def change_assignments(spark: SparkSession, path: str, added: DataFrame,
+                       replaced: list[int] | tuple[int, ...] = ()) -> None:
+    """Add rows and drop all earlier rows of the ``replaced`` batches, in one step.
 
-    ``updated`` holds the complete new content of every batch it names.  It is
-    written to the shared checkpoint folder first, so the write never reads
-    the files it is replacing.
+    ``added`` may be computed from the table itself: the files it reads stay.
     """
-    replace_batches(updated.transform(materialize), path)
+    number, live = published.live(spark, path)
+    for batch in replaced:
+        live.pop(str(batch), None)
+    for batch, folder in _write(added, path):
+        live.setdefault(batch, []).append(folder)
+    published.publish(spark, path, live, number)
+
+
+def _write(rows: DataFrame, path: str) -> list[tuple[str, str]]:
+    """Write rows to new folders; returns each one's batch and name."""
+    write = uuid.uuid4().hex
+    (rows.select(*schemas.ASSIGNMENT_COLUMNS).withColumn("write", F.lit(write))
+     .write.mode("append").partitionBy(PARTITION, "write").parquet(path))
+    context = rows.sparkSession.sparkContext
+    pattern = context._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{PARTITION}=*/write={write}")
+    found = pattern.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    names = [status.getPath().getParent().getName() for status in found]
+    return [(name.partition("=")[2], f"{name}/write={write}") for name in names]
 
 
 def next_assignment_id(spark: SparkSession, path: str) -> int:

@@ -73,7 +73,9 @@ def append_rows(rows: DataFrame, url: str, table: str, properties: dict[str, str
     Without ``staging_table`` each write task commits its own inserts, so a task
     retried after committing could insert its rows twice.  With it, rows are
     first written to ``staging_table`` (replaced by this call) and then copied
-    to ``table`` by one ``INSERT ... SELECT`` in a single transaction.
+    to ``table`` by one ``INSERT ... SELECT DISTINCT`` in a single transaction.
+    Rows must carry a unique id: a retried task leaves exact repeats in the
+    staging table, which are copied once.
     """
     out = rows.repartition(num_partitions) if num_partitions else rows
     writer = out.write.format("jdbc").option("url", url).option("batchsize", str(batch_size))
@@ -84,7 +86,7 @@ def append_rows(rows: DataFrame, url: str, table: str, properties: dict[str, str
         return
     writer.option("dbtable", staging_table).option("truncate", "true").mode("overwrite").save()
     columns = ", ".join(f'"{c}"' for c in rows.columns)
-    publish_sql = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging_table}"
+    publish_sql = f"INSERT INTO {table} ({columns}) SELECT DISTINCT {columns} FROM {staging_table}"
     run_in_transaction(rows.sparkSession, url, properties or {}, [publish_sql])
 
 

@@ -1,0 +1,70 @@
+"""Stores whose content changes in one step.
+
+New rows go to new folders, which nobody reads yet. One small numbered file then
+lists the folders that are live; readers follow the highest number. A job that stops
+before that file exists has changed nothing, and one that stops after it has changed
+everything, so a store is never half old and half new. Replaced folders stay for
+readers that began earlier.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+# Folders by the name of the part they belong to.
+Folders = dict[str, list[str]]
+
+
+def _file_system(spark: SparkSession, path: str):
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_live")
+    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _latest(spark: SparkSession, path: str) -> int:
+    folder, files = _file_system(spark, path)
+    names = [s.getPath().getName() for s in files.listStatus(folder)] if files.exists(folder) else []
+    return max((int(name) for name in names if name.isdigit()), default=0)
+
+
+def live(spark: SparkSession, path: str) -> tuple[int, Folders]:
+    """The store's current number and folders; 0 and none before it was first published."""
+    number = _latest(spark, path)
+    if not number:
+        return 0, {}
+    text = spark.read.option("wholetext", True).text(f"{path.rstrip('/')}/_live/{number:010d}").first()
+    return number, json.loads(text["value"])
+
+
+def publish(spark: SparkSession, path: str, folders: Folders, after: int) -> None:
+    """Make `folders` the content of the store.
+
+    `after` is the number that the change started from.  Fails if another writer has
+    published since, whose change would be lost.
+    """
+    folder, files = _file_system(spark, path)
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    draft, target = hadoop_path(folder, f".draft-{uuid.uuid4().hex}"), hadoop_path(folder, f"{after + 1:010d}")
+    stream = files.create(draft)
+    stream.write(bytearray(json.dumps(folders).encode()))
+    stream.close()
+    if files.exists(target) or not files.rename(draft, target):
+        raise RuntimeError(f"{path} was changed by another writer")
+
+
+def write_part(rows: DataFrame, path: str, part: str) -> str:
+    """Write `rows` to a new folder of the store, not live yet; returns its name."""
+    name = f"{part}-{uuid.uuid4().hex}"
+    rows.write.parquet(f"{path.rstrip('/')}/{name}")
+    return name
+
+
+def read_part(spark: SparkSession, path: str, part: str, schema: T.StructType) -> DataFrame:
+    """The live rows of one part; none before it was first published."""
+    folders = live(spark, path)[1].get(part, [])
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*(f"{path.rstrip('/')}/{name}" for name in folders))

@@ -1,9 +1,8 @@
 """Keep the latest version of every natural key while rows arrive as a stream.
 
-Each micro-batch is reduced to its latest row per key, merged with the stored
-rows of the work days it touches, and those day partitions are rewritten.
-"Latest" is the greatest ``last_updt_ts``, ties to the greater
-``effective_end_ts`` - a maximum, so merging is idempotent: a batch replayed
+Each micro-batch is reduced to its latest row per key and added to the table; reading
+reduces all batches in the same way.  "Latest" is the greatest ``last_updt_ts``, ties to the greater
+``effective_end_ts`` - a maximum, so repeats do no harm: a batch replayed
 after a crash, an exact repeated row or a late row loaded before a newer one
 all leave the same result.  Progress lives in the stream's checkpoint folder,
 so a restarted query resumes after the last committed batch.
@@ -20,12 +19,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skillgrid import schemas
 from skillgrid.functions import temporal
-from skillgrid.session import materialize
-from skillgrid.streaming.tables import overwrite_partitions, read_or_empty
+from skillgrid.streaming.tables import read_batches, write_batch
 
 SUPPLY_KEY = ["demand_stream_id", "team_member_id", "effective_dt"]
 SKILL_KEY = ["team_member_id", "effective_dt", "skill_cd"]
-PARTITION = "effective_dt"
 
 
 def latest_per_key(rows: DataFrame, key: list[str]) -> DataFrame:
@@ -42,16 +39,10 @@ def _state_schema(source: T.StructType, key: list[str]) -> T.StructType:
     return T.StructType([by_name[n] for n in names])
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, key: list[str], state_path: str,
-                state_schema: T.StructType) -> None:
-    """Fold one batch into the state table, rewriting only the days it touches."""
+def usable_versions(rows: DataFrame, key: list[str], state_schema: T.StructType) -> DataFrame:
+    """The latest row of every key without a NULL."""
     known = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
-    fresh = latest_per_key(batch.where(known), key)
-    days = fresh.select(PARTITION).distinct()
-    stored = read_or_empty(spark, state_path, state_schema).join(days, PARTITION, "left_semi")
-    merged = latest_per_key(stored.unionByName(fresh.select(*state_schema.names)), key)
-    overwrite_partitions(merged.select(*state_schema.names).transform(materialize),
-                         state_path, PARTITION)
+    return latest_per_key(rows.where(known), key).select(*state_schema.names)
 
 
 def start_latest_version_stream(spark: SparkSession, source_dir: str, source: T.StructType,
@@ -65,7 +56,8 @@ def start_latest_version_stream(spark: SparkSession, source_dir: str, source: T.
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
     stream = reader.parquet(source_dir)
     writer = (stream.writeStream
-              .foreachBatch(lambda df, _epoch: merge_batch(spark, df, key, state_path, state_schema))
+              .foreachBatch(lambda df, batch: write_batch(
+                  usable_versions(df, key, state_schema), state_path, checkpoint_path, batch))
               .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -75,7 +67,7 @@ def read_latest_versions(spark: SparkSession, state_path: str, source: T.StructT
                          key: list[str]) -> DataFrame:
     """The state table with ``is_current`` (end on 9999-12-31)."""
     state_schema = _state_schema(source, key)
-    return (read_or_empty(spark, state_path, state_schema).select(*state_schema.names)
+    return (usable_versions(read_batches(spark, state_path, state_schema), key, state_schema)
             .withColumn("is_current", temporal.is_current()))
 
 

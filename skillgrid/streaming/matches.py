@@ -3,16 +3,15 @@
 Links and mappings are static reference tables.  The two row streams are
 unioned into one query, so one micro-batch handler owns the result table:
 
-1. the batch's usable rows (current, on a horizon day, member known) are
-   appended to two *received* tables partitioned by work day;
-2. the (member, day) keys the batch touches are recomputed from everything
-   received so far with the batch matcher of :mod:`skillgrid.plans.assignment`;
-3. the result's partitions for the touched days are rewritten: rows of
-   untouched member-days are kept, rows of touched member-days replaced.
-
-A replayed batch appends rows that are already there; the matcher works on
-sets of codes and streams, so repeats change nothing and the rewrite is the
-same.  The final table equals the batch matches over the complete tables.
+1. the batch's usable rows (current, on a horizon day, member known) are added to two
+   *received* tables;
+2. the (member, day) keys the batch touches are matched again, from everything
+   received so far, with the batch matcher of :mod:`skillgrid.plans.assignment`;
+3. their matches are added to the result table.
+
+More rows can only add matches, so the result is the distinct rows of all batches.  A
+replayed batch replaces its own rows.  The final table equals the batch matches over
+the complete tables.
 """
 
 from __future__ import annotations
@@ -27,8 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 from skillgrid import schemas
 from skillgrid.functions import temporal
 from skillgrid.plans import assignment
-from skillgrid.session import materialize
-from skillgrid.streaming.tables import overwrite_partitions, read_or_empty
+from skillgrid.session import materialize, temporary_tables
+from skillgrid.streaming.tables import read_batches, write_batch
 
 KEYS = ["team_member_id", "effective_dt"]
 MATCH_SCHEMA = T.StructType(
@@ -51,30 +50,21 @@ def _events(spark: SparkSession, supply_dir: str, skills_dir: str,
     return supply.unionByName(skills)
 
 
-def process_batch(spark: SparkSession, batch: DataFrame, links: DataFrame, mapping: DataFrame,
-                  work_dir: str, as_of: str | dt.datetime, days: int) -> None:
-    supply_path = f"{work_dir}/received_supply"
-    skills_path = f"{work_dir}/received_skills"
-    result_path = f"{work_dir}/matches"
-    usable = batch.where(temporal.is_current() & temporal.in_horizon(as_of, days)
-                         & F.col("team_member_id").isNotNull()).transform(materialize)
-    (usable.where(F.col("kind") == "supply")
-     .select(*[f.name for f in schemas.DEMAND_STREAM_SUPPLY.fields])
-     .write.mode("append").partitionBy("effective_dt").parquet(supply_path))
-    (usable.where(F.col("kind") == "skill")
-     .select(*[f.name for f in schemas.DEMAND_STREAM_SUPPLY_SKILL.fields])
-     .write.mode("append").partitionBy("effective_dt").parquet(skills_path))
-    touched = usable.select(*KEYS).distinct()
-    supply = read_or_empty(spark, supply_path, schemas.DEMAND_STREAM_SUPPLY) \
-        .join(touched, KEYS, "left_semi")
-    skills = read_or_empty(spark, skills_path, schemas.DEMAND_STREAM_SUPPLY_SKILL) \
-        .join(touched, KEYS, "left_semi")
-    fresh = assignment.skill_group_matches(links, mapping, supply, skills, as_of, days)
-    kept = (read_or_empty(spark, result_path, MATCH_SCHEMA)
-            .join(touched.select("effective_dt").distinct(), "effective_dt", "left_semi")
-            .join(touched, KEYS, "left_anti"))
-    merged = kept.select(*assignment.MATCH_COLUMNS).unionByName(fresh)
-    overwrite_partitions(merged.transform(materialize), result_path, "effective_dt")
+def process_batch(spark: SparkSession, batch: DataFrame, number: int, links: DataFrame,
+                  mapping: DataFrame, work_dir: str, checkpoint_path: str,
+                  as_of: str | dt.datetime, days: int) -> None:
+    received = {"supply": schemas.DEMAND_STREAM_SUPPLY, "skill": schemas.DEMAND_STREAM_SUPPLY_SKILL}
+    with temporary_tables(spark):
+        usable = batch.where(temporal.is_current() & temporal.in_horizon(as_of, days)
+                             & F.col("team_member_id").isNotNull()).transform(materialize)
+        touched = usable.select(*KEYS).distinct()
+        rows = {}
+        for kind, schema in received.items():
+            path = f"{work_dir}/received_{kind}"
+            write_batch(usable.where(F.col("kind") == kind).select(*schema.names), path, checkpoint_path, number)
+            rows[kind] = read_batches(spark, path, schema).join(touched, KEYS, "left_semi")
+        matches = assignment.skill_group_matches(links, mapping, rows["supply"], rows["skill"], as_of, days)
+        write_batch(matches, f"{work_dir}/matches", checkpoint_path, number)
 
 
 def start_match_stream(spark: SparkSession, links: DataFrame, mapping: DataFrame,
@@ -83,13 +73,13 @@ def start_match_stream(spark: SparkSession, links: DataFrame, mapping: DataFrame
                        days: int = temporal.DEFAULT_DAYS, files_per_batch: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
     writer = (_events(spark, supply_dir, skills_dir, files_per_batch).writeStream
-              .foreachBatch(lambda df, _epoch: process_batch(spark, df, links, mapping, work_dir,
-                                                             as_of, days))
+              .foreachBatch(lambda df, batch: process_batch(spark, df, batch, links, mapping, work_dir,
+                                                            checkpoint_path, as_of, days))
               .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def read_matches(spark: SparkSession, work_dir: str) -> DataFrame:
-    return read_or_empty(spark, f"{work_dir}/matches", MATCH_SCHEMA).select(
-        *assignment.MATCH_COLUMNS)
+    return read_batches(spark, f"{work_dir}/matches", MATCH_SCHEMA).select(
+        *assignment.MATCH_COLUMNS).distinct()

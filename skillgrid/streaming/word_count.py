@@ -2,11 +2,9 @@
 
 The count is Structured Streaming's own stateful aggregation: partial counts
 per task, state kept in the checkpoint's state store, exactly once across
-restarts with a replayable file source.  In update mode each batch emits the
-new totals of the words it touched; they replace those words' rows in the
-result table (absolute values, so a replayed batch writes the same rows).
-The result table is split into hash buckets of the word so a batch rewrites
-only the buckets it touches.
+restarts with a replayable file source.  In update mode each batch emits the new
+totals of the words it touched, which are added to the result table; a word's count
+is its greatest total.
 """
 
 from __future__ import annotations
@@ -17,27 +15,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from skillgrid.functions.text import words
-from skillgrid.session import materialize
-from skillgrid.streaming.tables import overwrite_partitions, read_or_empty
+from skillgrid.streaming.tables import read_batches, write_batch
 
-BUCKETS = 64
 RESULT = T.StructType([T.StructField("word", T.StringType(), True),
-                       T.StructField("count", T.LongType(), True),
-                       T.StructField("bucket", T.IntegerType(), True)])
-
-
-def _bucket(word: str) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(word)), F.lit(BUCKETS)).cast("int")
-
-
-def upsert_counts(spark: SparkSession, totals: DataFrame, result_path: str) -> None:
-    fresh = totals.select("word", F.col("count").cast("bigint").alias("count"),
-                          _bucket("word").alias("bucket"))
-    buckets = fresh.select("bucket").distinct()
-    kept = (read_or_empty(spark, result_path, RESULT).join(buckets, "bucket", "left_semi")
-            .join(fresh.select("word"), "word", "left_anti"))
-    merged = kept.select(*RESULT.names).unionByName(fresh.select(*RESULT.names))
-    overwrite_partitions(merged.transform(materialize), result_path, "bucket")
+                       T.StructField("count", T.LongType(), True)])
 
 
 def start_word_count_stream(spark: SparkSession, source_dir: str, source: T.StructType,
@@ -50,11 +31,17 @@ def start_word_count_stream(spark: SparkSession, source_dir: str, source: T.Stru
     counts = (reader.parquet(source_dir).select(F.explode(words(text)).alias("word"))
               .groupBy("word").count())
     writer = (counts.writeStream.outputMode("update")
-              .foreachBatch(lambda df, _epoch: upsert_counts(spark, df, result_path))
+              .foreachBatch(lambda df, batch: write_batch(df.select("word", "count"), result_path,
+                                                        checkpoint_path, batch))
               .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def read_word_counts(spark: SparkSession, result_path: str) -> DataFrame:
-    return read_or_empty(spark, result_path, RESULT).select("word", "count")
+    """Each word's greatest total: totals only grow."""
+    return greatest_totals(read_batches(spark, result_path, RESULT))
+
+
+def greatest_totals(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("word").agg(F.max("count").alias("count"))

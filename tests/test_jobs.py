@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from skillgrid import schemas
-from skillgrid.plans import assignment, assignment_job, wordcount, wordcount_job
+from skillgrid.plans import assignment, assignment_job, wordcount_job
 from skillgrid.sources import assignment_store as store
 from skillgrid.sources.text import read_text_glob, write_text_lines
-from skillgrid.streaming import latest_version, word_count
+from skillgrid.streaming import latest_version, tables, word_count
 from test_golden import AS_OF, LINKS, LOADED, MAPPING, SKILLS, SUPPLY
 
 KEY = schemas.ASSIGNMENT_KEY
@@ -91,12 +91,13 @@ def test_restart_redoes_the_stopped_run(spark, tables_dir, target, scratch_dir):
     log = [(3, "skill_group_assignment", AS_OF, AS_OF, None, "STOPPED", "u"),
            (2, "skill_group_assignment", AS_OF, dt.datetime(2023, 12, 1), LOADED, "COMPLETED", "u"),
            (4, "word_count", AS_OF, dt.datetime(2025, 1, 1), None, "RUNNING", "u")]
-    spark.createDataFrame(log, schemas.BATCH_JOB_INSTANCE_LOG).write.parquet(log_path)
+    assignment_job.write_batch_log(spark.createDataFrame(log, schemas.BATCH_JOB_INSTANCE_LOG), log_path)
     rows = assignment_job.restart_interrupted_run(spark, tables_dir, target, log_path,
                                                   finished_at="2024-01-02 00:00:00")
     assert keys(rows) == keys(assignment.run_skill_group_matches(spark, tables_dir, AS_OF, 84))
-    status = {r.batch_job_instance_log_id: r.status for r in spark.read.parquet(log_path).collect()}
-    assert status[3] == "COMPLETED"
+    log = {r.batch_job_instance_log_id: r for r in assignment_job.read_batch_log(spark, log_path).collect()}
+    assert log[3].status == "COMPLETED" and log[3].end_ts == dt.datetime(2024, 1, 2)
+    assert log[4].status == "RUNNING"
     assert assignment_job.restart_interrupted_run(spark, tables_dir, target, log_path).count() == 0
 
 
@@ -128,11 +129,10 @@ def test_word_count_job_and_incremental_merge(spark, scratch_dir):
         ["one: 2", "two: 3", "three: 2", "four: 1"])
     all_lines = read_text_glob(spark, f"{src}/*.txt", with_file=True)
     first = all_lines.where(F.col("file_name").endswith("a.txt"))
-    store_path, merged = os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "merged")
-    wordcount.word_count(first).write.parquet(store_path)
-    first.select("file_name").distinct().write.parquet(merged)
+    store_path = os.path.join(scratch_dir, "store")
+    wordcount_job.merge_word_counts(spark, first, store_path)
     for _ in range(2):  # the second pass finds nothing new
-        result = wordcount_job.merge_word_counts(spark, all_lines, store_path, merged)
+        result = wordcount_job.merge_word_counts(spark, all_lines, store_path)
     assert {r.word: r["count"] for r in result.collect()} == {
         "one": 2, "two": 3, "three": 2, "four": 1}
 
@@ -173,3 +173,71 @@ def test_rerun_with_no_matches_empties_the_batch(spark, tables_dir, target):
     table = store.read_assignments(spark, target)
     assert table.where("batch_job_instance_log_id = 3").count() == 0
     assert table.where("batch_job_instance_log_id = 0").count() == 1
+
+
+class Stopped(Exception):
+    """Stands for a job that dies in the middle."""
+
+
+@pytest.mark.parametrize("published", [False, True])
+@pytest.mark.parametrize("job", ["rerun", "merge", "dedup"])
+def test_a_stopped_job_leaves_the_old_table_or_the_new_one(spark, tables_dir, target, monkeypatch,
+                                                           job, published):
+    run = {"rerun": lambda: assignment_job.rerun_assignment_batch(spark, tables_dir, target, AS_OF, 84, 3),
+           "merge": lambda: assignment_job.merge_assignments(spark, tables_dir, target, AS_OF, 84, 12, "m"),
+           "dedup": lambda: assignment_job.close_duplicate_assignments(spark, target)}[job]
+    twin = store.read_assignments(spark, target).where("ds_skill_group_assignment_id = 501").withColumn(
+        "ds_skill_group_assignment_id", F.lit(600).cast("bigint"))
+    store.append_assignments(twin, target)
+
+    def table():
+        return sorted(store.read_assignments(spark, target).collect(), key=str)
+
+    before, publish = table(), store.published.publish
+
+    def stop(*args):
+        if published:
+            publish(*args)
+        raise Stopped
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store.published, "publish", stop)
+        with pytest.raises(Stopped):
+            run()
+    after = table()
+    run()
+    if published:
+        assert after != before
+        assert [r[2:7] for r in table()] == [r[2:7] for r in after]
+    else:
+        assert after == before and table() != before
+    if job == "dedup":
+        closed = [r.ds_skill_group_assignment_id for r in table() if r.effective_end_ts.year != 9999]
+        assert closed == [600]
+
+
+def test_a_stopped_word_count_merge_counts_nothing_twice(spark, scratch_dir, monkeypatch):
+    lines = spark.createDataFrame([("a", "one two"), ("b", "two")], "file_name string, value string")
+    path, publish = os.path.join(scratch_dir, "store"), wordcount_job.published.publish
+
+    def stop(*args):
+        publish(*args)
+        raise Stopped
+
+    with monkeypatch.context() as patch:
+        patch.setattr(wordcount_job.published, "publish", stop)
+        with pytest.raises(Stopped):
+            wordcount_job.merge_word_counts(spark, lines, path)
+    again = wordcount_job.merge_word_counts(spark, lines, path)
+    assert {r.word: r["count"] for r in again.collect()} == {"one": 1, "two": 2}
+
+
+def test_compacted_stream_table_reads_the_same(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "totals")
+    for batch, rows in enumerate([[("a", 1), ("b", 1)], [("a", 3)], [("b", 2)]]):
+        tables.write_batch(spark.createDataFrame(rows, word_count.RESULT), path, "progress", batch)
+        if batch == 1:
+            tables.compact(spark, path, word_count.RESULT, word_count.greatest_totals)
+    tables.write_batch(spark.createDataFrame([("b", 2)], word_count.RESULT), path, "progress", 2)  # replayed
+    assert {r.word: r["count"] for r in word_count.read_word_counts(spark, path).collect()} == {"a": 3, "b": 2}
+    assert tables.read_batches(spark, path, word_count.RESULT).count() == 3
