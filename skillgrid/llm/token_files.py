@@ -112,10 +112,11 @@ class Encoder:
     tokens' names in a text are ordinary text.
     """
 
-    def __init__(self, file: str, most_words: int = 800_000):
+    def __init__(self, file: str, most_words: int = 1_600_000):
         self.tokenizer = Tokenizer.from_file(file)
         self.tokenizer.encode_special_tokens = True
         self.line_end = self._ids("\n").tobytes()
+        self.points = {point: self._ids(point).tobytes() for point in ",."}
         self.most_words = most_words
         # Ids of words at the start of a line, and of those after a space.
         self.first, self.later = {}, {}
@@ -140,9 +141,18 @@ class Encoder:
         if len(known) + len(words) > self.most_words:
             known.clear()
         new = [word for word in words if word not in known]
-        for start in range(0, len(new), 1000):
-            some = new[start:start + 1000]
-            ids = self._ids("\n".join([before + word for word in some]))
+        # A comma or full stop after a letter is a token of its own.
+        pointed = [word for word in new if word[-1:] in self.points and word[-2:-1].isalpha()]
+        plain = {word[:-1] for word in pointed if word[:-1] not in known}.union(set(new).difference(pointed))
+        self._encode_lines(known, list(plain), before)
+        for word in pointed:
+            known[word] = known[word[:-1]] + self.points[word[-1]]
+
+    def _encode_lines(self, known: dict[str, bytes], words: list[str], before: str) -> None:
+        for start in range(0, len(words), 1000):
+            some = words[start:start + 1000]
+            lines = "\n".join([before + word for word in some])
+            ids = np.array(self.tokenizer.encode_batch_fast([lines], add_special_tokens=False)[0].ids, "<u4")
             ends = np.append(np.flatnonzero(ids == np.frombuffer(self.line_end, "<u4")), len(ids)) * 4
             data, at = ids.tobytes(), 0
             for word, end in zip(some, ends.tolist(), strict=True):
