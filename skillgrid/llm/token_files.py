@@ -17,6 +17,8 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +53,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     with a NULL doc_id come first, and rows that repeat a doc_id stay side by side.
     """
     def encode(batches):
-        encoder, shard, chunk = Encoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        encoder, shard, chunk = worker_encoder(tokenizer_file), TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4").tobytes()
         doc_ids, parts, size = [], [], 0
         for batch in batches:
@@ -132,18 +134,19 @@ class Encoder:
                    for text in group]
             lines = [line for text in cut if text for line in text]
             self._learn(self.first, {line[0] for line in lines}, "")
-            self._learn(self.later, {word for line in lines for word in line[1:]}, " ")
+            self._learn(self.later, set(chain.from_iterable(line[1:] for line in lines)), " ")
             for text, parts in zip(group, cut):
                 yield self._ids(text).tobytes() if parts is None else self.line_end.join(
                     [b"".join([self.first[line[0]], *map(self.later.__getitem__, line[1:])]) for line in parts])
 
     def _learn(self, known: dict[str, bytes], words: set[str], before: str) -> None:
-        if len(known) + len(words) > self.most_words:
+        new = words.difference(known)
+        if len(known) + len(new) > self.most_words:
             known.clear()
-        new = [word for word in words if word not in known]
+            new = words
         # A comma or full stop after a letter is a token of its own.
         pointed = [word for word in new if word[-1:] in self.points and word[-2:-1].isalpha()]
-        plain = {word[:-1] for word in pointed if word[:-1] not in known}.union(set(new).difference(pointed))
+        plain = {word[:-1] for word in pointed if word[:-1] not in known}.union(new.difference(pointed))
         self._encode_lines(known, list(plain), before)
         for word in pointed:
             known[word] = known[word[:-1]] + self.points[word[-1]]
@@ -160,6 +163,12 @@ class Encoder:
                 at = end + 4
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(file: str) -> Encoder:
+    """The encoder of this Python worker, which goes on with the words of its earlier tasks."""
+    return Encoder(file)
+
+
 def shuffle(ids: np.ndarray, bit_planes: bool) -> list[bytes]:
     """The compressed planes of each block of `ids`."""
     compress = zstandard.ZstdCompressor(level=3).compress
