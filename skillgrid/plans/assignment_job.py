@@ -8,7 +8,8 @@
 * :func:`merge_assignments` - upsert: close open rows no longer matched and
   insert matches without an open row.
 * :func:`close_duplicate_assignments` - keep the earliest open row of each key
-  and close the others.
+  and close the others; :func:`close_repeated_assignments` returns the closed ones.
+* :func:`roll_back_assignments` - undo everything done after an instant.
 
 Every job reads the clock once (``as_of``) and writes the match rows to the
 shared checkpoint folder before numbering them, so a lost executor re-reads
@@ -26,6 +27,7 @@ from skillgrid import schemas
 from skillgrid.functions import temporal
 from skillgrid.operators.audit import DEFAULT_USER, audit_stamp, number_stored_rows
 from skillgrid.plans import assignment
+from skillgrid.plans.assignment_history import assignment_dedup
 from skillgrid.session import materialize
 from skillgrid.sources import assignment_store as store
 from skillgrid.sources import published
@@ -179,13 +181,46 @@ def close_duplicate_assignments(spark: SparkSession, target_path: str,
 
     Returns the kept rows.  Only partitions holding a closed row are rewritten.
     """
-    from skillgrid.plans.assignment_history import assignment_dedup
+    close_repeated_assignments(spark, target_path, run_ts, user)
+    return assignment_dedup(store.read_assignments(spark, target_path))
 
+
+def close_repeated_assignments(spark: SparkSession, target_path: str,
+                               run_ts: str | dt.datetime = AS_OF,
+                               user: str = DEFAULT_USER) -> DataFrame:
+    """Close every open row that repeats an earlier created open row of its key.
+
+    Returns the closed rows as the table holds them afterwards.
+    """
+    row_id = "ds_skill_group_assignment_id"
     target = store.read_assignments(spark, target_path)
-    kept = assignment_dedup(target).transform(materialize)
     extra = (target.where(temporal.is_current())
-             .join(kept.select("ds_skill_group_assignment_id"), "ds_skill_group_assignment_id", "left_anti")
-             .select(store.PARTITION, "ds_skill_group_assignment_id").transform(materialize))
+             .join(assignment_dedup(target).select(row_id), row_id, "left_anti")
+             .select(store.PARTITION, row_id).transform(materialize))
     rewritten, batches = with_rows_closed(target, extra, run_ts, user)
     store.change_assignments(spark, target_path, rewritten, batches)
-    return kept
+    return (store.read_assignments(spark, target_path)
+            .join(extra, [store.PARTITION, row_id], "left_semi").select(*schemas.ASSIGNMENT_COLUMNS))
+
+
+def roll_back_assignments(spark: SparkSession, target_path: str,
+                          t: str | dt.datetime = "2023-12-20 00:00:00") -> DataFrame:
+    """Undo what was done to the table after instant ``t``.
+
+    Rows created later go; rows closed later are open again, stamped as when they
+    were created.  Only batches with such rows are rewritten, and readers see the
+    table either before or after the rollback.  Returns the whole table afterwards.
+    """
+    instant = temporal.ts_lit(t)
+    later = F.coalesce(F.col("create_ts") > instant, F.lit(False))
+    closed_since = F.coalesce((F.col("effective_end_ts") > instant) & ~temporal.is_current(), F.lit(False))
+    target = store.read_assignments(spark, target_path)
+    batches = [row[0] for row in
+               target.where(later | closed_since).select(store.PARTITION).distinct().collect()]
+    before = {"effective_end_ts": temporal.ts_lit(temporal.OPEN_END_TS),
+              "last_updt_ts": F.col("create_ts"), "last_updt_user_id": F.col("create_user_id")}
+    restored = (target.where(F.col(store.PARTITION).isin(batches) & ~later)
+                .select(*(F.when(closed_since, before[c]).otherwise(F.col(c)).alias(c)
+                          if c in before else c for c in schemas.ASSIGNMENT_COLUMNS)))
+    store.change_assignments(spark, target_path, restored, batches)
+    return store.read_assignments(spark, target_path)

@@ -57,6 +57,22 @@ def word_document_frequency(lines: DataFrame, text: str = "value",
                                  F.sum("count").alias("count")))
 
 
+def tf_idf(lines: DataFrame, text: str = "value", file_col: str = "file_name") -> DataFrame:
+    """How characteristic each word is of each file: its share of the file's words
+    times ln(files / files with the word).
+
+    Lines without a file name count as one file. The per-file counts are written
+    once by the shuffle and reduced to a row per file and a row per word.
+    """
+    counts = word_count_per_file(lines, text, file_col)
+    files = lines.select(file_col).distinct().agg(F.count(F.lit(1))).scalar()
+    totals = counts.groupBy(F.col(file_col).alias("_file")).agg(F.sum("count").alias("_total"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_files"))
+    weight = F.col("count") / F.col("_total") * F.ln(files / F.col("_files"))
+    return (counts.join(totals, F.col(file_col).eqNullSafe(F.col("_file"))).join(spread, "word")
+            .select(file_col, "word", weight.alias("weight")))
+
+
 def corpus_totals(lines: DataFrame, text: str = "value", file_col: str = "file_name") -> DataFrame:
     """One row: files, lines, empty lines, lines without words, words, distinct words.
 
@@ -124,6 +140,10 @@ def run_word_document_frequency(spark: SparkSession, tables_dir: str) -> DataFra
     return word_document_frequency(_lines(spark, tables_dir))
 
 
+def run_tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tf_idf(_lines(spark, tables_dir))
+
+
 def run_corpus_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corpus_totals(_lines(spark, tables_dir))
 

@@ -26,7 +26,9 @@ def _norm(value):
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, decimal.Decimal):
-        return float(value)
+        value = float(value)
+    if isinstance(value, float):
+        return float(f"{value:.9g}")  # logarithms differ in their last digits
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
     return value

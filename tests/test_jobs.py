@@ -241,3 +241,18 @@ def test_compacted_stream_table_reads_the_same(spark, scratch_dir):
     tables.write_batch(spark.createDataFrame([("b", 2)], word_count.RESULT), path, "progress", 2)  # replayed
     assert {r.word: r["count"] for r in word_count.read_word_counts(spark, path).collect()} == {"a": 3, "b": 2}
     assert tables.read_batches(spark, path, word_count.RESULT).count() == 3
+
+
+def test_rollback_restores_the_table_of_an_instant(spark, target):
+    before = sorted(map(tuple, store.read_assignments(spark, target).collect()))
+    since = dt.datetime(2024, 2, 1)
+    row = (600, 7, dt.date(2024, 1, 1), 1, 1, 101, 10, since, dt.datetime(9999, 12, 31), "v", since, "v", since)
+    again = (601, *row[1:])
+    store.append_assignments(spark.createDataFrame([row, again], schemas.DS_SKILL_GROUP_ASSIGNMENT), target)
+    closed = assignment_job.close_repeated_assignments(spark, target, since, "v").collect()
+    assert {(r.ds_skill_group_assignment_id, r.effective_end_ts, r.last_updt_user_id) for r in closed} == {
+        (600, since, "v"), (601, since, "v")}
+    assert assignment_job.close_repeated_assignments(spark, target, since, "v").count() == 0
+    for _ in range(2):
+        rows = assignment_job.roll_back_assignments(spark, target, LOADED)
+        assert sorted(map(tuple, rows.collect())) == before
