@@ -215,33 +215,33 @@ def skill_group_matches_daily_validity(links: DataFrame, mapping: DataFrame, sup
 
     A group's requirement rarely changes within the horizon, so containment is
     tested once per distinct (group, required set) *version* against distinct
-    held sets; a member-day keeps a version's match only on days when that
-    version is the group's requirement.
+    held sets. Versions keep the days on which they hold and links their first
+    and last valid day; both are tested after the match, so neither reference
+    table grows with the horizon.
     """
     keys = ["team_member_id", "effective_dt"]
-    day_links = (links.where(F.col("demand_stream_id").isNotNull())
+    valid_days = temporal.days_valid_in_horizon(as_of, days)
+    day_links = (links.where(F.col("demand_stream_id").isNotNull()).withColumn("_days", valid_days)
+                 .where(F.size("_days") > 0)
                  .select("skill_group_stream_id", "demand_stream_id", "skill_group_id",
-                         F.explode(temporal.days_valid_in_horizon(as_of, days)).alias("effective_dt")))
-    day_req = code_set_agg(
-        mapping.select("skill_group_id", "skill_type_cd",
-                       F.explode(temporal.days_valid_in_horizon(as_of, days)).alias("effective_dt")),
-        ["effective_dt", "skill_group_id"], "skill_type_cd", "required")
-    day_req = day_req.join(day_links.select("effective_dt", "skill_group_id").distinct(),
-                           ["effective_dt", "skill_group_id"], "left_semi")
-
-    active_days = day_links.select("demand_stream_id", "effective_dt").distinct()
+                         F.array_min("_days").alias("_first"), F.array_max("_days").alias("_last")))
+    versions = (code_set_agg(
+        mapping.select("skill_group_id", "skill_type_cd", F.explode(valid_days).alias("_day")),
+        ["_day", "skill_group_id"], "skill_type_cd", "required")
+        .groupBy("skill_group_id", "required").agg(F.collect_set("_day").alias("_days"))
+        .join(day_links, "skill_group_id", "left_semi"))
+
+    active = day_links.select("demand_stream_id", F.explode(F.sequence("_first", "_last")).alias("effective_dt"))
     supplied = (supply.where(temporal.is_current() & temporal.in_horizon(as_of, days)
                              & F.col("team_member_id").isNotNull())
-                .join(active_days, ["demand_stream_id", "effective_dt"], "left_semi")
+                .join(active.distinct(), ["demand_stream_id", "effective_dt"], "left_semi")
                 .select(*keys).distinct())
     held = code_set_agg(horizon_skills(skills, as_of, days), keys, "skill_cd", "held")
-    holdings = supplied.join(held, keys, "inner")
-    versions = day_req.select("skill_group_id", "required").distinct()
-    by_version = set_containment_join(versions, holdings, "required", "held",
-                                      strategy=strategy, distinct_sets=True)
-    groups = by_version.join(day_req, ["effective_dt", "skill_group_id", "required"],
-                             "left_semi")
-    return groups.join(day_links, ["effective_dt", "skill_group_id"], "inner").select(*MATCH_COLUMNS)
+    groups = set_containment_join(versions, supplied.join(held, keys, "inner"), "required", "held",
+                                  strategy=strategy, distinct_sets=True)
+    return (groups.where(F.array_contains("_days", F.col("effective_dt"))).select(*keys, "skill_group_id")
+            .join(day_links, "skill_group_id", "inner")
+            .where(F.col("effective_dt").between(F.col("_first"), F.col("_last"))).select(*MATCH_COLUMNS))
 
 
 # ---------------------------------------------------------------------------

@@ -7,6 +7,7 @@ match, and supply without skills.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from skillgrid.functions import temporal
 from skillgrid.functions.codes import canonical_code, usable_code
 from skillgrid.operators.aggregates import code_set_agg
 from skillgrid.plans import assignment
+from skillgrid.session import materialize, temporary_tables
 from skillgrid.sources.tables import Tables
 
 AS_OF = temporal.DEFAULT_AS_OF
@@ -153,6 +155,32 @@ def redundant_skill_groups(mapping: DataFrame, as_of: str = AS_OF) -> DataFrame:
             .select("group_a", "group_b", "skills"))
 
 
+def frequent_skill_sets(mapping: DataFrame, skills: DataFrame, min_percent: float = 1,
+                        as_of: str = AS_OF) -> DataFrame:
+    """Sets of two or more codes held together on at least `min_percent` percent of
+    all member-days, as candidates for new skill groups.
+
+    ``already_required`` tells whether some group requires exactly that set at
+    ``as_of``. The sets are mined with FP-growth, whose tasks each hold the
+    patterns of some codes, never all member-days.
+    """
+    with temporary_tables(skills.sparkSession) as keep:
+        held = materialize(
+            code_set_agg(skills.where(temporal.is_current() & F.col("team_member_id").isNotNull()),
+                         ["team_member_id", "effective_dt"], "skill_cd", "items")
+            .where(F.size("items") > 0).select("items"), "member-days")
+        least = held.count() * min_percent / 100
+        # A slightly lower support keeps sets exactly on the limit despite rounding.
+        model = FPGrowth(minSupport=min_percent / 100 * (1 - 1e-9)).fit(held)
+        required = (code_set_agg(mapping.where(temporal.valid_at(as_of)), ["skill_group_id"],
+                                 "skill_type_cd", "skills")
+                    .select("skills").distinct().withColumn("already_required", F.lit(True)))
+        return keep(model.freqItemsets.where((F.size("items") > 1) & (F.col("freq") >= least))
+                    .select(F.array_sort("items").alias("skills"), F.col("freq").alias("member_days"))
+                    .join(required, "skills", "left")
+                    .withColumn("already_required", F.coalesce("already_required", F.lit(False))), "skill-sets")
+
+
 def skill_code_variants(mapping: DataFrame, skills: DataFrame) -> DataFrame:
     """Stored codes that agree after NFC, trimming and lower-casing.
 
@@ -247,6 +275,12 @@ def run_redundant_skill_groups(spark: SparkSession, tables_dir: str,
     return redundant_skill_groups(_t(spark, tables_dir).skill_group_mapping, as_of)
 
 
+def run_frequent_skill_sets(spark: SparkSession, tables_dir: str, min_percent: float = 1,
+                            as_of: str = AS_OF) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return frequent_skill_sets(t.skill_group_mapping, t.demand_stream_supply_skill, min_percent, as_of)
+
+
 def run_skill_code_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return skill_code_variants(t.skill_group_mapping, t.demand_stream_supply_skill)

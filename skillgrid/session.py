@@ -80,11 +80,19 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
 def temporary_tables(spark: SparkSession):
     """Removes, at its end, the work tables written inside the block.
 
-    For jobs whose results are stored elsewhere by then.
+    The block gets a function like :func:`materialize` for the table that must
+    outlive it, such as a result that is computed in rounds.
     """
     before = set(_written)
+
+    def keep(rows: DataFrame, label: str = "rows") -> DataFrame:
+        earlier = set(_written)
+        kept = materialize(rows, label)
+        before.update(path for path in _written if path not in earlier)
+        return kept
+
     try:
-        yield
+        yield keep
     finally:
         discard(spark.sparkContext, [path for path in _written if path not in before])
 

@@ -1,14 +1,18 @@
-"""Crew cover and one-to-one staffing on the golden rows, against brute force."""
+"""Crew cover, one-to-one staffing and frequent skill sets, against brute force."""
 
 from __future__ import annotations
 
 import itertools
-from collections import defaultdict
+from collections import Counter
 
-from skillgrid.plans import assignment, staffing
 import pytest
 
-from test_golden import AS_OF, golden_tables
+from skillgrid import schemas, session
+from skillgrid.plans import assignment, staffing, workforce_quality
+from test_golden import AS_OF, D, LOADED, OPEN, PAST, golden_tables
+
+DAY = AS_OF.date()
+PAIRS = "skill_group_stream_id long, effective_dt date, team_member_id long"
 
 
 @pytest.fixture(scope="module")
@@ -16,26 +20,34 @@ def tables(spark):
     return golden_tables(spark)
 
 
-def test_crew_cover_is_complete_and_smallest_here(tables):
-    cand = staffing.crew_candidates(*tables, AS_OF, 84).collect()
-    cover = staffing.minimum_crew_cover(*tables, AS_OF, 84).collect()
-    held = defaultdict(set)
-    for r in cand:
-        held[(r.demand_stream_id, r.effective_dt, r.team_member_id)].add(r.code)
-    by_day = defaultdict(dict)
-    for (s, d, m), codes in held.items():
-        by_day[(s, d)][m] = codes
-    got = defaultdict(list)
-    for r in cover:
-        got[(r.demand_stream_id, r.effective_dt)].append(r.team_member_id)
-    assert set(got) == set(by_day)
-    for day, members in by_day.items():
-        universe = set().union(*members.values())
-        assert set().union(*(members[m] for m in got[day])) == universe
-        smallest = next(k for k in range(1, len(members) + 1)
-                        if any(set().union(*(members[m] for m in c)) == universe
-                               for c in itertools.combinations(members, k)))
-        assert len(got[day]) == smallest
+def crew_tables(spark, required, held):
+    """Stream 1 requires `required`; each member of `held` is supplied to it on one day."""
+    return (spark.createDataFrame([(1, 1, 1, PAST, OPEN)], schemas.SKILL_GROUP_STREAM),
+            spark.createDataFrame([(1, c, PAST, OPEN) for c in required], schemas.SKILL_GROUP_MAPPING),
+            spark.createDataFrame([(1, m, DAY, OPEN, LOADED) for m in held], schemas.DEMAND_STREAM_SUPPLY),
+            spark.createDataFrame([(m, DAY, c, OPEN, LOADED) for m, codes in held.items() for c in codes],
+                                  schemas.DEMAND_STREAM_SUPPLY_SKILL))
+
+
+def test_crew_names_what_nobody_holds(spark):
+    rows = staffing.minimum_crew_cover(*crew_tables(spark, "ABCX", {7: "AB", 8: "BC", 9: "B"}), AS_OF, 2).collect()
+    got = {r.effective_dt: ([m.team_member_id for m in r.crew], r.missing) for r in rows}
+    assert got == {DAY: ([7, 8], ["X"]), D(2024, 1, 2): ([], ["A", "B", "C", "X"])}
+
+
+def test_crew_drops_members_the_others_replace(spark):
+    # The first pick holds most codes, but the two others cover all of them.
+    held = {1: "BCDE", 2: "ABC", 3: "DEF"}
+    row, = staffing.minimum_crew_cover(*crew_tables(spark, "ABCDEF", held), AS_OF, 1).collect()
+    assert ([m.team_member_id for m in row.crew], row.missing) == ([2, 3], [])
+
+
+def test_crew_on_golden_rows(tables):
+    got = {(r.demand_stream_id, r.effective_dt): ([m.team_member_id for m in r.crew], r.missing)
+           for r in staffing.minimum_crew_cover(*tables, AS_OF, 84).collect()}
+    assert len(got) == 2 * 84
+    assert got[1, DAY] == ([1], []) and got[2, D(2024, 1, 2)] == ([7], [])
+    assert got[1, D(2024, 1, 3)] == ([], ["COPPER", "FIBER", "TV"])
 
 
 def test_one_to_one_is_valid_and_maximum_here(tables):
@@ -44,21 +56,46 @@ def test_one_to_one_is_valid_and_maximum_here(tables):
     got = [(r.skill_group_stream_id, r.effective_dt, r.team_member_id) for r in
            staffing.one_to_one_link_assignment(*tables, AS_OF, 84).collect()]
     assert set(got) <= set(pairs)
-    assert len({(l, d) for l, d, _ in got}) == len(got)
-    assert len({(m, d) for _, d, m in got}) == len(got)
+    assert_matching(got)
     best = max(k for k in range(len(pairs) + 1) for c in itertools.combinations(pairs, k)
                if len({(l, d) for l, d, _ in c}) == k and len({(m, d) for _, d, m in c}) == k)
     assert len(got) == best
 
 
-def test_augmenting_paths_fix_a_poor_matching(spark):
-    day = AS_OF.date()
-    schema = ("skill_group_stream_id long, demand_stream_id long, skill_group_id long, "
-              "effective_dt date, team_member_id long")
-    # link 1 can only use member 10, who staffs link 2; link 2 could use member 20
-    pairs = spark.createDataFrame(
-        [(1, 9, 1, day, 10), (2, 9, 1, day, 10), (2, 9, 1, day, 20)], schema)
-    poor = spark.createDataFrame([(2, 9, 1, day, 10)], schema)
-    got = {(r.skill_group_stream_id, r.team_member_id)
-           for r in staffing.augment_short_paths(pairs, poor).collect()}
-    assert got == {(1, 10), (2, 20)}
+def assert_matching(rows):
+    assert len({(link, day) for link, day, _ in rows}) == len({(m, day) for _, day, m in rows}) == len(rows)
+
+
+def test_every_link_is_staffed_along_a_chain(spark):
+    # Link i can use members i and i + 1, the last link only its own: one way staffs all.
+    rows = [(i, DAY, m) for i in range(6) for m in (i, i + 1) if m < 6]
+    got = [tuple(r) for r in staffing.maximum_matching(spark.createDataFrame(rows, PAIRS)).collect()]
+    assert sorted(got) == [(i, DAY, i) for i in range(6)]
+
+
+def test_links_sharing_all_members_take_few_rounds(spark, monkeypatch):
+    rounds, find = [], staffing._free_paths
+    monkeypatch.setattr(staffing, "_free_paths", lambda *args: rounds.append(1) or find(*args))
+    rows = [(link, DAY, member) for link in range(100) for member in range(100)]
+    got = [tuple(r) for r in staffing.maximum_matching(spark.createDataFrame(rows, PAIRS)).collect()]
+    assert len(got) == 100 and len(rounds) < 15
+    assert_matching(got)
+
+
+def test_only_results_stay_in_the_work_folder(tables):
+    before = set(session._written)
+    staffing.minimum_crew_cover(*tables, AS_OF, 84)
+    staffing.one_to_one_link_assignment(*tables, AS_OF, 84)
+    assert len(set(session._written) - before) == 2
+
+
+def test_frequent_sets_equal_counted_subsets(spark, tables):
+    held = {1: "ABC", 2: "AB", 3: "BC", 4: "ABC", 5: "D"}
+    skills = spark.createDataFrame(
+        [(m, DAY, c, OPEN, LOADED) for m, codes in held.items() for c in (*codes, None, "", codes[0])]
+        + [(None, DAY, "A", OPEN, LOADED), (6, DAY, None, OPEN, LOADED)], schemas.DEMAND_STREAM_SUPPLY_SKILL)
+    mapping = spark.createDataFrame([(1, "A", PAST, OPEN), (1, "B", PAST, OPEN)], schemas.SKILL_GROUP_MAPPING)
+    counts = Counter(s for codes in held.values() for n in (2, 3) for s in itertools.combinations(codes, n))
+    got = {tuple(r.skills): (r.member_days, r.already_required)
+           for r in workforce_quality.frequent_skill_sets(mapping, skills, 40, AS_OF).collect()}
+    assert got == {s: (n, s == ("A", "B")) for s, n in counts.items() if n >= 2}
