@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skillgrid.session import materialize
+from skillgrid.session import materialize, temporary_tables
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -18,17 +18,18 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     Links from a node to itself or to NULL, repeated links and an empty table
     are allowed; they add nothing.
     """
-    edges = materialize(
-        links.where(F.col(a) != F.col(b))
-        .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(), "links")
-    state = _state(edges)
-    while state[0]:
-        edges = materialize(_small_star(_large_star(edges)), "links")
-        previous, state = state, _state(edges)
-        if state == previous:
-            break
-    roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
-    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)
+    with temporary_tables(links.sparkSession) as keep:
+        edges = materialize(
+            links.where(F.col(a) != F.col(b))
+            .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(), "links")
+        state = _state(edges)
+        while state[0]:
+            edges = materialize(_small_star(_large_star(edges)), "links")
+            previous, state = state, _state(edges)
+            if state == previous:
+                break
+        roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+        return keep(edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots), "components")
 
 
 def _state(edges: DataFrame) -> tuple:
