@@ -3,45 +3,43 @@
 Counts are quantised to powers of two. The filter has one level for each power: an
 n-gram with count c is a member of the levels 1, 2, 4, ... up to c, and probing them
 in turn until one misses gives its count back, never too low a level for what was
-counted and rarely too high. Levels shrink as fast as the n-grams of that frequency
-do. The whole filter has a fixed size, so it can be sent to every worker.
+counted and rarely too high. Each level has room for all n-grams that reach it.
 
-A level that is too full to be trusted is left out: in a very large corpus, bigrams
-seen once then count as unseen. A larger `filter_bits` brings them back.
+So the filter grows with the corpus. It is kept in parts, by the n-grams' leading bits,
+beside the exact counts of the words that have these bits. No worker needs all of it:
+texts are scored in chunks, which send their distinct words and bigrams to the parts and
+get the counts back.
 
 Probability of a word w after h: (c(h, w) + m P(w)) / (c(h) + m), where P(w) is the
 smoothed share of w among all training tokens.
-
-Exact word counts are kept beside the filter. The frequent words go to every worker
-as a table of bounded size; the rest is joined.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillgrid.llm.text import hash_table, mix, word_hashes, words
 from skillgrid.session import materialize
 
-SEGMENT_BITS = 10
-FILTER_BITS = 2**29
-LEVELS, PROBES = 14, 4
-MOST_FALSE = 0.01
-FREQUENT_WORDS = 500_000
+# With these, an unseen n-gram passes for a member of a level in 0.7% of cases.
+GRAM_BITS, PROBES, LEVELS = 12, 4, 14
 SMOOTHING, CONTEXT_WEIGHT = 0.1, 100.0
-# Tokens that a task counts before it passes the counts on, and that a reducer merges at once.
-TASK_TOKENS, SLICE_TOKENS = 4_000_000, 4_000_000
-SCORED_TOKENS = 300_000
+LEAST_PARTS = 1024
+# Tokens that a task counts before it passes the counts on, and about as many as a part stands for.
+TASK_TOKENS, PART_TOKENS = 4_000_000, 4_000_000
+SCORED_TOKENS = 1_000_000
 
 # A text ends with this token, which is no word. It also stands before the first word.
 END = np.uint64(xxhash.xxh3_64_intdigest(b""))
-_ODD = np.random.default_rng(7).integers(1, 2**63, PROBES, dtype=np.uint64) | np.uint64(1)
+_ODD = np.random.default_rng(7).integers(1, 2**63, (64, PROBES), dtype=np.uint64) | np.uint64(1)
 
 
 def tokens(text: str | None, table) -> np.ndarray:
@@ -53,87 +51,73 @@ def bigrams(ids: np.ndarray) -> np.ndarray:
     return mix(np.concatenate([[END], ids[:-1]]) * np.uint64(0x9E3779B97F4A7C15) + ids)
 
 
+@dataclass
 class LogFrequencyFilter:
-    """The levels' bits, one row of bytes for each segment of the hash space."""
-
-    def __init__(self, filter_bits: int, segments: np.ndarray | None = None):
-        # Each level has half the bits of the one before, but 512 in a segment at least.
-        self.sizes = [max(512, filter_bits >> (SEGMENT_BITS + level + 1)) for level in range(LEVELS)]
-        self.starts = np.cumsum([0, *self.sizes])
-        self.first_level = 0
-        if segments is None:
-            segments = np.zeros((1 << SEGMENT_BITS, self.starts[-1] // 8), np.uint8)
-        self.segments = segments
-
-    def _places(self, grams: np.ndarray, level: int, probe: int) -> np.ndarray:
-        mixed = (grams * _ODD[probe]) >> np.uint64(24)
-        return (mixed & np.uint64(self.sizes[level] - 1)).astype(np.int64) + self.starts[level]
-
-    def mark(self, members: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> None:
-        """Sets a segment's bits, given as a Boolean array, for n-grams with these counts."""
-        for level in range(LEVELS):
-            reached = counts >= 1 << level
-            grams, counts = grams[reached], counts[reached]
+    """The bits of all levels, one after the other, and how many each level has."""
+
+    sizes: list[int]
+    bits: np.ndarray
+
+    @classmethod
+    def of(cls, grams: np.ndarray, counts: np.ndarray) -> LogFrequencyFilter:
+        """A filter of distinct n-grams with these counts."""
+        sizes, levels = [], [np.zeros(0, np.uint8)]
+        while len(grams) and len(sizes) < LEVELS:
+            members = np.zeros(-(-len(grams) * GRAM_BITS // 8) * 8, bool)
             for probe in range(PROBES):
-                members[self._places(grams, level, probe)] = True
+                members[_places(grams, len(sizes), probe, len(members))] = True
+            levels.append(np.packbits(members, bitorder="little"))
+            sizes.append(len(members))
+            reached = counts >= 1 << len(sizes)
+            grams, counts = grams[reached], counts[reached]
+        return cls(sizes, np.concatenate(levels))
 
-    def trust(self) -> None:
-        """Starts at the first level that rarely takes an unseen n-gram for a member."""
-        full = [np.bitwise_count(self.segments[:, a // 8:b // 8]).mean() / 8
-                for a, b in zip(self.starts, self.starts[1:])]
-        self.first_level = next((i for i, share in enumerate(full) if share**PROBES <= MOST_FALSE), LEVELS)
+    def levels(self, grams: np.ndarray) -> np.ndarray:
+        """How many levels, from the first one on, each n-gram is a member of."""
+        out, left, start = np.zeros(len(grams), np.uint8), np.arange(len(grams)), 0
+        for level, size in enumerate(self.sizes):
+            for probe in range(PROBES):
+                at = _places(grams[left], level, probe, size)
+                left = left[(self.bits[start + (at >> 3)] >> (at & 7).astype(np.uint8)) & 1 == 1]
+            out[left] = level + 1
+            start += size // 8
+        return out
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
         """The power of two at or below each n-gram's count; 0 for unseen ones."""
-        out = np.zeros(len(grams))
-        segments = (grams >> np.uint64(64 - SEGMENT_BITS)).astype(np.int64)
-        left = np.arange(len(grams))
-        for level in range(self.first_level, LEVELS):
-            for probe in range(PROBES):
-                at = self._places(grams[left], level, probe)
-                left = left[(self.segments[segments[left], at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1]
-            if not len(left):
-                break
-            out[left] = 1 << level
-        return out
+        return _least_counts(self.levels(grams))
+
+
+def _places(grams: np.ndarray, level: int, probe: int, size: int) -> np.ndarray:
+    mixed = (grams * _ODD[level, probe]) >> np.uint64(32)
+    return ((mixed * np.uint64(size)) >> np.uint64(32)).astype(np.int64)
+
+
+def _least_counts(levels: np.ndarray) -> np.ndarray:
+    return np.where(levels > 0, 2.0 ** (levels.astype(float) - 1), 0.0)
 
 
 @dataclass
 class LanguageModel:
-    """`vocabulary` has the exact count of every training word; the rest fits in memory."""
+    """`parts` has a row for each part of the hash space that has n-grams:
+
+    part, words and counts (exact, by word), bits and sizes (the filter of its bigrams).
+    """
 
-    vocabulary: DataFrame
+    parts: DataFrame
+    n_parts: int
     tokens: int
     words: int
-    frequent: np.ndarray
-    frequent_counts: np.ndarray
-    filter: LogFrequencyFilter
 
-    def share(self, counts):
-        return (counts + SMOOTHING) / (self.tokens + SMOOTHING * (self.words + 1))
 
-
-def train(docs: DataFrame, filter_bits: int = FILTER_BITS) -> LanguageModel:
+def train(docs: DataFrame) -> LanguageModel:
     """Counts words and bigrams of all texts of `docs` (text); NULL is an empty text."""
-    spark = docs.sparkSession
-    # A slice of a segment is what a reducer merges at once.
-    slices = 1 << max(0, (docs.count() * 1000 // (SLICE_TOKENS << SEGMENT_BITS)).bit_length())
-    counted = (docs.select("text").mapInArrow(_count(slices), "segment int, slice int, word boolean, grams binary, counts binary")
-               .repartition("segment").sortWithinPartitions("segment", "slice", "word"))
-    merged = materialize(counted.mapInArrow(
-        _merge(filter_bits), "segment int, bits binary, words array<long>, counts array<long>"), "language-model")
-    vocabulary = (merged.where("words IS NOT NULL").select(F.explode(F.arrays_zip("words", "counts")).alias("w"))
-                  .select(F.col("w.words").alias("word"), F.col("w.counts").alias("count")))
-    size, total = vocabulary.agg(F.count("*"), F.sum("count")).first()
-    frequent = vocabulary.where(F.col("count") >= _least_count(vocabulary)).toPandas().sort_values("word")
-    bits = LogFrequencyFilter(filter_bits)
-    # As many bytes as the filter has, whatever the size of the corpus.
-    for row in merged.where("bits IS NOT NULL").select("segment", "bits").collect():
-        bits.segments[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
-    bits.trust()
-    # The sentinel keeps look-ups simple when there is no frequent word.
-    return LanguageModel(vocabulary, total or 0, size, np.append(frequent["word"].to_numpy(np.int64), 2**63 - 1),
-                         np.append(frequent["count"].to_numpy(np.int64), 0), bits)
+    n_parts = LEAST_PARTS << (docs.count() * 1000 // (PART_TOKENS * LEAST_PARTS)).bit_length()
+    counted = (docs.select("text").mapInArrow(_count(n_parts), "part int, word boolean, grams binary, counts binary")
+               .repartition("part").sortWithinPartitions("part", "word"))
+    parts = materialize(counted.mapInArrow(_merge, f"{_PART}, n_words long, n_tokens long"), "language-model")
+    size, total = parts.agg(F.sum("n_words"), F.sum("n_tokens")).first()
+    return LanguageModel(parts.drop("n_words", "n_tokens"), n_parts, total or 0, size or 0)
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -142,18 +126,14 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     One row per row: doc_id, n_tokens (words and the end), n_known (tokens seen in
     training), base_score (exact unigram model) and score (bigram model).
     """
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(
-        (model.frequent, model.frequent_counts, model.filter, model.tokens, model.words))
-    rows = materialize(docs.select("doc_id", "text").mapInArrow(
-        _scorer(shared), "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>")
-        .withColumn("row", F.monotonically_increasing_id()), "scores")
-    rare = (rows.select("row", F.explode("rare").alias("word")).join(model.vocabulary, "word", "left")
-            .groupBy("row").agg(F.count("count").alias("rare_known"),
-                                F.sum(F.log10(model.share(F.coalesce("count", F.lit(0))))).alias("rare_score")))
-    return rows.join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        (F.col("base_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"), "score")
+    asked = docs.select("doc_id", "text").mapInArrow(_ask(model.n_parts), _CHUNK)
+    # A part's own row, which has no chunk, comes before what is asked of it.
+    answered = (asked.unionByName(model.parts, allowMissingColumns=True)
+                .repartition("part").sortWithinPartitions("part", F.asc_nulls_first("chunk"))
+                .mapInArrow(_answer, _CHUNK))
+    return (answered.repartition("chunk").sortWithinPartitions("chunk", "part")
+            .mapInArrow(_scorer(model.tokens, model.words),
+                        "doc_id long, n_tokens long, n_known long, base_score double, score double"))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -170,33 +150,54 @@ def run_language_model(spark: SparkSession, tables: str) -> DataFrame:
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
-def _least_count(vocabulary: DataFrame) -> int:
-    """The smallest power of two that at most FREQUENT_WORDS words reach."""
-    power = F.floor(F.log2("count")).cast("int").alias("power")
-    reached, least = 0, 64
-    for row in vocabulary.groupBy(power).count().orderBy(F.desc("power")).collect():
-        reached += row["count"]
-        if reached > FREQUENT_WORDS:
-            break
-        least = row["power"]
-    return 1 << min(least, 62)
+_PART = "part int, words binary, counts binary, bits binary, sizes array<long>"
+# Either words or bigrams of a chunk (`grams`), later their counts, or its texts: their ids
+# and lengths, the chunk's distinct words, and in `grams` which of these each token is.
+_CHUNK = "part int, chunk long, word boolean, grams binary, doc_ids array<long>, lengths array<long>, words binary"
+
+
+def _cut(keys: np.ndarray, n_parts: int, is_word: bool):
+    """Part, packed keys, start and end of each part's share of the sorted `keys`.
+
+    Words keep all their bits. Of bigrams, 32 bits within a part are enough: parts become
+    more as the corpus grows, so that two bigrams of a part share them in 0.1% of cases.
+    """
+    bits = n_parts.bit_length() - 1
+    parts = (keys >> np.uint64(64 - bits)).astype(np.int64)
+    if not is_word:
+        keys = ((keys << np.uint64(bits)) >> np.uint64(32)).astype(np.uint32)
+    cuts = np.flatnonzero(np.diff(parts, prepend=-1, append=-1))
+    return [(int(parts[a]), _packed(keys[a:b]), a, b) for a, b in zip(cuts, cuts[1:])]
 
 
-def _count(slices: int):
-    shift = np.uint64(64 - SEGMENT_BITS - slices.bit_length() + 1)
+def _packed(keys: np.ndarray) -> bytes:
+    """Differences of sorted keys, byte by byte, which leaves runs of zeros to compress."""
+    steps = np.diff(keys, prepend=keys.dtype.type(0))
+    return steps.view(np.uint8).reshape(-1, keys.itemsize).T.tobytes()
+
+
+def _unpacked(data: bytes, is_word: bool) -> np.ndarray:
+    kind = np.dtype(np.uint64 if is_word else np.uint32)
+    steps = np.frombuffer(data, np.uint8).reshape(kind.itemsize, -1).T
+    return np.cumsum(np.ascontiguousarray(steps).view(kind).ravel(), dtype=kind).astype(np.uint64)
+
+
+def _batch(rows: list[tuple], schema: dict[str, pa.DataType]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [()] * len(schema)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.values())], names=list(schema))
+
+
+def _count(n_parts: int):
+    schema = {"part": pa.int32(), "word": pa.bool_(), "grams": pa.binary(), "counts": pa.binary()}
 
     def flush(found: list[np.ndarray]):
         ids = np.concatenate(found)
         rows = []
         for is_word, values in ((True, ids), (False, bigrams(ids))):
             keys, counts = np.unique(values, return_counts=True)
-            parts = (keys >> shift).astype(np.int64)
-            cuts = np.flatnonzero(np.diff(parts, prepend=-1, append=-1))
-            rows += [(int(parts[a]) // slices, int(parts[a]) % slices, is_word, keys[a:b].tobytes(),
-                      counts[a:b].astype(np.uint32).tobytes()) for a, b in zip(cuts, cuts[1:])]
-        types = [pa.int32(), pa.int32(), pa.bool_(), pa.binary(), pa.binary()]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                                          names=["segment", "slice", "word", "grams", "counts"])
+            rows += [(part, is_word, packed, counts[a:b].astype(np.uint32).tobytes())
+                     for part, packed, a, b in _cut(keys, n_parts, is_word)]
+        return _batch(rows, schema)
 
     def count(batches):
         table, found, size = hash_table(), [], 0
@@ -212,9 +213,16 @@ def _count(slices: int):
     return count
 
 
-def _added(parts: list[tuple[bytes, bytes]]) -> tuple[np.ndarray, np.ndarray]:
+def _rows(batches):
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
+def _added(parts: list[tuple[np.ndarray, bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys of all parts with their summed counts."""
-    keys = np.concatenate([np.frombuffer(k, np.uint64) for k, _ in parts])
+    if not parts:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    keys = np.concatenate([k for k, _ in parts])
     counts = np.concatenate([np.frombuffer(c, np.uint32) for _, c in parts])
     order = np.argsort(keys)
     keys = keys[order]
@@ -222,79 +230,107 @@ def _added(parts: list[tuple[bytes, bytes]]) -> tuple[np.ndarray, np.ndarray]:
     return keys[first], np.add.reduceat(counts[order].astype(np.int64), first)
 
 
-def _merge(filter_bits: int):
-    """Merges the counts of each slice; gives the words' counts, and each segment's bits."""
-    def out(segment, bits, keys, counts):
-        many = pa.list_(pa.int64())
-        return pa.RecordBatch.from_arrays(
-            [pa.array([segment], pa.int32()), pa.array([bits], pa.binary()),
-             pa.array([keys], many), pa.array([counts], many)], names=["segment", "bits", "words", "counts"])
-
-    def merge(batches):
-        shape = LogFrequencyFilter(filter_bits, np.empty(0))
-        group, parts, members = None, [], np.zeros(shape.starts[-1], bool)
-        for segment, part, is_word, grams, counts in _ended(batches):
-            if group is not None and group != (segment, part, is_word):
-                keys, sums = _added(parts)
-                shape.mark(members, keys, sums)
-                if group[2]:
-                    yield out(group[0], None, keys.view(np.int64), sums)
-                if group[0] != segment:
-                    yield out(group[0], np.packbits(members, bitorder="little").tobytes(), None, None)
-                    members[:] = False
-                parts = []
-            group = (segment, part, is_word)
-            parts.append((grams, counts))
-    return merge
-
-
-def _ended(batches):
-    """The rows of all batches, and one more that ends the last group."""
-    for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
-    yield None, None, None, b"", b""
+def _merge(batches):
+    """Merges the counts of each part: its words with their counts, and its bigrams' filter."""
+    schema = {"part": pa.int32(), "words": pa.binary(), "counts": pa.binary(), "bits": pa.binary(),
+              "sizes": pa.list_(pa.int64()), "n_words": pa.int64(), "n_tokens": pa.int64()}
+    for part, rows in groupby(_rows(batches), key=lambda row: row[0]):
+        found = {False: [], True: []}
+        for _, is_word, grams, counts in rows:
+            found[is_word].append((_unpacked(grams, is_word), counts))
+        pairs = LogFrequencyFilter.of(*_added(found[False]))
+        keys, counts = _added(found[True])
+        yield _batch([(part, keys.tobytes(), counts.tobytes(), pairs.bits.tobytes(), pairs.sizes,
+                       len(keys), int(counts.sum()))], schema)
 
 
-def _scorer(shared):
-    def scored(batches):
-        frequent, frequent_counts, grams, n_tokens, n_words = shared.value
-        table = hash_table()
+_CHUNK_TYPES = {"part": pa.int32(), "chunk": pa.int64(), "word": pa.bool_(), "grams": pa.binary(),
+                "doc_ids": pa.list_(pa.int64()), "lengths": pa.list_(pa.int64()), "words": pa.binary()}
 
-        def share(counts):
-            return (counts + SMOOTHING) / (n_tokens + SMOOTHING * (n_words + 1))
-
-        def rows(doc_ids, found):
-            lengths = np.array([len(part) for part in found])
-            starts = np.cumsum(lengths) - lengths
-            ids = np.concatenate([[END], *found])
-            keys = ids.view(np.int64)
-            at = np.minimum(np.searchsorted(frequent, keys), len(frequent) - 1)
-            known = frequent[at] == keys
-            counts = np.where(known, frequent_counts[at], 0.0)
-            base = np.where(known, np.log10(share(counts)), 0.0)[1:]
-            counts[~known] = grams.counts(ids[~known])
-            pairs = grams.counts(bigrams(ids[1:]))
-            score = np.log10((pairs + CONTEXT_WEIGHT * share(counts[1:]))
-                             / (np.maximum(counts[:-1], pairs) + CONTEXT_WEIGHT))
-            rare = ~known[1:]
-            ends = np.cumsum(np.add.reduceat(rare.astype(np.int64), starts))
-            offsets = pa.array(np.concatenate([[0], ends]), pa.int32())
-            return pa.RecordBatch.from_arrays(
-                [pa.array(doc_ids, pa.int64()), pa.array(lengths),
-                 pa.array(np.add.reduceat(known[1:].astype(np.int64), starts)),
-                 pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(score, starts)),
-                 pa.ListArray.from_arrays(offsets, pa.array(keys[1:][rare]))],
-                names=["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
 
+def _ask(n_parts: int):
+    """The texts in chunks, and the distinct words and bigrams of each chunk by part."""
+    def flush(chunk, doc_ids, found):
+        ids = np.concatenate(found)
+        keys, places = np.unique(ids, return_inverse=True)
+        texts = pa.compress(places.astype(np.int32).tobytes(), "zstd", asbytes=True)
+        # An odd divisor spreads the texts of all tasks over the parts.
+        rows = [(chunk % (n_parts - 1), chunk, None, texts, doc_ids, [len(part) for part in found], _packed(keys))]
+        for is_word, grams in ((True, keys), (False, np.unique(bigrams(ids)))):
+            rows += [(part, chunk, is_word, packed, None, None, None)
+                     for part, packed, _, _ in _cut(grams, n_parts, is_word)]
+        return _batch(rows, _CHUNK_TYPES)
+
+    def ask(batches):
+        # The same for a task that runs again.
+        chunk = TaskContext.get().partitionId() << 32
+        table, doc_ids, found, size = hash_table(), [], [], 0
         for batch in batches:
-            doc_ids, found, size = [], [], 0
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 doc_ids.append(doc_id)
                 found.append(tokens(text.as_py(), table))
                 size += len(found[-1])
                 if size >= SCORED_TOKENS:
-                    yield rows(doc_ids, found)
-                    doc_ids, found, size = [], [], 0
-            if found:
-                yield rows(doc_ids, found)
+                    yield flush(chunk, doc_ids, found)
+                    chunk, doc_ids, found, size = chunk + 1, [], [], 0
+        if found:
+            yield flush(chunk, doc_ids, found)
+    return ask
+
+
+def _answer(batches):
+    """Puts counts in place of n-grams: exact ones for words, levels for bigrams."""
+    for part, rows in groupby(_rows(batches), key=lambda row: row[0]):
+        keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        pairs = LogFrequencyFilter([], np.zeros(0, np.uint8))
+        out, size = [], 0
+        for _, chunk, is_word, grams, doc_ids, lengths, words_, counts_, bits, sizes in rows:
+            if chunk is None:
+                keys, counts = np.frombuffer(words_, np.uint64), np.frombuffer(counts_, np.int64)
+                pairs = LogFrequencyFilter(sizes, np.frombuffer(bits, np.uint8))
+                continue
+            if is_word is not None:
+                asked = _unpacked(grams, is_word)
+                if is_word:
+                    at = np.searchsorted(keys, asked)
+                    known = np.append(keys, np.uint64(0))[at] == asked
+                    grams = np.where(known, np.append(counts, 0)[at], 0).tobytes()
+                else:
+                    grams = pairs.levels(asked).tobytes()
+            out.append((part, chunk, is_word, grams, doc_ids, lengths, words_))
+            size += len(grams)
+            if size >= 2**24:
+                yield _batch(out, _CHUNK_TYPES)
+                out, size = [], 0
+        if out:
+            yield _batch(out, _CHUNK_TYPES)
+
+
+def _scorer(n_tokens: int, n_words: int):
+    schema = {"doc_id": pa.int64(), "n_tokens": pa.int64(), "n_known": pa.int64(),
+              "base_score": pa.float64(), "score": pa.float64()}
+
+    def scored(batches):
+        for _, rows in groupby(_rows(batches), key=lambda row: row[1]):
+            # Parts follow the order of the n-grams, so their answers do too.
+            answers = {False: [], True: []}
+            for _, _, is_word, grams, *texts in rows:
+                if is_word is None:
+                    packed, (doc_ids, lengths, keys) = grams, texts
+                else:
+                    answers[is_word].append(grams)
+            lengths = np.array(lengths)
+            places = np.frombuffer(pa.decompress(packed, 4 * int(lengths.sum()), "zstd"), np.int32)
+            counts = np.frombuffer(b"".join(answers[True]), np.int64)[places]
+            _, pair_places = np.unique(bigrams(_unpacked(keys, True)[places]), return_inverse=True)
+            pairs = _least_counts(np.frombuffer(b"".join(answers[False]), np.uint8))[pair_places]
+            share = (counts + SMOOTHING) / (n_tokens + SMOOTHING * (n_words + 1))
+            # The last token of a chunk is an end, as is the one before its first word.
+            before = np.roll(counts, 1)
+            score = np.log10((pairs + CONTEXT_WEIGHT * share) / (np.maximum(before, pairs) + CONTEXT_WEIGHT))
+            starts = np.cumsum(lengths) - lengths
+            columns = [doc_ids, lengths, *(np.add.reduceat(values, starts) for values in
+                                           ((counts > 0).astype(np.int64), np.log10(share), score))]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.values())],
+                                             names=list(schema))
     return scored
