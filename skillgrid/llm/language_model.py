@@ -3,7 +3,8 @@
 Counts are quantised to powers of two. The filter has one level for each power: an
 n-gram with count c is a member of the levels 1, 2, 4, ... up to c, and probing them
 in turn until one misses gives its count back, never too low a level for what was
-counted and rarely too high. Each level has room for all n-grams that reach it.
+counted and rarely too high. There are as many levels as the largest count needs, and
+each has room for all n-grams that reach it.
 
 So the filter grows with the corpus. It is kept in parts, by the n-grams' leading bits,
 beside the exact counts of the words that have these bits. No worker needs all of it:
@@ -30,7 +31,7 @@ from skillgrid.llm.text import hash_table, mix, word_hashes, words
 from skillgrid.session import materialize
 
 # With these, an unseen n-gram passes for a member of a level in 0.7% of cases.
-GRAM_BITS, PROBES, LEVELS = 12, 4, 14
+GRAM_BITS, PROBES = 12, 4
 SMOOTHING, CONTEXT_WEIGHT = 0.1, 100.0
 LEAST_PARTS = 1024
 # Tokens that a task counts before it passes the counts on, and about as many as a part stands for.
@@ -62,7 +63,7 @@ class LogFrequencyFilter:
     def of(cls, grams: np.ndarray, counts: np.ndarray) -> LogFrequencyFilter:
         """A filter of distinct n-grams with these counts."""
         sizes, levels = [], [np.zeros(0, np.uint8)]
-        while len(grams) and len(sizes) < LEVELS:
+        while len(grams):
             members = np.zeros(-(-len(grams) * GRAM_BITS // 8) * 8, bool)
             for probe in range(PROBES):
                 members[_places(grams, len(sizes), probe, len(members))] = True
