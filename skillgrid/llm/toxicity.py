@@ -142,6 +142,8 @@ def learn_lexicon(toxic: list[str], clean: list[str]) -> Automaton:
     There, a term counts once for each pair of neighbours, so that many copies of
     one text do not make all its words typical. A stem stands for its words only if
     they are several: where one longer term has most of its uses, that one is taken.
+    The typical words under a stem are entries too, since only whole words are found
+    when misspelled.
     """
     contexts, seen, plain = defaultdict(set), Counter(), Counter()
     for text in toxic:
@@ -161,14 +163,22 @@ def learn_lexicon(toxic: list[str], clean: list[str]) -> Automaton:
                 seen[term] += count
     mostly_longer = {term[:i] + "*" for term, count in uses.items() for i in STEM_LETTERS
                      if i < len(term.rstrip("*")) and count >= 0.7 * uses[term[:i] + "*"]}
+
+    def log_odds(term: str) -> float:
+        return math.log((uses[term] + 0.5) / n_toxic) - math.log((seen[term] + 0.5) / n_clean)
+
     weights: dict[str, float] = {}
     for term, count in sorted(uses.items(), key=lambda item: (len(item[0].rstrip("*")), item[0])):
         if count < LEAST_CONTEXTS or term in mostly_longer:
             continue
-        odds = math.log((count + 0.5) / n_toxic) - math.log((seen[term] + 0.5) / n_clean)
+        odds = log_odds(term)
         shorter = max((weights.get(term[:i] + "*", 0.0) for i in STEM_LETTERS if i < len(term)), default=0.0)
         if odds >= LEAST_LOG_ODDS and odds > shorter + 0.7:
             weights[term] = odds
+    for word, found in contexts.items():
+        stems = [weights[term] for term in _terms(word)[1:] if term in weights]
+        if stems and word not in weights and len(found) > 1 and log_odds(word) >= LEAST_LOG_ODDS:
+            weights[word] = max(stems)
     automaton = Automaton(weights)
     automaton.known = frozenset(word for word in plain if (hit := automaton.find(word)) and hit[1])
     return automaton
