@@ -126,7 +126,10 @@ def _joined(values: np.ndarray, positions: np.ndarray, heads: np.ndarray) -> np.
     later = positions > 0
     values = values.copy()
     values[later] = mix(values[later] + positions[later].astype(np.uint64)) & ~np.uint64(1)
-    return np.add.reduceat(values, heads)
+    out = np.add.reduceat(values, heads)
+    # Values of runs are even, those of single words odd.
+    out[np.diff(np.append(heads, len(values))) > 1] &= ~np.uint64(1)
+    return out
 
 
 def _views(text: str | None, table: WordTable) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -205,12 +208,19 @@ def judged(length: int, hits: list) -> tuple[float, bool, bool]:
     covered, values, exact = set(), {}, False
     for _, found in sorted(by_offset.items(), key=lambda item: (-len(item[1]), item[0])):
         added, filled = set(), {value: set(fillings) for value, fillings in values.items()}
+        here = {}
         for hit in found:
             for place, value, filling in zip(hit["item_places"], hit["item_slots"], hit["slots"]):
                 if place not in covered:
                     added.add(place)
                     if value:
-                        filled.setdefault(value, set()).add(filling)
+                        here.setdefault((place, value), set()).add(filling)
+        # A name at the item's edge may be joined with one outside it, so the others go first.
+        for (place, value), fillings in sorted(here.items(), key=lambda item: item[0][0] in (0, length - 1)):
+            fillings = {value} if value in fillings else fillings
+            run = all(filling % 2 == 0 for filling in fillings)
+            if place not in (0, length - 1) or not run or value not in filled:
+                filled.setdefault(value, set()).update(fillings)
         # One value may be broken, as by a typing error, but not a tenth of them.
         if added and sum(len(fillings) > 1 for fillings in filled.values()) <= len(filled) / 10:
             covered, values = covered | added, filled
