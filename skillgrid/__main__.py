@@ -9,7 +9,8 @@ Jobs:
   word-count       count the words of text files, write "word: count" lines
   ingest           load the source tables, quarantine rows missing a needed field
 
-Writes go under paths given on the command line; lineage cuts go to the
+The assignment table and the batch log are tables of the session's catalog, which
+other writes leave alone: they go under the paths given here. Lineage cuts go to the
 folder named by ``spark.checkpoint.dir`` (pass ``--checkpoint-dir`` only
 where the cluster names none).
 """
@@ -29,8 +30,8 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("job", choices=["matches", "assignment-job", "rerun", "restart", "merge",
                                    "word-count", "ingest"])
     p.add_argument("--tables", help="folder holding <table>.parquet sources")
-    p.add_argument("--target", help="assignment table folder (partitioned by batch id)")
-    p.add_argument("--log", help="batch log table folder (restart)")
+    p.add_argument("--target", help="assignment table, by its name in the catalog")
+    p.add_argument("--log", help="batch log table, by its name in the catalog (restart)")
     p.add_argument("--out", help="output folder")
     p.add_argument("--glob", help="text files to count (word-count)")
     p.add_argument("--as-of", help="the run's now, in UTC; the clock, read once, by default")

@@ -30,7 +30,7 @@ from skillgrid.plans import assignment
 from skillgrid.plans.assignment_history import assignment_dedup
 from skillgrid.session import materialize
 from skillgrid.sources import assignment_store as store
-from skillgrid.sources import published
+from skillgrid.sources import versions
 from skillgrid.sources.tables import Tables
 
 AS_OF = temporal.DEFAULT_AS_OF
@@ -38,7 +38,7 @@ DAYS = temporal.DEFAULT_DAYS
 JOB_NAME = "skill_group_assignment"
 
 
-def stamped_matches(spark: SparkSession, tables_dir: str, target_path: str,
+def stamped_matches(spark: SparkSession, tables_dir: str, target: str,
                     as_of: str | dt.datetime = AS_OF, days: int = DAYS, batch_id: int = 0,
                     user: str = DEFAULT_USER, scope: str = "global") -> tuple[DataFrame, int]:
     """Matches of one run with audit columns, and the first of their new ids.
@@ -49,25 +49,25 @@ def stamped_matches(spark: SparkSession, tables_dir: str, target_path: str,
     matches = assignment.skill_group_matches(
         t.skill_group_stream, t.skill_group_mapping, t.demand_stream_supply,
         t.demand_stream_supply_skill, as_of, days, scope)
-    start = store.next_assignment_id(spark, target_path)
+    start = store.next_assignment_id(spark, target)
     keyed = number_stored_rows(matches.transform(materialize), start, "ds_skill_group_assignment_id")
     return audit_stamp(keyed, batch_id, user, as_of).select(*schemas.ASSIGNMENT_COLUMNS), start
 
 
-def assignment_job(spark: SparkSession, tables_dir: str, target_path: str,
+def assignment_job(spark: SparkSession, tables_dir: str, target: str,
                    as_of: str | dt.datetime = AS_OF, days: int = DAYS, batch_id: int = 0,
                    user: str = DEFAULT_USER, scope: str = "global") -> DataFrame:
     """Append this run's matches to the target; returns the appended rows,
     read back from the target (the batch's rows with the new ids)."""
-    rows, start = stamped_matches(spark, tables_dir, target_path, as_of, days, batch_id,
+    rows, start = stamped_matches(spark, tables_dir, target, as_of, days, batch_id,
                                      user, scope)
-    store.append_assignments(rows, target_path)
-    return (store.read_assignments(spark, target_path)
+    store.append_assignments(rows, target)
+    return (store.read_assignments(spark, target)
             .where((F.col(store.PARTITION) == F.lit(int(batch_id)))
                    & (F.col("ds_skill_group_assignment_id") >= F.lit(start))))
 
 
-def rerun_assignment_batch(spark: SparkSession, tables_dir: str, target_path: str,
+def rerun_assignment_batch(spark: SparkSession, tables_dir: str, target: str,
                            as_of: str | dt.datetime = AS_OF, days: int = DAYS,
                            batch_id: int = 0, user: str = DEFAULT_USER,
                            scope: str = "global") -> DataFrame:
@@ -76,22 +76,20 @@ def rerun_assignment_batch(spark: SparkSession, tables_dir: str, target_path: st
     Readers see either the old rows of the batch or the new ones, whenever the
     job stops.  Returns the batch's rows afterwards.
     """
-    rows, _ = stamped_matches(spark, tables_dir, target_path, as_of, days, batch_id, user, scope)
-    store.change_assignments(spark, target_path, added=rows, replaced=[int(batch_id)])
-    return (store.read_assignments(spark, target_path)
+    rows, _ = stamped_matches(spark, tables_dir, target, as_of, days, batch_id, user, scope)
+    store.change_assignments(spark, target, added=rows, replaced=[int(batch_id)])
+    return (store.read_assignments(spark, target)
             .where(F.col(store.PARTITION) == F.lit(int(batch_id))))
 
 
-def read_batch_log(spark: SparkSession, path: str) -> DataFrame:
-    """The log of job runs stored at ``path``."""
-    return published.read_part(spark, path, "runs", schemas.BATCH_JOB_INSTANCE_LOG)
+def read_batch_log(spark: SparkSession, table: str) -> DataFrame:
+    """The log of job runs in the catalog table ``table``."""
+    return spark.table(table).select(*schemas.BATCH_JOB_INSTANCE_LOG.names)
 
 
-def write_batch_log(log: DataFrame, path: str) -> None:
-    """Make ``log`` the content of the log at ``path``, in one step."""
-    number, _ = published.live(log.sparkSession, path)
-    folder = published.write_part(log.coalesce(1), path, "runs")
-    published.publish(log.sparkSession, path, {"runs": [folder]}, number)
+def write_batch_log(log: DataFrame, table: str) -> None:
+    """Make ``log`` the content of the log ``table``, in one step."""
+    versions.replace_table(log.coalesce(1), table)
 
 
 def latest_run(batch_log: DataFrame, job_name: str = JOB_NAME) -> DataFrame:
@@ -100,8 +98,8 @@ def latest_run(batch_log: DataFrame, job_name: str = JOB_NAME) -> DataFrame:
             .orderBy(F.desc("start_ts"), F.desc("batch_job_instance_log_id")).limit(1))
 
 
-def restart_interrupted_run(spark: SparkSession, tables_dir: str, target_path: str,
-                            log_path: str, days: int = DAYS, user: str = DEFAULT_USER,
+def restart_interrupted_run(spark: SparkSession, tables_dir: str, target: str,
+                            log_table: str, days: int = DAYS, user: str = DEFAULT_USER,
                             finished_at: str | dt.datetime | None = None) -> DataFrame:
     """Redo the latest assignment run if the log shows it did not complete.
 
@@ -109,14 +107,14 @@ def restart_interrupted_run(spark: SparkSession, tables_dir: str, target_path: s
     by the complete ones and its log row is marked COMPLETED with an end time.
     Returns the batch's rows, or no rows when the latest run had completed.
     """
-    log = read_batch_log(spark, log_path)
+    log = read_batch_log(spark, log_table)
     run = latest_run(log).first()
-    empty = store.read_assignments(spark, target_path).limit(0)
+    empty = store.read_assignments(spark, target).limit(0)
     if run is None or run["status"] == "COMPLETED":
         return empty
     batch_id = int(run["batch_job_instance_log_id"])
     as_of = run["as_of_ts"]
-    rows = rerun_assignment_batch(spark, tables_dir, target_path, as_of, days, batch_id, user)
+    rows = rerun_assignment_batch(spark, tables_dir, target, as_of, days, batch_id, user)
     end = temporal.ts_lit(finished_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     this = F.col("batch_job_instance_log_id") == F.lit(batch_id)
     updated = log.select(
@@ -124,11 +122,11 @@ def restart_interrupted_run(spark: SparkSession, tables_dir: str, target_path: s
         F.when(this, end).otherwise(F.col("end_ts")).alias("end_ts"),
         F.when(this, F.lit("COMPLETED")).otherwise(F.col("status")).alias("status"),
         "create_user_id")
-    write_batch_log(updated, log_path)
+    write_batch_log(updated, log_table)
     return rows
 
 
-def merge_assignments(spark: SparkSession, tables_dir: str, target_path: str,
+def merge_assignments(spark: SparkSession, tables_dir: str, target: str,
                       as_of: str | dt.datetime = AS_OF, days: int = DAYS, batch_id: int = 0,
                       user: str = DEFAULT_USER) -> DataFrame:
     """Upsert the run's matches into the target.
@@ -143,22 +141,22 @@ def merge_assignments(spark: SparkSession, tables_dir: str, target_path: str,
     matches = assignment.skill_group_matches(
         t.skill_group_stream, t.skill_group_mapping, t.demand_stream_supply,
         t.demand_stream_supply_skill, as_of, days).transform(materialize)
-    target = store.read_assignments(spark, target_path)
-    open_rows = target.where(temporal.is_current())
+    table = store.read_assignments(spark, target)
+    open_rows = table.where(temporal.is_current())
     stale = (open_rows.where(temporal.in_horizon(as_of, days)).join(matches, key, "left_anti")
              .select(store.PARTITION, "ds_skill_group_assignment_id", *key).transform(materialize))
-    start = store.next_assignment_id(spark, target_path)
+    start = store.next_assignment_id(spark, target)
     missing = matches.join(open_rows.select(*key), key, "left_anti").transform(materialize)
     inserted = audit_stamp(number_stored_rows(missing, start, "ds_skill_group_assignment_id"),
                            batch_id, user, as_of).select(*schemas.ASSIGNMENT_COLUMNS).transform(materialize)
-    rewritten, batches = with_rows_closed(target, stale, as_of, user)
-    store.change_assignments(spark, target_path, rewritten.unionByName(inserted), batches)
+    rewritten, batches = with_rows_closed(table, stale, as_of, user)
+    store.change_assignments(spark, target, rewritten.unionByName(inserted), batches)
     return (stale.select(F.lit("close").alias("action"), "ds_skill_group_assignment_id", *key)
             .unionByName(inserted.select(F.lit("insert").alias("action"),
                                          "ds_skill_group_assignment_id", *key)))
 
 
-def with_rows_closed(target: DataFrame, closing: DataFrame, closed_at: str | dt.datetime,
+def with_rows_closed(table: DataFrame, closing: DataFrame, closed_at: str | dt.datetime,
                      user: str) -> tuple[DataFrame, list[int]]:
     """All rows of the batches that ``closing`` touches, with its rows closed, and those batches.
 
@@ -168,24 +166,24 @@ def with_rows_closed(target: DataFrame, closing: DataFrame, closed_at: str | dt.
     ts = temporal.ts_lit(closed_at)
     marks = closing.select(store.PARTITION, "ds_skill_group_assignment_id", F.lit(True).alias("_close"))
     changes = {"effective_end_ts": ts, "last_updt_ts": ts, "last_updt_user_id": F.lit(user)}
-    rows = (target.where(F.col(store.PARTITION).isin(batches))
+    rows = (table.where(F.col(store.PARTITION).isin(batches))
             .join(marks, [store.PARTITION, "ds_skill_group_assignment_id"], "left"))
     return rows.select(*(F.when(F.col("_close"), changes[c]).otherwise(F.col(c)).alias(c)
                          if c in changes else c for c in schemas.ASSIGNMENT_COLUMNS)), batches
 
 
-def close_duplicate_assignments(spark: SparkSession, target_path: str,
+def close_duplicate_assignments(spark: SparkSession, target: str,
                                 run_ts: str | dt.datetime = AS_OF,
                                 user: str = DEFAULT_USER) -> DataFrame:
     """Keep the earliest created open row of every key and close the others.
 
-    Returns the kept rows.  Only partitions holding a closed row are rewritten.
+    Returns the kept rows.
     """
-    close_repeated_assignments(spark, target_path, run_ts, user)
-    return assignment_dedup(store.read_assignments(spark, target_path))
+    close_repeated_assignments(spark, target, run_ts, user)
+    return assignment_dedup(store.read_assignments(spark, target))
 
 
-def close_repeated_assignments(spark: SparkSession, target_path: str,
+def close_repeated_assignments(spark: SparkSession, target: str,
                                run_ts: str | dt.datetime = AS_OF,
                                user: str = DEFAULT_USER) -> DataFrame:
     """Close every open row that repeats an earlier created open row of its key.
@@ -193,34 +191,33 @@ def close_repeated_assignments(spark: SparkSession, target_path: str,
     Returns the closed rows as the table holds them afterwards.
     """
     row_id = "ds_skill_group_assignment_id"
-    target = store.read_assignments(spark, target_path)
-    extra = (target.where(temporal.is_current())
-             .join(assignment_dedup(target).select(row_id), row_id, "left_anti")
+    table = store.read_assignments(spark, target)
+    extra = (table.where(temporal.is_current())
+             .join(assignment_dedup(table).select(row_id), row_id, "left_anti")
              .select(store.PARTITION, row_id).transform(materialize))
-    rewritten, batches = with_rows_closed(target, extra, run_ts, user)
-    store.change_assignments(spark, target_path, rewritten, batches)
-    return (store.read_assignments(spark, target_path)
+    rewritten, batches = with_rows_closed(table, extra, run_ts, user)
+    store.change_assignments(spark, target, rewritten, batches)
+    return (store.read_assignments(spark, target)
             .join(extra, [store.PARTITION, row_id], "left_semi").select(*schemas.ASSIGNMENT_COLUMNS))
 
 
-def roll_back_assignments(spark: SparkSession, target_path: str,
+def roll_back_assignments(spark: SparkSession, target: str,
                           t: str | dt.datetime = "2023-12-20 00:00:00") -> DataFrame:
     """Undo what was done to the table after instant ``t``.
 
     Rows created later go; rows closed later are open again, stamped as when they
-    were created.  Only batches with such rows are rewritten, and readers see the
-    table either before or after the rollback.  Returns the whole table afterwards.
+    were created.  Readers see the table either before or after the rollback.  Returns the whole table afterwards.
     """
     instant = temporal.ts_lit(t)
     later = F.coalesce(F.col("create_ts") > instant, F.lit(False))
     closed_since = F.coalesce((F.col("effective_end_ts") > instant) & ~temporal.is_current(), F.lit(False))
-    target = store.read_assignments(spark, target_path)
+    table = store.read_assignments(spark, target)
     batches = [row[0] for row in
-               target.where(later | closed_since).select(store.PARTITION).distinct().collect()]
+               table.where(later | closed_since).select(store.PARTITION).distinct().collect()]
     before = {"effective_end_ts": temporal.ts_lit(temporal.OPEN_END_TS),
               "last_updt_ts": F.col("create_ts"), "last_updt_user_id": F.col("create_user_id")}
-    restored = (target.where(F.col(store.PARTITION).isin(batches) & ~later)
+    restored = (table.where(F.col(store.PARTITION).isin(batches) & ~later)
                 .select(*(F.when(closed_since, before[c]).otherwise(F.col(c)).alias(c)
                           if c in before else c for c in schemas.ASSIGNMENT_COLUMNS)))
-    store.change_assignments(spark, target_path, restored, batches)
-    return store.read_assignments(spark, target_path)
+    store.change_assignments(spark, target, restored, batches)
+    return store.read_assignments(spark, target)

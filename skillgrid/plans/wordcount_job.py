@@ -8,12 +8,12 @@ from pyspark.sql import types as T
 
 from skillgrid.functions.text import word_count_line
 from skillgrid.plans.wordcount import word_count
-from skillgrid.sources import published
+from skillgrid.sources import versions
 from skillgrid.sources.text import read_text_glob, write_text_lines
 
-WORD_COUNTS = T.StructType([T.StructField("word", T.StringType(), True),
-                            T.StructField("count", T.LongType(), True)])
-MERGED_FILES = T.StructType([T.StructField("file_name", T.StringType(), True)])
+# A row is a word with its count, or a file that was counted.
+STORED = T.StructType([T.StructField("word", T.StringType(), True), T.StructField("count", T.LongType(), True),
+                       T.StructField("file_name", T.StringType(), True)])
 
 
 def word_count_job(spark: SparkSession, glob: str, out_dir: str) -> DataFrame:
@@ -24,25 +24,23 @@ def word_count_job(spark: SparkSession, glob: str, out_dir: str) -> DataFrame:
     return read_text_glob(spark, out_dir).select(F.col("value").alias("line"))
 
 
-def merge_word_counts(spark: SparkSession, new_lines: DataFrame, store_path: str,
+def merge_word_counts(spark: SparkSession, new_lines: DataFrame, table: str,
                       file_col: str = "file_name") -> DataFrame:
-    """Add the word counts of newly arrived files to the stored (word, count) table.
+    """Add the word counts of newly arrived files to the stored counts in ``table``.
 
-    The store also lists the files already counted; their lines are skipped, so
-    applying the same files again changes nothing.  Counts and list become live
-    together.  Returns the stored table; the first call starts it.
+    The catalog table also lists the files already counted; their lines are skipped, so
+    applying the same files again changes nothing.  Counts and list change in one
+    step.  Returns the stored counts; the first call creates the table.
     """
-    number, live = published.live(spark, store_path)
-    merged = published.read_part(spark, store_path, "files", MERGED_FILES)
+    stored = spark.table(table) if versions.table_exists(spark, table) else spark.createDataFrame([], STORED)
+    merged = stored.where("file_name IS NOT NULL").select("file_name")
     fresh = new_lines.join(merged.withColumnRenamed("file_name", file_col), file_col, "left_anti")
-    combined = (stored_word_counts(spark, store_path).unionByName(word_count(fresh)).groupBy("word")
-                .agg(F.sum("count").cast("bigint").alias("count")))
-    files = fresh.select(F.col(file_col).alias("file_name")).distinct()
-    published.publish(spark, store_path, {
-        "counts": [published.write_part(combined, store_path, "counts")],
-        "files": [*live.get("files", []), published.write_part(files, store_path, "files")]}, number)
-    return stored_word_counts(spark, store_path)
+    counts = (stored.where("file_name IS NULL").select("word", "count").unionByName(word_count(fresh))
+              .groupBy("word").agg(F.sum("count").cast("bigint").alias("count")))
+    files = merged.unionByName(fresh.select(F.col(file_col).alias("file_name")).where("file_name IS NOT NULL").distinct())
+    versions.replace_table(counts.unionByName(files, allowMissingColumns=True), table)
+    return stored_word_counts(spark, table)
 
 
-def stored_word_counts(spark: SparkSession, store_path: str) -> DataFrame:
-    return published.read_part(spark, store_path, "counts", WORD_COUNTS)
+def stored_word_counts(spark: SparkSession, table: str) -> DataFrame:
+    return spark.table(table).where("file_name IS NULL").select("word", "count")

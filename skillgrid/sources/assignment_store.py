@@ -1,73 +1,45 @@
-"""The assignment table, stored by batch and changed in one step.
+"""The assignment table: a catalog table partitioned by batch, changed in one step.
 
-A write goes to ``batch_job_instance_log_id=<id>/write=<new id>`` folders; which of
-them are live is published afterwards (:mod:`skillgrid.sources.published`). A rerun
-replaces the folders of its batch, a correction those of the batches with changed
-rows, and an append replaces none.
+A run's rows are appended by Spark. A rerun or a correction writes the table anew and
+then switches its readers (:mod:`skillgrid.sources.versions`).
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillgrid import schemas
-from skillgrid.sources import published
+from skillgrid.sources import versions
 
 PARTITION = "batch_job_instance_log_id"
 
 
-def read_assignments(spark: SparkSession, path: str) -> DataFrame:
-    """All live rows of the table, columns in their declared order and types."""
-    folders = [name for names in published.live(spark, path)[1].values() for name in names]
-    if not folders:
-        return spark.createDataFrame([], schemas.DS_SKILL_GROUP_ASSIGNMENT)
-    base = path.rstrip("/")
-    return (spark.read.schema(schemas.DS_SKILL_GROUP_ASSIGNMENT).option("basePath", base)
-            .parquet(*(f"{base}/{name}" for name in folders)).select(*schemas.ASSIGNMENT_COLUMNS))
+def read_assignments(spark: SparkSession, table: str) -> DataFrame:
+    """All rows of the table, columns in their declared order."""
+    return spark.table(table).select(*schemas.ASSIGNMENT_COLUMNS)
 
 
-def create_assignments(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` as a new table at ``path`` (fails if one is there)."""
-    if published.live(rows.sparkSession, path)[0]:
-        raise FileExistsError(path)
-    change_assignments(rows.sparkSession, path, added=rows)
+def create_assignments(rows: DataFrame, table: str) -> None:
+    """Write ``rows`` as the new table ``table`` (fails if one is there)."""
+    if versions.table_exists(rows.sparkSession, table):
+        raise FileExistsError(table)
+    versions.replace_table(rows.select(*schemas.ASSIGNMENT_COLUMNS), table, [PARTITION])
 
 
-def append_assignments(rows: DataFrame, path: str) -> None:
+def append_assignments(rows: DataFrame, table: str) -> None:
     """Add rows; existing ones are left as they are."""
-    change_assignments(rows.sparkSession, path, added=rows)
+    versions.append_rows(rows, table)
 
 
-def change_assignments(spark: SparkSession, path: str, added: DataFrame,
+def change_assignments(spark: SparkSession, table: str, added: DataFrame,
                        replaced: list[int] | tuple[int, ...] = ()) -> None:
-    """Add rows and drop all earlier rows of the ``replaced`` batches, in one step.
-
-    ``added`` may be computed from the table itself: the files it reads stay.
-    """
-    number, live = published.live(spark, path)
-    for batch in replaced:
-        live.pop(str(batch), None)
-    for batch, folder in _write(added, path):
-        live.setdefault(batch, []).append(folder)
-    published.publish(spark, path, live, number)
-
-
-def _write(rows: DataFrame, path: str) -> list[tuple[str, str]]:
-    """Write rows to new folders; returns each one's batch and name."""
-    write = uuid.uuid4().hex
-    (rows.select(*schemas.ASSIGNMENT_COLUMNS).withColumn("write", F.lit(write))
-     .write.mode("append").partitionBy(PARTITION, "write").parquet(path))
-    context = rows.sparkSession.sparkContext
-    pattern = context._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{PARTITION}=*/write={write}")
-    found = pattern.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    names = [status.getPath().getParent().getName() for status in found]
-    return [(name.partition("=")[2], f"{name}/write={write}") for name in names]
+    """Add rows and drop all earlier rows of the ``replaced`` batches, in one step."""
+    kept = read_assignments(spark, table).where(~F.col(PARTITION).isin(list(replaced)))
+    versions.replace_table(kept.unionByName(added.select(*schemas.ASSIGNMENT_COLUMNS)), table, [PARTITION])
 
 
-def next_assignment_id(spark: SparkSession, path: str) -> int:
+def next_assignment_id(spark: SparkSession, table: str) -> int:
     """One more than the largest id in the table (1 for an empty table)."""
-    top = read_assignments(spark, path).agg(F.max("ds_skill_group_assignment_id")).first()[0]
+    top = read_assignments(spark, table).agg(F.max("ds_skill_group_assignment_id")).first()[0]
     return int(top or 0) + 1

@@ -4,9 +4,9 @@ Links and mappings are static reference tables.  The two row streams are
 unioned into one query, so one micro-batch handler owns the result table:
 
 1. the batch's usable rows (current, on a horizon day, member known) are added to two
-   *received* tables;
+   *received* tables, partitioned by day;
 2. the (member, day) keys the batch touches are matched again, from everything
-   received so far, with the batch matcher of :mod:`skillgrid.plans.assignment`;
+   received so far for these days, with the batch matcher of :mod:`skillgrid.plans.assignment`;
 3. their matches are added to the result table.
 
 More rows can only add matches, so the result is the distinct rows of all batches.  A
@@ -58,11 +58,15 @@ def process_batch(spark: SparkSession, batch: DataFrame, number: int, links: Dat
         usable = batch.where(temporal.is_current() & temporal.in_horizon(as_of, days)
                              & F.col("team_member_id").isNotNull()).transform(materialize)
         touched = usable.select(*KEYS).distinct()
+        # No more than the horizon has.
+        touched_days = [row[0] for row in touched.select("effective_dt").distinct().collect()]
         rows = {}
         for kind, schema in received.items():
             path = f"{work_dir}/received_{kind}"
-            write_batch(usable.where(F.col("kind") == kind).select(*schema.names), path, checkpoint_path, number)
-            rows[kind] = read_batches(spark, path, schema).join(touched, KEYS, "left_semi")
+            write_batch(usable.where(F.col("kind") == kind).select(*schema.names), path, checkpoint_path, number,
+                        ("effective_dt",))
+            rows[kind] = (read_batches(spark, path, schema).where(F.col("effective_dt").isin(touched_days))
+                          .join(touched, KEYS, "left_semi"))
         matches = assignment.skill_group_matches(links, mapping, rows["supply"], rows["skill"], as_of, days)
         write_batch(matches, f"{work_dir}/matches", checkpoint_path, number)
 

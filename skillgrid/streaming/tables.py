@@ -1,52 +1,27 @@
-"""Tables that a stream adds to, one folder for each micro-batch.
+"""Tables that a stream adds to, with a partition for each micro-batch.
 
-A batch's folder is named by the stream's checkpoint and the batch number, so a batch
-replayed after a stop replaces its own rows and nothing else.  Readers reduce the rows
-of all batches: to the latest version, the greatest total, or the distinct rows.
-:func:`compact` does that once for all batches so far and publishes the result.
+A partition is named by the stream's checkpoint and the batch number. A batch that is
+replayed after a stop overwrites its own partitions and nothing else, so its rows are
+there once. Readers reduce the rows of all batches: to the latest version, the greatest
+total, or the distinct rows.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skillgrid.sources import published
 
-
-def write_batch(rows: DataFrame, path: str, checkpoint_path: str, batch: int) -> None:
+def write_batch(rows: DataFrame, path: str, checkpoint_path: str, batch: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Write a micro-batch's rows, which a replay of it must repeat, to the table at ``path``."""
     stream = hashlib.sha256(checkpoint_path.encode()).hexdigest()[:16]
-    rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batches/{stream}-{batch:010d}")
+    (rows.withColumn("micro_batch", F.lit(f"{stream}-{batch:010d}")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by, "micro_batch").parquet(path))
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The rows of all batches, those already compacted in their reduced form."""
-    base = path.rstrip("/")
-    live = published.live(spark, path)[1]
-    done = set(live.get("compacted", []))
-    folders = [f"{base}/{name}" for name in live.get("rows", [])]
-    folders += [f"{base}/batches/{name}" for name in _batches(spark, path) if name not in done]
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
-
-
-def compact(spark: SparkSession, path: str, schema: T.StructType,
-            reduce: Callable[[DataFrame], DataFrame]) -> None:
-    """Replace the rows of all finished batches by their reduced form, in one step.
-
-    To be run between runs of the stream.
-    """
-    number, _ = published.live(spark, path)
-    batches = _batches(spark, path)
-    rows = published.write_part(reduce(read_batches(spark, path, schema)), path, "rows")
-    published.publish(spark, path, {"rows": [rows], "compacted": batches}, number)
-
-
-def _batches(spark: SparkSession, path: str) -> list[str]:
-    context = spark.sparkContext
-    # Spark adds this file when a batch is complete.
-    done = context._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/batches/*/_SUCCESS")
-    found = done.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(done) or []
-    return sorted(status.getPath().getParent().getName() for status in found)
+    """The rows of all batches; the table must have been written to, if only without rows."""
+    return spark.read.schema(T.StructType([*schema, T.StructField("micro_batch", T.StringType())])).parquet(path).select(*schema.names)

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from skillgrid import schemas
 from skillgrid.plans import assignment, assignment_job, wordcount_job
 from skillgrid.sources import assignment_store as store
 from skillgrid.sources.text import read_text_glob, write_text_lines
-from skillgrid.streaming import latest_version, tables, word_count
+from skillgrid.streaming import latest_version, matches, tables, word_count
 from test_golden import AS_OF, LINKS, LOADED, MAPPING, SKILLS, SUPPLY
 
 KEY = schemas.ASSIGNMENT_KEY
@@ -35,8 +37,8 @@ def tables_dir(spark, scratch_dir):
 
 
 @pytest.fixture
-def target(spark, scratch_dir):
-    path = os.path.join(scratch_dir, "assignments")
+def target(spark):
+    path = f"assignments_{uuid.uuid4().hex}"
     old = [(500, 0, dt.date(2024, 1, 1), 1, 1, 101, 10, LOADED, dt.datetime(9999, 12, 31),
             "u", LOADED, "u", LOADED),
            (501, 3, dt.date(2024, 1, 5), 9, 1, 101, 10, LOADED, dt.datetime(9999, 12, 31),
@@ -86,19 +88,19 @@ def test_merge_closes_inserts_and_is_idempotent(spark, tables_dir, target):
     assert again.count() == 0
 
 
-def test_restart_redoes_the_stopped_run(spark, tables_dir, target, scratch_dir):
-    log_path = os.path.join(scratch_dir, "log")
+def test_restart_redoes_the_stopped_run(spark, tables_dir, target):
+    log_table = f"log_{uuid.uuid4().hex}"
     log = [(3, "skill_group_assignment", AS_OF, AS_OF, None, "STOPPED", "u"),
            (2, "skill_group_assignment", AS_OF, dt.datetime(2023, 12, 1), LOADED, "COMPLETED", "u"),
            (4, "word_count", AS_OF, dt.datetime(2025, 1, 1), None, "RUNNING", "u")]
-    assignment_job.write_batch_log(spark.createDataFrame(log, schemas.BATCH_JOB_INSTANCE_LOG), log_path)
-    rows = assignment_job.restart_interrupted_run(spark, tables_dir, target, log_path,
+    assignment_job.write_batch_log(spark.createDataFrame(log, schemas.BATCH_JOB_INSTANCE_LOG), log_table)
+    rows = assignment_job.restart_interrupted_run(spark, tables_dir, target, log_table,
                                                   finished_at="2024-01-02 00:00:00")
     assert keys(rows) == keys(assignment.run_skill_group_matches(spark, tables_dir, AS_OF, 84))
-    log = {r.batch_job_instance_log_id: r for r in assignment_job.read_batch_log(spark, log_path).collect()}
+    log = {r.batch_job_instance_log_id: r for r in assignment_job.read_batch_log(spark, log_table).collect()}
     assert log[3].status == "COMPLETED" and log[3].end_ts == dt.datetime(2024, 1, 2)
     assert log[4].status == "RUNNING"
-    assert assignment_job.restart_interrupted_run(spark, tables_dir, target, log_path).count() == 0
+    assert assignment_job.restart_interrupted_run(spark, tables_dir, target, log_table).count() == 0
 
 
 def test_text_files_round_trip_all_line_ends(spark, scratch_dir):
@@ -129,10 +131,10 @@ def test_word_count_job_and_incremental_merge(spark, scratch_dir):
         ["one: 2", "two: 3", "three: 2", "four: 1"])
     all_lines = read_text_glob(spark, f"{src}/*.txt", with_file=True)
     first = all_lines.where(F.col("file_name").endswith("a.txt"))
-    store_path = os.path.join(scratch_dir, "store")
-    wordcount_job.merge_word_counts(spark, first, store_path)
+    stored = f"words_{uuid.uuid4().hex}"
+    wordcount_job.merge_word_counts(spark, first, stored)
     for _ in range(2):  # the second pass finds nothing new
-        result = wordcount_job.merge_word_counts(spark, all_lines, store_path)
+        result = wordcount_job.merge_word_counts(spark, all_lines, stored)
     assert {r.word: r["count"] for r in result.collect()} == {
         "one": 2, "two": 3, "three": 2, "four": 1}
 
@@ -179,10 +181,10 @@ class Stopped(Exception):
     """Stands for a job that dies in the middle."""
 
 
-@pytest.mark.parametrize("published", [False, True])
+@pytest.mark.parametrize("switched", [False, True])
 @pytest.mark.parametrize("job", ["rerun", "merge", "dedup"])
 def test_a_stopped_job_leaves_the_old_table_or_the_new_one(spark, tables_dir, target, monkeypatch,
-                                                           job, published):
+                                                           job, switched):
     run = {"rerun": lambda: assignment_job.rerun_assignment_batch(spark, tables_dir, target, AS_OF, 84, 3),
            "merge": lambda: assignment_job.merge_assignments(spark, tables_dir, target, AS_OF, 84, 12, "m"),
            "dedup": lambda: assignment_job.close_duplicate_assignments(spark, target)}[job]
@@ -193,20 +195,20 @@ def test_a_stopped_job_leaves_the_old_table_or_the_new_one(spark, tables_dir, ta
     def table():
         return sorted(store.read_assignments(spark, target).collect(), key=str)
 
-    before, publish = table(), store.published.publish
+    before, switch = table(), store.versions.point_readers
 
     def stop(*args):
-        if published:
-            publish(*args)
+        if switched:
+            switch(*args)
         raise Stopped
 
     with monkeypatch.context() as patch:
-        patch.setattr(store.published, "publish", stop)
+        patch.setattr(store.versions, "point_readers", stop)
         with pytest.raises(Stopped):
             run()
     after = table()
     run()
-    if published:
+    if switched:
         assert after != before
         assert [r[2:7] for r in table()] == [r[2:7] for r in after]
     else:
@@ -216,31 +218,60 @@ def test_a_stopped_job_leaves_the_old_table_or_the_new_one(spark, tables_dir, ta
         assert closed == [600]
 
 
-def test_a_stopped_word_count_merge_counts_nothing_twice(spark, scratch_dir, monkeypatch):
-    lines = spark.createDataFrame([("a", "one two"), ("b", "two")], "file_name string, value string")
-    path, publish = os.path.join(scratch_dir, "store"), wordcount_job.published.publish
+@pytest.mark.parametrize("switched", [False, True])
+def test_a_stopped_word_count_merge_counts_nothing_twice(spark, monkeypatch, switched):
+    lines = spark.createDataFrame([("a", "one two"), ("b", "two"), ("c", "")], "file_name string, value string")
+    stored, switch = f"words_{uuid.uuid4().hex}", wordcount_job.versions.point_readers
+    wordcount_job.merge_word_counts(spark, lines.where("file_name = 'a'"), stored)
 
     def stop(*args):
-        publish(*args)
+        if switched:
+            switch(*args)
         raise Stopped
 
     with monkeypatch.context() as patch:
-        patch.setattr(wordcount_job.published, "publish", stop)
+        patch.setattr(wordcount_job.versions, "point_readers", stop)
         with pytest.raises(Stopped):
-            wordcount_job.merge_word_counts(spark, lines, path)
-    again = wordcount_job.merge_word_counts(spark, lines, path)
+            wordcount_job.merge_word_counts(spark, lines, stored)
+    again = wordcount_job.merge_word_counts(spark, lines, stored)
     assert {r.word: r["count"] for r in again.collect()} == {"one": 1, "two": 2}
 
 
-def test_compacted_stream_table_reads_the_same(spark, scratch_dir):
+def test_replayed_batches_overwrite_only_their_own_rows(spark, scratch_dir):
     path = os.path.join(scratch_dir, "totals")
-    for batch, rows in enumerate([[("a", 1), ("b", 1)], [("a", 3)], [("b", 2)]]):
-        tables.write_batch(spark.createDataFrame(rows, word_count.RESULT), path, "progress", batch)
-        if batch == 1:
-            tables.compact(spark, path, word_count.RESULT, word_count.greatest_totals)
-    tables.write_batch(spark.createDataFrame([("b", 2)], word_count.RESULT), path, "progress", 2)  # replayed
-    assert {r.word: r["count"] for r in word_count.read_word_counts(spark, path).collect()} == {"a": 3, "b": 2}
-    assert tables.read_batches(spark, path, word_count.RESULT).count() == 3
+    batches = [[("a", 1), ("b", 1)], [("a", 3)], [("b", 2)]]
+    for batch in (0, 1, 2, 1, 2):
+        tables.write_batch(spark.createDataFrame(batches[batch], word_count.RESULT), path, "progress", batch)
+    tables.write_batch(spark.createDataFrame([("c", 5)], word_count.RESULT), path, "another stream", 0)
+    assert tables.read_batches(spark, path, word_count.RESULT).count() == 5
+    assert {r.word: r["count"] for r in word_count.read_word_counts(spark, path).collect()} == {"a": 3, "b": 2, "c": 5}
+
+
+@pytest.mark.parametrize("stops_after", [1, 2, 3])
+def test_match_stream_stopped_in_mid_batch(spark, tables_dir, scratch_dir, monkeypatch, stops_after):
+    folders = [os.path.join(scratch_dir, name) for name in ("supply", "skills", "state", "progress")]
+    for name, folder in (("demand_stream_supply", folders[0]), ("demand_stream_supply_skill", folders[1])):
+        spark.read.parquet(f"{tables_dir}/{name}.parquet").repartition(2).write.parquet(folder)
+    reference = [spark.read.parquet(f"{tables_dir}/{name}.parquet") for name in ("skill_group_stream", "skill_group_mapping")]
+
+    def run():
+        matches.start_match_stream(spark, *reference, *folders, AS_OF, 84, files_per_batch=1).awaitTermination()
+
+    written, write = [], matches.write_batch
+
+    def stop(*args):
+        write(*args)
+        written.append(args)
+        if len(written) == stops_after:
+            raise Stopped
+
+    with monkeypatch.context() as patch:
+        patch.setattr(matches, "write_batch", stop)
+        with pytest.raises(StreamingQueryException):
+            run()
+    run()
+    want = assignment.run_skill_group_matches(spark, tables_dir, AS_OF, 84)
+    assert keys(matches.read_matches(spark, folders[2])) == keys(want)
 
 
 def test_rollback_restores_the_table_of_an_instant(spark, target):
