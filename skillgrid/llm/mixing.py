@@ -12,22 +12,23 @@ is drawn again with the same result.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StructField, StructType
 
-from skillgrid.llm.text import WORD_PATTERN
+from skillgrid.llm.text import WORD_PATTERN, encoded
 from skillgrid.session import materialize
 
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MOST_PASSES = 2
 # A lane is what one task packs; larger sources have several.
-LANE_WORDS = 20_000_000
-SHARD_SLOTS = 8192
+LANE_WORDS = 2_000_000
+SHARD_SLOTS, TASK_SLOTS = 8192, 250_000
+# Bytes of pieces that a task passes on at once.
+PIECE_BYTES = 4_000_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE,
@@ -60,70 +61,73 @@ def source_targets(sizes: DataFrame, weights: tuple = WEIGHTS, share: float = SH
 
 
 def pack(docs: DataFrame, block_words: int) -> DataFrame:
-    """The pieces of documents in each block: source, lane, block, doc_id, first, words.
+    """The pieces of documents in each block: source, block, row, first, words.
 
-    `docs` has doc_id, source and size. `first` is the piece's first word in its
-    document. The last block of a lane may be short.
+    `docs` has source, size, and row, which names a document. Blocks are numbered from 0
+    within a source. `first` is the piece's first word in its document. Long sources are
+    packed in lanes, side by side; the last block of a lane may be short.
     """
-    lanes = docs.groupBy("source").agg(F.ceil(F.sum("size") / LANE_WORDS).alias("lanes"))
-    lane = F.pmod(F.xxhash64("doc_id"), F.col("lanes"))
-    before = (Window.partitionBy("source", "lane").orderBy("doc_id", "size")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    start, end = F.col("start"), F.col("start") + F.col("size")
-    at = F.col("block") * block_words
-    return (docs.where("size > 0").join(lanes, docs["source"].eqNullSafe(lanes["source"])).drop(lanes["source"])
-            .withColumn("lane", lane).withColumn("start", F.coalesce(F.sum("size").over(before), F.lit(0)))
-            .withColumn("block", F.explode(F.sequence(F.floor(start / block_words),
-                                                      F.floor((end - 1) / block_words))))
-            .select("source", "lane", "block", "doc_id", (F.greatest(start, at) - start).alias("first"),
+    source = F.struct(F.col("source").isNull(), F.coalesce("source", F.lit("")))
+    sizes = docs.where("size > 0").withColumn("key", source)
+    lanes = sizes.groupBy("key").agg(F.ceil(F.sum("size") / LANE_WORDS).alias("lanes"))
+    before = Window.partitionBy("key", "lane").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
+    placed = materialize(
+        sizes.join(lanes, "key").withColumn("lane", F.pmod(F.xxhash64("row"), F.col("lanes")))
+        .withColumn("start", F.coalesce(F.sum("size").over(before), F.lit(0))), "lanes")
+    earlier = Window.partitionBy("key").orderBy("lane").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = F.ceil(F.max(F.col("start") + F.col("size")) / block_words)
+    offsets = (placed.groupBy("key", "lane").agg(blocks.alias("blocks"))
+               .select("key", "lane", F.coalesce(F.sum("blocks").over(earlier), F.lit(0)).alias("offset")))
+    start, end, at = F.col("start"), F.col("start") + F.col("size"), F.col("nth") * block_words
+    return (placed.join(offsets, ["key", "lane"])
+            .withColumn("nth", F.explode(F.sequence(F.floor(start / block_words), F.floor((end - 1) / block_words))))
+            .select("source", (F.col("offset") + F.col("nth")).alias("block"), "row",
+                    (F.greatest(start, at) - start).alias("first"),
                     (F.least(end, at + block_words) - F.greatest(start, at)).alias("words")))
 
 
 def draw(blocks: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
-    """The mix as slots: shard, source, lane, block.
+    """The mix as slots: shard, source, block.
 
-    `blocks` has source, lane and n_blocks. The slots of a source hold about its
-    target in words; each pass over the source takes every block once.
+    `blocks` has source and n_blocks. The slots of a source hold about its target in
+    words; each pass over the source takes every block once.
     """
-    earlier = (Window.partitionBy("source").orderBy("lane").rowsBetween(Window.unboundedPreceding, -1))
-    lanes = blocks.withColumn("offset", F.coalesce(F.sum("n_blocks").over(earlier), F.lit(0)))
-    sources = (blocks.groupBy("source").agg(F.sum("n_blocks").alias("n_blocks"))
-               .join(targets.withColumnRenamed("source", "named"), F.col("source").eqNullSafe(F.col("named")))
+    sources = (blocks.join(targets.withColumnRenamed("source", "named"), F.col("source").eqNullSafe(F.col("named")))
                .select("source", "n_blocks",
                        F.round(F.col("target") / F.col("source_size") * F.col("n_blocks")).cast("long").alias("slots")))
     slots = sources.agg(F.sum("slots")).first()[0] or 0
-    shards = max(1, -(-slots // SHARD_SLOTS))
-    drawn = (sources.mapInArrow(_shard_counts(shards, seed), "source string, n_blocks long, shard long, first long, count long")
-             .repartition("shard").mapInArrow(_slots(seed), "source string, shard long, number long"))
-    lanes = lanes.withColumnRenamed("source", "named")
-    # A lane's blocks are numbered offset .. offset + n_blocks - 1 within the source.
-    return (drawn.join(lanes, F.col("source").eqNullSafe(F.col("named"))
-                       & (F.col("number") >= F.col("offset"))
-                       & (F.col("number") < F.col("offset") + F.col("n_blocks")))
-            .select("shard", "source", "lane", (F.col("number") - F.col("offset")).alias("block")))
+    shards, tasks = max(1, -(-slots // SHARD_SLOTS)), max(1, -(-slots // TASK_SLOTS))
+    return (sources.mapInArrow(_shard_counts(shards, seed), "source string, n_blocks long, shard long, first long, count long")
+            .repartition(tasks, "shard").mapInArrow(_slots(seed), "source string, shard long, block long"))
 
 
 def mix(docs: DataFrame, block_words: int = 2048, seed: int = 0) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Sizes, targets and drawn pieces of a mix of `docs` (doc_id, text, source).
 
-    Sizes: doc_id, source, size (words of the text; NULL has none). Targets: see
-    `source_targets`. Pieces: shard, doc_id, first, words, and a row for each time
-    that the mix takes the piece is replaced by the column `times`. An empty text
-    has no pieces. Rows that share a doc_id are packed one after the other.
+    Sizes: doc_id, source, size (words of the text; NULL has none) and row, a struct that
+    names the document; rows with the same doc_id, source and text are told apart by its
+    last field. Targets: see `source_targets`. Pieces: shard, row, first, words, and
+    times, how often the mix takes the piece. An empty text has no pieces.
     """
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD_PATTERN)).cast("long")
-    sizes = materialize(docs.select("doc_id", "source", size.alias("size")), "sizes")
+    same = Window.partitionBy("id", "digest").orderBy("id")
+    sizes = materialize(
+        docs.select("doc_id", "source", size.alias("size"), *_names())
+        .select("doc_id", "source", "size", F.struct("id", "digest", F.row_number().over(same).alias("copy")).alias("row")),
+        "sizes")
     targets = source_targets(sizes)
     pieces = materialize(pack(sizes, block_words), "pieces")
-    blocks = pieces.groupBy("source", "lane").agg((F.max("block") + 1).alias("n_blocks"))
-    times = (draw(blocks, targets, seed).groupBy("shard", "source", "lane", "block")
-             .agg(F.count("*").alias("times")))
-    key = [F.coalesce(F.col("source"), F.lit("")), F.col("source").isNull(), F.col("lane"), F.col("block")]
-    named = [c.alias(f"k{i}") for i, c in enumerate(key)]
-    taken = (pieces.select(*named, "doc_id", "first", "words")
-             .join(times.select(*named, "shard", "times"), [f"k{i}" for i in range(4)])
-             .select("shard", "doc_id", "first", "words", "times"))
-    return sizes, targets, taken
+    blocks = pieces.groupBy("source").agg((F.max("block") + 1).alias("n_blocks"))
+    times = (draw(blocks, targets, seed).groupBy("shard", "source", "block").agg(F.count("*").alias("times"))
+             .withColumnsRenamed({"source": "from", "block": "drawn"}))
+    taken = pieces.join(times, F.col("source").eqNullSafe(F.col("from")) & (F.col("block") == F.col("drawn")))
+    return sizes, targets, taken.select("shard", "row", "first", "words", "times")
+
+
+def _names() -> list[Column]:
+    """What names a document in a mix: its doc_id, and a digest of everything that a mix looks at."""
+    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"),
+            F.xxhash64(F.col("doc_id").isNull(), "source", F.col("source").isNull(), "text").alias("digest")]
 
 
 def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
@@ -131,16 +135,21 @@ def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
 
     One row for each time that the mix takes a piece of a document, with the piece
     as text and its length as n_chars. Most documents are one piece; a long one is
-    cut where a block ends, and a source above its size comes back repeatedly.
+    cut where a block ends, and a source above its size comes back repeatedly. Rows with
+    the same doc_id, source and text are all taken from, but the pieces have the other
+    columns of one of them.
     """
     _, _, taken = mix(docs, seed=seed)
-    time = F.explode(F.sequence(F.lit(1), F.col("times").cast("int")))
-    # The document is one column here, so its names cannot clash with those of the mix.
-    rows = (docs.select(F.struct("*").alias("doc"))
-            .join(taken.withColumn("time", time), F.col("doc.doc_id").eqNullSafe(F.col("doc_id")))
-            .withColumn("text", word_slice("doc.text", "first", "words")))
-    changed = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
-    return rows.select(*(changed.get(name, F.col("doc").getField(name)).alias(name) for name in docs.columns))
+    # A document has as many pieces as its length asks for.
+    pieces = (taken.groupBy("row.id", "row.digest", "row.copy", "first", "words").agg(F.sum("times").alias("times"))
+              .groupBy("id", "digest").agg(F.collect_list(F.struct("first", "words", "times")).alias("pieces")))
+    # The columns have names of their own here, which cannot clash with those of the mix.
+    own = StructType([StructField(f"c{i}", field.dataType) for i, field in enumerate(docs.schema)])
+    keyed = docs.select(*(F.col(f"`{name}`").alias(f"c{i}") for i, name in enumerate(docs.columns)), *_names())
+    first = F.row_number().over(Window.partitionBy("id", "digest").orderBy("id"))
+    rows = keyed.withColumn("copy", first).where("copy = 1").join(pieces, ["id", "digest"])
+    text, n_chars = (docs.columns.index(name) if name in docs.columns else None for name in ("text", "n_chars"))
+    return rows.select(*own.names, "pieces").mapInArrow(_cutter(text, n_chars), own).toDF(*docs.columns)
 
 
 def run_mixing(spark: SparkSession, tables: str) -> DataFrame:
@@ -149,26 +158,53 @@ def run_mixing(spark: SparkSession, tables: str) -> DataFrame:
     Blocks are short here, so that small sources come close to their targets too.
     """
     sizes, targets, taken = mix(spark.read.parquet(f"{tables}/documents.parquet"), block_words=64)
-    words = (taken.groupBy(F.col("doc_id").alias("taken_id"))
-             .agg(F.sum(F.col("words") * F.col("times")).alias("taken")))
-    return (sizes.join(words, F.col("doc_id") == F.col("taken_id"), "left")
+    words = taken.groupBy("row").agg(F.sum(F.col("words") * F.col("times")).alias("taken"))
+    return (sizes.join(words, "row", "left")
             .join(targets.withColumnRenamed("source", "named"), F.col("source").eqNullSafe(F.col("named")))
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"),
                     "source"))
 
 
-@F.pandas_udf(StringType())
-def word_slice(text: pd.Series, first: pd.Series, words: pd.Series) -> pd.Series:
-    """`words` words of a text from the word numbered `first` on, with the space between them."""
-    return pd.Series([_slice(*row) for row in zip(text, first, words)], dtype=object)
-
+def cut_pieces(text: str, pieces: list[tuple[int, int]]) -> list[str]:
+    """Pieces of a text, each given by its first word and number of words, with the space between them.
 
-def _slice(text: str, first: int, words: int) -> str:
-    data = text.encode("utf-8", "replace")
-    rest = data.split(None, first)[first] if first else data.lstrip()
-    parts = rest.split(None, words)
-    # What follows the last word taken, without the space before it.
-    return (rest[:len(rest) - len(parts[words])] if len(parts) > words else rest).rstrip().decode()
+    The pieces must be in the order of their first words; they may repeat or overlap.
+    """
+    rest, at, found = encoded(text).lstrip(), 0, []
+    for first, words in pieces:
+        if first > at:
+            rest, at = rest.split(None, first - at)[-1], first
+        parts = rest.split(None, words)
+        # What follows the last word taken, without the space before it.
+        found.append((rest[:len(rest) - len(parts[words])] if len(parts) > words else rest).rstrip().decode())
+    return found
+
+
+def _cutter(text: int, n_chars: int | None):
+    def cut(batches):
+        for batch in batches:
+            rows, texts, size = [], [], 0
+            columns = pa.RecordBatch.from_arrays(batch.columns[:-1], names=batch.schema.names[:-1])
+            for row, pieces in enumerate(batch["pieces"]):
+                pieces = sorted((p["first"], p["words"], p["times"]) for p in pieces.as_py())
+                for piece, (_, _, times) in zip(cut_pieces(batch[text][row].as_py(), [p[:2] for p in pieces]), pieces):
+                    rows += [row] * times
+                    texts += [piece] * times
+                    size += len(piece) * times
+                    if size >= PIECE_BYTES:
+                        yield _filled(columns, rows, texts, text, n_chars)
+                        rows, texts, size = [], [], 0
+            yield _filled(columns, rows, texts, text, n_chars)
+    return cut
+
+
+def _filled(batch: pa.RecordBatch, rows: list[int], texts: list[str], text: int, n_chars: int | None) -> pa.RecordBatch:
+    """The `rows` of a batch, with other texts and their lengths."""
+    columns = [None if i == text else column.take(pa.array(rows, pa.int64())) for i, column in enumerate(batch.columns)]
+    columns[text] = pa.array(texts, batch.schema.field(text).type)
+    if n_chars is not None:
+        columns[n_chars] = pa.array(map(len, texts), batch.schema.field(n_chars).type)
+    return pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
 
 
 def _key(seed: int, *names: object) -> int:
@@ -198,7 +234,7 @@ def _slots(seed: int):
                     numbers = permuted(index, n_blocks, _key(seed, "pass", source, int(turn)))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([source] * len(index), pa.string()), pa.array(np.full(len(index), shard)),
-                         pa.array(numbers)], names=["source", "shard", "number"])
+                         pa.array(numbers)], names=["source", "shard", "block"])
     return expand
 
 
