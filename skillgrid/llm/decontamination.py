@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StructType
 
 from skillgrid.llm.bits import BITS, bit_table
-from skillgrid.llm.text import WordTable, mix, windows
+from skillgrid.llm.text import mix, windows
 
 WINDOW_WORDS = 8
 COVERAGE = 0.8
@@ -66,6 +66,8 @@ def contaminated(docs: DataFrame, items: DataFrame, coverage: float = COVERAGE)
                              F.col("start").alias("item_start"), F.col("slots").alias("item_slots"), F.col("places").alias("item_places"))
     shared = (found.select(F.col("id").alias("doc_id"), "start", "size", "window", "slots")
               .join(targets, ["window", "size"])
+              # A window of placeholders alone says something by its values only.
+              .where(F.exists("item_slots", lambda value: value == 0) | (F.col("slots") == F.col("item_slots")))
               .withColumn("at", F.col("start") - F.col("item_start")))
     # Offsets up to a quarter of the item apart meet in one of two overlapping ranges. An item
     # has a bounded number of windows, and so has a group.
@@ -132,13 +134,33 @@ def _joined(values: np.ndarray, positions: np.ndarray, heads: np.ndarray) -> np.
     return out
 
 
-def _views(text: str | None, table: WordTable) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+class TemplateTable:
+    """Remembers the templates of words; forgets all beyond `limit` words."""
+
+    def __init__(self, limit: int = 200_000):
+        self.limit, self.places, self.codes = limit, {}, np.zeros((1024, 5), np.uint64)
+
+    def __call__(self, words: list[str]) -> np.ndarray:
+        """A row of `template` values for each word."""
+        if len(self.places) > self.limit:
+            self.places.clear()
+        new = set(words).difference(self.places)
+        if new:
+            start, end = len(self.places), len(self.places) + len(new)
+            if end > len(self.codes):
+                self.codes = np.concatenate([self.codes, np.zeros((end, 5), np.uint64)])
+            self.codes[start:end] = [template(word) for word in new]
+            self.places.update(zip(new, range(start, end)))
+        return self.codes[np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))]
+
+
+def _views(text: str | None, table: TemplateTable) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Templates of a text, and the same with names as words.
 
     Each has hashes, values, and the place of each word among the templates.
     """
     found = text.split() if text else []
-    codes = np.array([table[word] for word in found], np.uint64).reshape(-1, 5)
+    codes = table(found)
     codes = codes[codes[:, 0] != 0]
     if not len(codes):
         return [(codes[:, 0], codes[:, 2], np.zeros(0, int))] * 2
@@ -157,7 +179,7 @@ def _views(text: str | None, table: WordTable) -> list[tuple[np.ndarray, np.ndar
 def _window_rows(bits):
     """Rows for the windows of each text, or for those in the bit table `bits`."""
     def rows(batches):
-        table, seen = WordTable(template, 200_000), bits.value if bits else None
+        table, seen = TemplateTable(), bits.value if bits else None
         for batch in batches:
             out = {name: [] for name in ("id", "length", "size", "start", "window", "slots", "places")}
             for key, text in zip(batch["id"].to_pylist(), batch["text"]):
