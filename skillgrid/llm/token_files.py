@@ -42,7 +42,7 @@ _CHUNK_SQL = ("shard int, chunk int, doc_ids array<long>, lengths array<long>, n
               "planes int, plane_bytes array<long>, content binary")
 
 # White space beside white space, or at the end, can be one token that a cut would split.
-_UNSAFE_CUT = re.compile(r"\s\s|\s\Z")
+_UNSAFE_CUT = r"\s\s|\s\Z"
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 2,
@@ -110,13 +110,14 @@ class Encoder:
 
     The tokenizer never joins a single space or line end with what stands before it,
     so a text may be cut there and its words encoded by themselves. New words are
-    encoded together, one to a line, and their ids parted at the line ends. Special
-    tokens' names in a text are ordinary text.
+    encoded together, one to a line, and their ids parted at the line ends. A text that
+    names a special token gets that token's id there, as from the tokenizer itself.
     """
 
-    def __init__(self, file: str, most_words: int = 1_600_000):
+    def __init__(self, file: str, most_words: int = 800_000):
         self.tokenizer = Tokenizer.from_file(file)
-        self.tokenizer.encode_special_tokens = True
+        named = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.unsafe_cut = re.compile("|".join([_UNSAFE_CUT, *named]))
         self.line_end = self._ids("\n").tobytes()
         self.points = {point: self._ids(point).tobytes() for point in ",."}
         self.most_words = most_words
@@ -130,7 +131,7 @@ class Encoder:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
         for start in range(0, len(texts), TEXTS_AT_ONCE):
             group = [text or "" for text in texts[start:start + TEXTS_AT_ONCE]]
-            cut = [None if _UNSAFE_CUT.search(text) else [line.split(" ") for line in text.split("\n")]
+            cut = [None if self.unsafe_cut.search(text) else [line.split(" ") for line in text.split("\n")]
                    for text in group]
             lines = [line for text in cut if text for line in text]
             self._learn(self.first, {line[0] for line in lines}, "")
