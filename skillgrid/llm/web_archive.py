@@ -82,9 +82,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """
     records = spark.read.format("binaryFile").load(path).select("content").mapInArrow(_parse, _RECORD)
     responses = (records.where("record_type = 'response'")
-                 .groupBy(F.col("page_id").alias("refers_to"))
-                 .agg(F.max("payload_bytes").alias("original_bytes")))
-    return (records.join(responses, "refers_to", "left")
+                 .groupBy("payload_digest").agg(F.max("payload_bytes").alias("original_bytes")))
+    return (records.join(responses, "payload_digest", "left")
             .select("page_id", "url", "record_type", "payload_digest",
                     F.coalesce("payload_bytes", "original_bytes").alias("payload_bytes"), "refers_to"))
 
