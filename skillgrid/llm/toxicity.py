@@ -3,7 +3,7 @@
 The lexicon holds words and word stems that labelled toxic texts use far more than
 other texts. It is a trie; intersected with a Levenshtein automaton it becomes one
 automaton that reads a word once and tells which entry it is, up to one wrong,
-missing or extra letter. Each hit is then read in its context window: quoted terms
+missing or extra letter, or two neighbours swapped. Each hit is then read in its context window: quoted terms
 count less, terms beside an address ("you ...") more. A logistic model turns the
 hits of the whole text into a score.
 
@@ -62,20 +62,30 @@ class Automaton:
         self.start = self._closed({(0, 0)})
         self.steps = WordTable(self._step, 200_000)
 
-    def _closed(self, states: set[tuple[int, int]]) -> frozenset[tuple[int, int]]:
-        """With the states that one letter missing from the text leads to."""
+    def _closed(self, states: set[tuple]) -> frozenset[tuple]:
+        """With the states that one letter missing from the text leads to.
+
+        A state is a node and the errors so far, or the letter that must come next because
+        it was swapped with the one before.
+        """
         skipped = {(child, 1) for node, errors in states if not errors for child in self.children[node].values()}
         return frozenset(states | skipped)
 
-    def _step(self, key: tuple[frozenset, str]) -> frozenset[tuple[int, int]]:
+    def _step(self, key: tuple[frozenset, str]) -> frozenset[tuple]:
         states, letter = key
         out = set()
         for node, errors in states:
+            if isinstance(errors, str):
+                if errors == letter:
+                    out.add((node, 1))
+                continue
             if letter in self.children[node]:
                 out.add((self.children[node][letter], errors))
             if not errors:
                 out.add((node, 1))
                 out.update((child, 1) for child in self.children[node].values())
+                out.update((self.children[child][letter], skipped) for skipped, child in self.children[node].items()
+                           if letter in self.children[child])
         return self._closed(out)
 
     def find(self, word: str) -> tuple[str, int] | None:
@@ -86,7 +96,10 @@ class Automaton:
             if not states:
                 break
             stem = next((self.stem[n] for n, errors in states if not errors and n in self.stem), stem)
-        found = {errors: self.word[n] for n, errors in states if n in self.word}
+        found = {}
+        for node, errors in states:
+            if node in self.word:
+                found[errors] = min(found.get(errors, self.word[node]), self.word[node])
         if 0 in found:
             return found[0], 0
         if stem:
@@ -243,7 +256,7 @@ def toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") ->
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())],
                                              names=[*batch.schema.names, column])
 
-    kept = docs.drop(column)
+    kept = docs.drop(*(name for name in docs.columns if name.lower() == column.lower()))
     return kept.mapInArrow(score, StructType([*kept.schema, StructField(column, DoubleType())]))
 
 
@@ -256,7 +269,7 @@ def without_toxic(docs: DataFrame, labelled: DataFrame, labels: DataFrame,
                   threshold: float = THRESHOLD) -> DataFrame:
     """The rows of `docs` that score below `threshold` under a model of the `labelled` texts."""
     column = "toxicity"
-    while column in docs.columns:
+    while column in map(str.lower, docs.columns):
         column += "_"
     scored = toxicity(docs, fitted_model(labelled, labels), column)
     return scored.where(F.col(column) < threshold).select(docs.columns)
