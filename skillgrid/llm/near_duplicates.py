@@ -11,8 +11,10 @@
    verified links already connect are skipped.
 4. Connected components of the links give the groups.
 
-Large gatherings are cut into chunks, and each pair of chunks is one task's
-work, so no group is too large for a task and none is capped.
+Large gatherings are cut into chunks. A chunk is first compared with itself and with the
+gathering's smallest document, which links most members at once. Only members that
+stay apart from that document are compared with the other chunks. So no group is too large
+for a task and none is capped, and a group of near copies costs one text per copy.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ BATCH = 32
 # Shingles in a chunk of a gathering: about 8 MB as 64-bit hashes.
 CHUNK_SHINGLES = 1_000_000
 
+# A link of a and b; a alone is a member that is not linked with its hub.
+_LINK = "hub long, a long, b long"
 _SKETCH = "doc_id long, n_shingles long, set_key binary, bands array<long>"
 _MULTIPLIERS = (np.random.default_rng(20_011).integers(
     1, 2**32, BANDS * BAND_ROWS, dtype=np.uint64) | np.uint64(1)).astype(np.uint32)
@@ -58,10 +62,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     classes = (sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
                .groupBy("set_key").agg(F.min("doc_id").alias("class_id")))
     members = materialize(_gatherings(sketches, classes), "gatherings")
-    texts = rows_likely_in(docs.select(F.col("doc_id").alias("member"), "text"), members, "member")
-    tiles = _tiles(members).join(texts, "member")
-    links = tiles.groupBy("hub", "first", "second").applyInArrow(
-        _verifier(shingle_words, similarity, miss), "a long, b long")
+    texts = docs.select(F.col("doc_id").alias("member"), "text")
+
+    def verified(tiles: DataFrame, needed: DataFrame) -> DataFrame:
+        return (tiles.join(rows_likely_in(texts, needed, "member"), "member").groupBy("hub", "part", "chunk")
+                .applyInArrow(_verifier(shingle_words, similarity, miss), _LINK))
+
+    chunks = _chunks(members)
+    links = materialize(verified(_first_tiles(chunks), members), "links")
+    apart = links.where("b IS NULL").select("hub", F.col("a").alias("member"))
+    if not apart.isEmpty():
+        tiles = materialize(_further_tiles(chunks, apart), "tiles")
+        links = links.union(verified(tiles, tiles))
     grouped = (classes.join(connected_components(links), F.col("class_id") == F.col("node"), "left")
                .select("set_key", F.coalesce("component", "class_id").alias("component_id")))
     component = (F.when(F.col("n_shingles") == 0, F.col("doc_id"))
@@ -129,15 +141,31 @@ def _gatherings(sketches: DataFrame, classes: DataFrame) -> DataFrame:
     return banded.join(hubs, "band").groupBy("hub", "member").agg(F.max("n_shingles").alias("n_shingles"))
 
 
-def _tiles(members: DataFrame) -> DataFrame:
-    """Each pair of a gathering's chunks, with the members of both chunks."""
-    chunks = members.groupBy("hub").agg(
-        F.ceil(F.sum("n_shingles") / CHUNK_SHINGLES).cast("int").alias("chunks"))
-    return (members.join(chunks, "hub")
-            .withColumn("chunk", F.pmod(F.xxhash64("member"), F.col("chunks")).cast("int"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-            .select("hub", F.least("chunk", "other").alias("first"),
-                    F.greatest("chunk", "other").alias("second"), "member"))
+def _chunks(members: DataFrame) -> DataFrame:
+    """The members of each gathering with their chunk, and how many chunks there are."""
+    chunks = members.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / CHUNK_SHINGLES).cast("int").alias("chunks"))
+    return members.join(chunks, "hub").withColumn("chunk", F.pmod(F.xxhash64("member"), F.col("chunks")).cast("int"))
+
+
+def _first_tiles(chunks: DataFrame) -> DataFrame:
+    """Each chunk by itself, with the hub in all chunks."""
+    every = F.sequence(F.lit(0), F.col("chunks") - 1)
+    return chunks.select("hub", F.lit(0).alias("part"), "member", "chunks", F.lit(True).alias("apart"),
+                         F.explode(F.when(F.col("member") == F.col("hub"), every).otherwise(F.array("chunk"))).alias("chunk"))
+
+
+def _further_tiles(chunks: DataFrame, apart: DataFrame) -> DataFrame:
+    """Each part of the members that are `apart` from their hub, with each chunk of all members."""
+    apart = chunks.join(apart.distinct(), ["hub", "member"])
+    parts = apart.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / CHUNK_SHINGLES).cast("int").alias("parts"))
+    marked = chunks.join(parts, "hub").join(apart.select("hub", "member", F.lit(True).alias("apart")), ["hub", "member"], "left")
+    met = marked.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    meeting = (marked.where("apart").drop("chunk")
+               .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+               .withColumn("part", F.pmod(F.xxhash64("member", F.lit(1)), F.col("parts")).cast("int")))
+    # One chunk is enough in a tile: nothing more is asked about those that stay apart.
+    return (met.unionByName(meeting).groupBy("hub", "part", "chunk", "member")
+            .agg(F.lit(1).alias("chunks"), F.coalesce(F.max("apart"), F.lit(False)).alias("apart")))
 
 
 @cache
@@ -170,20 +198,28 @@ def _verifier(shingle_words: int, similarity: float, miss: float):
         sets = [shingles(word_hashes(words(texts[int(i)].as_py()), table), shingle_words) for i in order]
         # One byte of each minimum: the low bits, as the high ones are near zero.
         signatures = np.array([minima(s).astype(np.uint8) for s in sets])
-        links = np.array(linked(sets, signatures, similarity, miss), np.int64).reshape(-1, 2)
-        return pa.table({"a": ids[order][links[:, 0]], "b": ids[order][links[:, 1]]})
+        ids, apart, hub = ids[order], tile["apart"].to_numpy()[order], tile["hub"][0].as_py()
+        group = np.where(apart, np.arange(len(ids)), len(ids))
+        links = np.array(linked(sets, signatures, similarity, miss, group), np.int64).reshape(-1, 2)
+        a, b = ids[links[:, 0]], pa.array(ids[links[:, 1]])
+        if tile["chunks"][0].as_py() > 1:
+            left = ids[group != group[ids == hub][0]]
+            a, b = np.append(a, left), pa.concat_arrays([b, pa.nulls(len(left), pa.int64())])
+        return pa.table({"hub": np.full(len(a), hub), "a": a, "b": b})
     return verify
 
 
 def linked(sets: list[np.ndarray], signatures: np.ndarray, similarity: float,
-           miss: float) -> list[tuple[int, int]]:
-    """Links that connect all similar sets; pairs already connected are not compared."""
+           miss: float, group: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect all similar sets; pairs already connected are not compared.
+
+    `group` says which sets are connected from the start, and is kept up to date.
+    """
     needed = least_matches(similarity, miss, signatures.shape[1])
     sizes = np.array([len(s) for s in sets])
     starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
     _, codes = np.unique(np.concatenate(sets), return_inverse=True)
     marked = np.zeros(int(codes.max()) + 1, bool)
-    group = np.arange(len(sets))
     links = []
     for i in range(len(sets) - 1):
         rest = np.flatnonzero(group[i + 1:] != group[i]) + i + 1
