@@ -1,8 +1,8 @@
 """The main text of web pages, by composite text density.
 
 A page becomes a tree of elements. What its tags, classes or roles mark as menu,
-footer, advert, form, comment and the like is left out. Every other element gets a
-density: characters outside links for each tag. An element's score is the sum of
+footer, advert, form, comment and the like is left out, except where a class or id alone
+marks an element that holds most of the page's text. Every other element gets a density: characters outside links for each tag. An element's score is the sum of
 its children's densities, so a container of long paragraphs scores high and a list
 of links low. The element with the highest score holds the article. Parts of the
 article beside it are found with a threshold, the lowest density on the path from
@@ -12,6 +12,7 @@ that element up to the body.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html import unescape
 
 import pyarrow as pa
@@ -37,10 +38,22 @@ ROLES = frozenset("navigation banner contentinfo complementary search form dialo
 _WORDS = (r"ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|gdpr|"
           r"notice|notification|alert|popup|modal|overlay|newsletter|subscribe|subscription|signup|login|"
           r"menu|nav|navbar|navigation|breadcrumbs?|pagination|pager|toolbar|skip|sidebar|widgets?|related|"
-          r"recommended|share|sharing|social|comments?|commentlist|disqus|respond|replies|discussion|"
+          r"recommended|share|sharing|social|"
           r"header|masthead|footer|copyright|legal|disclaimer|search|form|hidden")
-_MARKED = re.compile(rf"(?:^|\s)(?!(?:has|with|no|is)[-_])(?:(?:{_WORDS})(?:[-_][^\s]*)?|[^\s]*[-_](?:{_WORDS}))(?=\s|$)",
-                     re.IGNORECASE)
+_COMMENT_WORDS = r"comments?|commentlist|disqus|respond|replies|discussion"
+
+
+def _named(words: str, not_before: str = "(?!)") -> re.Pattern:
+    return re.compile(rf"(?:^|\s)(?!(?:has|with|no|is)[-_])(?:(?:{words})(?!{not_before})(?:[-_][^\s]*)?|[^\s]*[-_](?:{words}))(?=\s|$)",
+                      re.IGNORECASE)
+
+
+_MARKED = _named(_WORDS)
+# Readers' comments can be longer than the article, so their length proves nothing.
+_COMMENTS = _named(_COMMENT_WORDS, "[-_](?:open|closed|enabled|disabled)")
+# What a class or id alone marks stays if it has this many characters outside links, and so
+# many times those of the rest of the page.
+LEAST_RESTORED, TIMES_REST = 500, 4
 _ATTRIBUTE = re.compile(r"""([^\s=/"']+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _TAG = re.compile(
@@ -49,10 +62,14 @@ _TAG = re.compile(
 
 
 class Element:
-    __slots__ = ("tag", "parent", "left_out", "chars", "link_chars", "tags", "score", "article", "chosen")
-
-    def __init__(self, tag: str, parent: Element | None, left_out: bool, article: bool):
-        self.tag, self.parent, self.left_out, self.article = tag, parent, left_out, article
+    __slots__ = ("tag", "parent", "left_out", "marked", "region", "linked", "chars", "link_chars", "tags", "score",
+                 "article", "chosen")
+
+    def __init__(self, tag: str, parent: Element | None, left_out: bool, marked: bool, article: bool):
+        self.tag, self.parent, self.left_out, self.marked, self.article = tag, parent, left_out, marked, article
+        # The marked element that this one is in or is itself; the root if there is none.
+        self.region = self if marked or parent is None else parent.region
+        self.linked = tag == "a" or parent is not None and parent.linked
         self.chars = self.link_chars = self.score = 0
         self.tags = 1
         self.chosen = False
@@ -67,9 +84,10 @@ def extract_text(html: str | None) -> str:
     elements, pieces = _parse(html or "")
     for element, text in pieces:
         if text and not element.left_out:
-            size = len(" ".join(text.split()))
-            element.chars += size
-            element.score += size
+            element.chars += len(" ".join(text.split()))
+    _leave_out_marked(elements)
+    for element in elements:
+        element.score = element.chars = 0 if element.left_out else element.chars
     # Children stand after their parents, so this reaches them first.
     for element in reversed(elements):
         if element.tag == "a":
@@ -92,6 +110,24 @@ def extract_text(html: str | None) -> str:
     return "\n".join(filter(None, (" ".join(line.split()) for line in lines)))
 
 
+def _leave_out_marked(elements: list[Element]) -> None:
+    """Leaves out what classes and ids mark, unless it holds most of the page's text."""
+    sizes = defaultdict(int)
+    for element in elements:
+        if not element.left_out and not element.linked:
+            sizes[element.region] += element.chars
+    rest = sizes.pop(elements[0], 0)
+    for region in sorted(sizes, key=sizes.get, reverse=True):
+        if region.marked and sizes[region] >= max(LEAST_RESTORED, TIMES_REST * rest):
+            # The marks around it are wrong as well.
+            while region.marked:
+                region.marked = False
+                rest += sizes.get(region, 0)
+                region = region.parent.region
+    for element in elements[1:]:
+        element.left_out = element.left_out or element.marked or element.parent.left_out
+
+
 def _choose(elements: list[Element]) -> None:
     """Marks the elements whose text belongs to the article."""
     best = max((e for e in elements if e.tag in CONTAINERS and not e.left_out), key=lambda e: e.score)
@@ -106,8 +142,9 @@ def _choose(elements: list[Element]) -> None:
     else:
         best.chosen = True
         threshold = min(e.density for e in path)
+        inside, around = set(path), set(path[1:])
         for element in elements:
-            if element.parent in path[1:] and element not in path and not element.left_out:
+            if element.parent in around and element not in inside and not element.left_out:
                 element.chosen = element.chars > 0 and element.density >= threshold
     for element in elements:
         if element.parent is not None and element.parent.chosen:
@@ -116,14 +153,14 @@ def _choose(elements: list[Element]) -> None:
 
 def _parse(html: str) -> tuple[list[Element], list[tuple[Element, str | None]]]:
     """All elements in page order, and the texts with their elements; None parts two blocks."""
-    root = Element("html", None, False, False)
-    elements, pieces, stack = [root], [], [root]
+    root = Element("html", None, False, False, False)
+    elements, pieces, opened = [root], [], OpenElements(root)
     at, end = 0, len(html)
     while at < end:
         tag = _TAG.search(html, at)
         text = html[at:tag.start() if tag else end]
         if text:
-            pieces.append((stack[-1], unescape(text)))
+            pieces.append((opened.stack[-1], unescape(text)))
         if not tag:
             break
         at = tag.end()
@@ -131,51 +168,64 @@ def _parse(html: str) -> tuple[list[Element], list[tuple[Element, str | None]]]:
             continue
         name = tag[2].lower()
         if name in BLOCKS:
-            pieces.append((stack[-1], None))
+            pieces.append((opened.stack[-1], None))
         elif name in ("br", "td", "th"):
-            pieces.append((stack[-1], " "))
+            pieces.append((opened.stack[-1], " "))
         if tag[1]:
-            _close(stack, {name}, ())
+            opened.close({name}, ())
             continue
         if name in BLOCKS:
-            _close(stack, {"p"}, ("table", "button"))
+            opened.close({"p"}, ("table", "button"))
         if name in ENDS:
-            _close(stack, ENDS[name], ("ul", "ol", "dl", "table", "select"))
-        parent = stack[-1]
-        marked, main = _marks(name, tag[3])
-        element = Element(name, parent, parent.left_out or marked, main)
+            opened.close(ENDS[name], ("ul", "ol", "dl", "table", "select"))
+        parent = opened.stack[-1]
+        element = Element(name, parent, *_marks(name, tag[3]))
+        element.left_out = element.left_out or parent.left_out
         elements.append(element)
         if name in RAW_TEXT:
             close = re.compile(rf"</{name}\b", re.IGNORECASE).search(html, at)
             at = close.start() if close else end
         if name not in VOID:
-            stack.append(element)
+            opened.add(element)
     return elements, pieces
 
 
-def _close(stack: list[Element], tags: set[str], within: tuple[str, ...]) -> None:
-    """Ends the innermost open element with one of `tags`, unless one of `within` is nearer."""
-    for i in range(len(stack) - 1, 0, -1):
-        if stack[i].tag in tags:
-            del stack[i:]
-            return
-        if stack[i].tag in within:
-            return
+class OpenElements:
+    """The elements that are open, outermost first, and where those of each tag are."""
+
+    def __init__(self, root: Element):
+        self.stack, self.places = [root], defaultdict(list)
+
+    def add(self, element: Element) -> None:
+        self.places[element.tag].append(len(self.stack))
+        self.stack.append(element)
+
+    def close(self, tags: set[str], within: tuple[str, ...]) -> None:
+        """Ends the innermost open element with one of `tags`, unless one of `within` is nearer."""
+        at = self._innermost(tags)
+        if at > self._innermost(within):
+            for element in self.stack[at:]:
+                self.places[element.tag].pop()
+            del self.stack[at:]
+
+    def _innermost(self, tags) -> int:
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=0)
 
 
-def _marks(name: str, attributes: str) -> tuple[bool, bool]:
-    """Whether an element is left out, and whether it is marked as the main text."""
+def _marks(name: str, attributes: str) -> tuple[bool, bool, bool]:
+    """Whether an element is left out, marked by its class or id only, and marked as the main text."""
     main = name in ("article", "main")
     if name in LEFT_OUT:
-        return True, False
+        return True, False, False
     if name in ("html", "body") or "=" not in attributes:
-        return False, main
+        return False, False, main
     values = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
-    role = values.get("role", "").lower()
+    role, names = values.get("role", "").lower(), (values.get("class", ""), values.get("id", ""))
     left_out = (role in ROLES or values.get("aria-hidden") == "true"
                 or bool(_HIDDEN.search(values.get("style", "")))
-                or name != "main" and any(_MARKED.search(values.get(key, "")) for key in ("class", "id")))
-    return left_out, (main or role == "main") and not left_out
+                or name != "main" and any(map(_COMMENTS.search, names)))
+    marked = not left_out and name != "main" and any(map(_MARKED.search, names))
+    return left_out, marked, (main or role == "main") and not left_out
 
 
 def main_text(pages: DataFrame) -> DataFrame:
