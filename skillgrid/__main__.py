@@ -9,9 +9,8 @@ Jobs:
   word-count       count the words of text files, write "word: count" lines
   ingest           load the source tables, quarantine rows missing a needed field
 
-The assignment table and the batch log are tables of the session's catalog, which
-other writes leave alone: they go under the paths given here. Lineage cuts go to the
-folder named by ``spark.checkpoint.dir`` (pass ``--checkpoint-dir`` only
+The assignment table and the batch log are tables of the session's catalog; other
+output goes under the paths given here.  Lineage cuts go to the folder named by ``spark.checkpoint.dir`` (pass ``--checkpoint-dir`` only
 where the cluster names none).
 """
 
