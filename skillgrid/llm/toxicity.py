@@ -14,7 +14,8 @@ scored in full.
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -149,7 +150,7 @@ def context_weight(words: list[str], at: int) -> float:
     return ADDRESSED if near & _ADDRESS else 1.0
 
 
-def learn_lexicon(toxic: list[str], clean: list[str]) -> Automaton:
+def learn_lexicon(toxic: Iterable[str], clean: Iterable[str]) -> Automaton:
     """Terms typical of the toxic texts.
 
     There, a term counts once for each pair of neighbours, so that many copies of
@@ -158,18 +159,21 @@ def learn_lexicon(toxic: list[str], clean: list[str]) -> Automaton:
     The typical words under a stem are entries too, since only whole words are found
     when misspelled.
     """
-    contexts, seen, plain = defaultdict(set), Counter(), Counter()
+    contexts, met, seen, plain = Counter(), set(), Counter(), Counter()
     for text in toxic:
         words = _bare_words(text)
-        for before, word, after in zip(["", *words], words, [*words[1:], ""]):
-            contexts[word].add(hash((before, after)))
+        for context in zip(["", *words], words, [*words[1:], ""]):
+            if hash(context) not in met:
+                met.add(hash(context))
+                contexts[context[1]] += 1
+    del met
     for text in clean:
         plain.update(_bare_words(text))
-    n_toxic, n_clean = sum(map(len, contexts.values())) + 1, plain.total() + 1
+    n_toxic, n_clean = contexts.total() + 1, plain.total() + 1
     uses = Counter()
-    for word, found in contexts.items():
+    for word, count in contexts.items():
         for term in _terms(word):
-            uses[term] += len(found)
+            uses[term] += count
     for word, count in plain.items():
         for term in _terms(word):
             if term in uses:
@@ -188,9 +192,9 @@ def learn_lexicon(toxic: list[str], clean: list[str]) -> Automaton:
         shorter = max((weights.get(term[:i] + "*", 0.0) for i in STEM_LETTERS if i < len(term)), default=0.0)
         if odds >= LEAST_LOG_ODDS and odds > shorter + 0.7:
             weights[term] = odds
-    for word, found in contexts.items():
+    for word, count in contexts.items():
         stems = [weights[term] for term in _terms(word)[1:] if term in weights]
-        if stems and word not in weights and len(found) > 1 and log_odds(word) >= LEAST_LOG_ODDS:
+        if stems and word not in weights and count > 1 and log_odds(word) >= LEAST_LOG_ODDS:
             weights[word] = max(stems)
     automaton = Automaton(weights)
     automaton.known = frozenset(word for word in plain if (hit := automaton.find(word)) and hit[1])
@@ -205,16 +209,23 @@ def _terms(word: str) -> list[str]:
     return [word, *(word[:i] + "*" for i in STEM_LETTERS if i < len(word))] if len(word) > 2 else []
 
 
-def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
+def fit(texts: list[str] | pa.ChunkedArray, toxic: list[int]) -> ToxicityModel:
     """Lexicon from the even rows, logistic model from the odd ones; no row serves both."""
-    rows = [(text or "", label) for text, label in zip(texts, toxic)]
     model = ToxicityModel()
-    if not any(label for _, label in rows[::2]) or len({label for _, label in rows[1::2]}) < 2:
+    if not any(toxic[::2]) or len(set(toxic[1::2])) < 2:
         return model
-    model.lexicon = learn_lexicon([t for t, y in rows[::2] if y], [t for t, y in rows[::2] if not y])
+
+    def chosen(first: int, labels: tuple[int, ...]) -> Iterator[str]:
+        # One text at a time, as all of them take much more room as Python strings.
+        for row in range(first, len(toxic), 2):
+            if toxic[row] in labels:
+                text = texts[row]
+                yield (text.as_py() if isinstance(text, pa.Scalar) else text) or ""
+
+    model.lexicon = learn_lexicon(chosen(0, (1,)), chosen(0, (0,)))
     table = model.table()
-    x = np.array([model.features(text, table) for text, _ in rows[1::2]])
-    y = np.array([label for _, label in rows[1::2]], float)
+    x = np.array([model.features(text, table) for text in chosen(1, (0, 1))])
+    y = np.array(toxic[1::2], float)
     beta, penalty = np.zeros(x.shape[1]), np.diag([0.0] + [0.1] * (x.shape[1] - 1)) + 1e-6 * np.eye(x.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
@@ -226,15 +237,15 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
     return model
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, held_out: Column) -> tuple[list[str], list[int]]:
+def labelled_sample(docs: DataFrame, labels: DataFrame, held_out: Column) -> tuple[pa.ChunkedArray, list[int]]:
     """Texts and labels of at most MOST_TOXIC + MOST_CLEAN rows that are not held out."""
     order = F.xxhash64("doc_id")
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").where(~held_out)
     chosen = [known.where(F.col("toxic") == label).select("doc_id", "toxic").distinct().orderBy(order).limit(most)
               for label, most in ((1, MOST_TOXIC), (0, MOST_CLEAN))]
     rows = (docs.select("doc_id", "text").join(chosen[0].union(chosen[1]), "doc_id")
-            .orderBy(order, "toxic", "text").select("text", "toxic").toPandas())
-    return rows["text"].tolist(), rows["toxic"].tolist()
+            .orderBy(order, "toxic", "text").select("text", F.col("toxic").cast("int")).toArrow())
+    return rows["text"], rows["toxic"].to_pylist()
 
 
 def held_out(doc_id: Column) -> Column:
