@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillgrid.functions import temporal
+from skillgrid.functions.codes import usable_code
 from skillgrid.schemas import ASSIGNMENT_COLUMNS, ASSIGNMENT_KEY
 from skillgrid.sources.tables import Tables
 
@@ -185,3 +186,25 @@ def run_assignment_drift(spark: SparkSession, tables_dir: str, as_of: str = AS_O
     t = _t(spark, tables_dir)
     return assignment_drift(t.ds_skill_group_assignment, t.batch_job_instance_log,
                             run_skill_group_matches(spark, tables_dir, as_of, days), as_of, days)
+
+
+def requirement_at_assignment(assignments: DataFrame, mapping: DataFrame) -> DataFrame:
+    """The requirement versions of each assignment's group that were in force while it was valid.
+
+    ``from_ts`` to ``to_ts`` is the time that both share, ends included.  A group has few
+    versions, so assignments meet all of theirs by an equi-join on the group.
+    """
+    versions = (mapping.where(F.col("effective_end_ts").isNotNull() & usable_code("skill_type_cd"))
+                .select("skill_group_id", "skill_type_cd", F.col("effective_start_ts").alias("requirement_start_ts"),
+                        F.col("effective_end_ts").alias("requirement_end_ts")).distinct())
+    return (assignments.join(versions, "skill_group_id")
+            .select("ds_skill_group_assignment_id", "skill_group_id", "skill_type_cd", "requirement_start_ts",
+                    "requirement_end_ts",
+                    F.greatest("effective_start_ts", "requirement_start_ts").alias("from_ts"),
+                    F.least("effective_end_ts", "requirement_end_ts").alias("to_ts"))
+            .where("from_ts <= to_ts"))
+
+
+def run_requirement_at_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return requirement_at_assignment(t.ds_skill_group_assignment, t.skill_group_mapping)

@@ -10,6 +10,7 @@
 * :func:`close_duplicate_assignments` - keep the earliest open row of each key
   and close the others; :func:`close_repeated_assignments` returns the closed ones.
 * :func:`roll_back_assignments` - undo everything done after an instant.
+* :func:`archive_assignments` - move past work days to an archive.
 
 Every job reads the clock once (``as_of``) and writes the match rows to the
 shared checkpoint folder before numbering them, so a lost executor re-reads
@@ -221,3 +222,25 @@ def roll_back_assignments(spark: SparkSession, target: str,
                           if c in before else c for c in schemas.ASSIGNMENT_COLUMNS)))
     store.change_assignments(spark, target, restored, batches)
     return store.read_assignments(spark, target)
+
+
+def archive_assignments(spark: SparkSession, target: str, archive: str,
+                        as_of: str | dt.datetime = AS_OF) -> DataFrame:
+    """Move the rows of work days before ``as_of`` to the table ``archive``, split by month.
+
+    The rows are archived first and leave the live table afterwards.  A run that stopped
+    in between is repeated: rows already in the archive are not added again.  Returns the
+    rows of both tables with ``archived``.
+    """
+    past = F.coalesce(F.col("effective_dt") < temporal.date_lit(as_of), F.lit(False))
+    table = store.read_assignments(spark, target)
+    moved = table.where(past).withColumn("month", F.date_format("effective_dt", "yyyy-MM"))
+    if versions.table_exists(spark, archive):
+        known = spark.table(archive).select("ds_skill_group_assignment_id")
+        versions.append_rows(moved.join(known, "ds_skill_group_assignment_id", "left_anti"), archive)
+    else:
+        versions.replace_table(moved, archive, ["month"])
+    if not moved.isEmpty():
+        versions.replace_table(table.where(~past), target, [store.PARTITION])
+    live, archived = store.read_assignments(spark, target), store.read_assignments(spark, archive)
+    return live.withColumn("archived", F.lit(False)).unionByName(archived.withColumn("archived", F.lit(True)))

@@ -7,10 +7,11 @@ reducer.  Splitting is the JVM regex ``\\p{L}+``; no Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skillgrid.functions.text import words
+from skillgrid.session import materialize
 from skillgrid.sources.tables import Tables
 
 # Relative standard error of the distinct-word sketch: 0.5% keeps a 2% bound
@@ -120,6 +121,38 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Tables(spark, tables_dir).text_lines
 
 
+def word_associations(lines: DataFrame, text: str = "value", reach: int = 5, min_count: int = 5,
+                      min_score: float = 10.83) -> DataFrame:
+    """Ordered pairs of words up to ``reach`` apart that occur together more than by chance.
+
+    ``score`` is the log-likelihood ratio of the pair's two-by-two table.  How many pairs a
+    word begins or ends follows from its places in the lines, so only pairs are counted
+    as pairs, and rare ones are dropped before they meet those totals.
+    """
+    found = lines.select(words(text).alias("ws"))
+    size = F.size("ws")
+    placed = found.select(F.posexplode("ws").alias("at", "word"), size.alias("size"))
+    totals = (placed.groupBy("word")
+              .agg(F.sum(F.least(F.lit(reach), F.col("size") - F.col("at") - 1)).alias("begins"),
+                   F.sum(F.least(F.lit(reach), F.col("at"))).alias("ends")).transform(materialize))
+    total = F.lit(totals.agg(F.sum("begins")).first()[0]).cast("double")
+    pair = F.explode(F.flatten(F.transform("ws", lambda first, at: F.transform(
+        F.slice("ws", at + 2, F.lit(reach)), lambda second: F.struct(first.alias("first_word"), second.alias("second_word"))))))
+    pairs = (found.select(pair.alias("pair")).groupBy("pair.first_word", "pair.second_word")
+             .agg(F.count("*").alias("pair_count")).where(F.col("pair_count") >= min_count))
+    cells = (pairs.join(totals.select(F.col("word").alias("first_word"), "begins"), "first_word")
+             .join(totals.select(F.col("word").alias("second_word"), "ends"), "second_word"))
+    both, row, column = (F.col(c).cast("double") for c in ("pair_count", "begins", "ends"))
+
+    def cell(seen: Column, in_row: Column, in_column: Column) -> Column:
+        return F.when(seen == 0, 0.0).otherwise(seen * F.log(seen * total / (in_row * in_column)))
+
+    score = 2 * (cell(both, row, column) + cell(row - both, row, total - column)
+                 + cell(column - both, total - row, column) + cell(total - row - column + both, total - row, total - column))
+    return (cells.select("first_word", "second_word", "pair_count", (row * column / total).alias("expected"), score.alias("score"))
+            .where((F.col("pair_count") > F.col("expected")) & (F.col("score") >= min_score)))
+
+
 def run_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return word_count(_lines(spark, tables_dir))
 
@@ -155,3 +188,7 @@ def run_approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame
 def run_approx_heavy_hitter_words(spark: SparkSession, tables_dir: str, phi: float = 0.001,
                                   eps: float = 0.0001) -> DataFrame:
     return heavy_hitter_words(_lines(spark, tables_dir), phi, eps)
+
+
+def run_word_associations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return word_associations(Tables(spark, tables_dir).text_lines)

@@ -21,6 +21,8 @@ from skillgrid.sources.tables import Tables
 AS_OF = temporal.DEFAULT_AS_OF
 DAYS = temporal.DEFAULT_DAYS
 MEMBERS_SKETCH_BITS = 14
+# Items that a quantile sketch keeps at each level; ranks are then off by about 0.3%.
+DELAY_SKETCH_ITEMS = 1000
 
 
 def late_supply_rows(supply: DataFrame, skills: DataFrame) -> DataFrame:
@@ -48,6 +50,34 @@ def duplicate_current_supply(supply: DataFrame) -> DataFrame:
             .where(F.col("current_rows") > 1))
 
 
+def load_delay_quantiles(supply: DataFrame) -> DataFrame:
+    """Median, 99th percentile and greatest delay from a work day to the loading of its rows.
+
+    Per stream and day, and per stream and month.  Each day's delays become a quantile
+    sketch of bounded size; a month merges those of its days and reads no row again.
+    """
+    time = F.hour("last_updt_ts") * 3600 + F.minute("last_updt_ts") * 60 + F.second("last_updt_ts")
+    delay = F.datediff(F.to_date("last_updt_ts"), "effective_dt").cast("bigint") * 86400 + time
+    days = (supply.where(F.col("effective_dt").isNotNull())
+            .select("demand_stream_id", "effective_dt", delay.alias("delay"))
+            .groupBy("demand_stream_id", "effective_dt")
+            .agg(F.count(F.lit(1)).alias("row_count"), F.max("delay").alias("max_delay_s"),
+                 F.kll_sketch_agg_bigint("delay", F.lit(DELAY_SKETCH_ITEMS)).alias("sketch"))
+            .transform(materialize))
+    months = (days.groupBy("demand_stream_id", F.trunc("effective_dt", "month").alias("period_start"))
+              .agg(F.sum("row_count").alias("row_count"), F.max("max_delay_s").alias("max_delay_s"),
+                   F.kll_merge_agg_bigint("sketch", F.lit(DELAY_SKETCH_ITEMS)).alias("sketch")))
+    periods = (days.withColumnRenamed("effective_dt", "period_start").withColumn("grain", F.lit("day"))
+               .unionByName(months.withColumn("grain", F.lit("month"))))
+    quantiles = {name: F.kll_sketch_get_quantile_bigint("sketch", F.lit(p)).alias(name)
+                 for name, p in (("p50_delay_s", 0.5), ("p99_delay_s", 0.99))}
+    return periods.select("demand_stream_id", "grain", "period_start", "row_count", *quantiles.values(), "max_delay_s")
+
+
+def run_load_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_delay_quantiles(Tables(spark, tables_dir).demand_stream_supply)
+
+
 def multi_stream_members(supply: DataFrame) -> DataFrame:
     """Member-days supplied (current rows) to two or more streams."""
     current = supply.where(temporal.is_current() & F.col("demand_stream_id").isNotNull()

@@ -18,6 +18,9 @@ from pyspark.sql import types as T
 def write_batch(rows: DataFrame, path: str, checkpoint_path: str, batch: int, partition_by: tuple[str, ...] = ()) -> None:
     """Write a micro-batch's rows, which a replay of it must repeat, to the table at ``path``."""
     stream = hashlib.sha256(checkpoint_path.encode()).hexdigest()[:16]
+    if partition_by:
+        # One file for each partition, not one from every task.
+        rows = rows.repartition(*partition_by)
     (rows.withColumn("micro_batch", F.lit(f"{stream}-{batch:010d}")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by, "micro_batch").parquet(path))
 

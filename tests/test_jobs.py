@@ -287,3 +287,25 @@ def test_rollback_restores_the_table_of_an_instant(spark, target):
     for _ in range(2):
         rows = assignment_job.roll_back_assignments(spark, target, LOADED)
         assert sorted(map(tuple, rows.collect())) == before
+
+
+@pytest.mark.parametrize("switches", [0, 1, 2])
+def test_archiving_stopped_midway_loses_and_doubles_nothing(spark, target, monkeypatch, switches):
+    archive, before = f"archive_{uuid.uuid4().hex}", keys(store.read_assignments(spark, target))
+    switch, made = store.versions.point_readers, []
+
+    def stop(*args):
+        if len(made) == switches:
+            raise Stopped
+        made.append(switch(*args))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store.versions, "point_readers", stop)
+        try:
+            assignment_job.archive_assignments(spark, target, archive, AS_OF)
+        except Stopped:
+            assert switches < 2
+    for as_of, archived in ((AS_OF, {502}), (AS_OF, {502}), (dt.datetime(2024, 1, 3), {500, 502})):
+        rows = assignment_job.archive_assignments(spark, target, archive, as_of)
+        assert keys(rows) == before
+        assert {r.ds_skill_group_assignment_id for r in rows.where("archived").collect()} == archived

@@ -59,7 +59,8 @@ def test_corpus_totals(spark):
 
 def test_top_k_breaks_ties_by_word(spark):
     got = [(r["rank"], r.word) for r in wordcount.top_k_words(lines_df(spark), 3).collect()]
-    assert [w for _, w in got] == ["cat", "STRASSE", "Straße"] or got[0][1] == "cat"
+    counts = Counter(word for line in LINES for word in python_words(line))
+    assert [w for _, w in got] == sorted(counts, key=lambda w: (-counts[w], w.encode()))[:3]
     assert [k for k, _ in got] == [1, 2, 3]
 
 
