@@ -73,7 +73,8 @@ def pack(docs: DataFrame, block_words: int) -> DataFrame:
     before = Window.partitionBy("key", "lane").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
     placed = materialize(
         sizes.join(lanes, "key").withColumn("lane", F.pmod(F.xxhash64("row"), F.col("lanes")))
-        .withColumn("start", F.coalesce(F.sum("size").over(before), F.lit(0))), "lanes")
+        # Else the lanes of a source would stay in the task that joined them.
+        .repartition("key", "lane").withColumn("start", F.coalesce(F.sum("size").over(before), F.lit(0))), "lanes")
     earlier = Window.partitionBy("key").orderBy("lane").rowsBetween(Window.unboundedPreceding, -1)
     blocks = F.ceil(F.max(F.col("start") + F.col("size")) / block_words)
     offsets = (placed.groupBy("key", "lane").agg(blocks.alias("blocks"))
