@@ -35,8 +35,9 @@ MATCH_SCHEMA = T.StructType(
     + [T.StructField(c, T.LongType(), True) for c in assignment.MATCH_COLUMNS[1:]])
 
 
-def _events(spark: SparkSession, supply_dir: str, skills_dir: str,
-            files_per_batch: int | None) -> DataFrame:
+def arriving_rows(spark: SparkSession, supply_dir: str, skills_dir: str,
+                  files_per_batch: int | None) -> DataFrame:
+    """Both row streams as one; ``kind`` is supply or skill."""
     def reader(schema):
         r = spark.readStream.schema(schema)
         return r.option("maxFilesPerTrigger", int(files_per_batch)) if files_per_batch else r
@@ -50,24 +51,32 @@ def _events(spark: SparkSession, supply_dir: str, skills_dir: str,
     return supply.unionByName(skills)
 
 
+def receive_rows(spark: SparkSession, batch: DataFrame, number: int, work_dir: str, checkpoint_path: str,
+                 as_of: str | dt.datetime, days: int) -> tuple[DataFrame, DataFrame]:
+    """Store a batch's usable rows; returns all supply and skill rows received so far for
+    the member-days that the batch touches."""
+    received = {"supply": schemas.DEMAND_STREAM_SUPPLY, "skill": schemas.DEMAND_STREAM_SUPPLY_SKILL}
+    usable = batch.where(temporal.is_current() & temporal.in_horizon(as_of, days)
+                         & F.col("team_member_id").isNotNull()).transform(materialize)
+    touched = usable.select(*KEYS).distinct()
+    # No more than the horizon has.
+    touched_days = [row[0] for row in touched.select("effective_dt").distinct().collect()]
+    rows = []
+    for kind, schema in received.items():
+        path = f"{work_dir}/received_{kind}"
+        write_batch(usable.where(F.col("kind") == kind).select(*schema.names), path, checkpoint_path, number,
+                    ("effective_dt",))
+        rows.append(read_batches(spark, path, schema).where(F.col("effective_dt").isin(touched_days))
+                    .join(touched, KEYS, "left_semi"))
+    return tuple(rows)
+
+
 def process_batch(spark: SparkSession, batch: DataFrame, number: int, links: DataFrame,
                   mapping: DataFrame, work_dir: str, checkpoint_path: str,
                   as_of: str | dt.datetime, days: int) -> None:
-    received = {"supply": schemas.DEMAND_STREAM_SUPPLY, "skill": schemas.DEMAND_STREAM_SUPPLY_SKILL}
     with temporary_tables(spark):
-        usable = batch.where(temporal.is_current() & temporal.in_horizon(as_of, days)
-                             & F.col("team_member_id").isNotNull()).transform(materialize)
-        touched = usable.select(*KEYS).distinct()
-        # No more than the horizon has.
-        touched_days = [row[0] for row in touched.select("effective_dt").distinct().collect()]
-        rows = {}
-        for kind, schema in received.items():
-            path = f"{work_dir}/received_{kind}"
-            write_batch(usable.where(F.col("kind") == kind).select(*schema.names), path, checkpoint_path, number,
-                        ("effective_dt",))
-            rows[kind] = (read_batches(spark, path, schema).where(F.col("effective_dt").isin(touched_days))
-                          .join(touched, KEYS, "left_semi"))
-        matches = assignment.skill_group_matches(links, mapping, rows["supply"], rows["skill"], as_of, days)
+        rows = receive_rows(spark, batch, number, work_dir, checkpoint_path, as_of, days)
+        matches = assignment.skill_group_matches(links, mapping, *rows, as_of, days)
         write_batch(matches, f"{work_dir}/matches", checkpoint_path, number)
 
 
@@ -76,7 +85,7 @@ def start_match_stream(spark: SparkSession, links: DataFrame, mapping: DataFrame
                        as_of: str | dt.datetime = temporal.DEFAULT_AS_OF,
                        days: int = temporal.DEFAULT_DAYS, files_per_batch: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
-    writer = (_events(spark, supply_dir, skills_dir, files_per_batch).writeStream
+    writer = (arriving_rows(spark, supply_dir, skills_dir, files_per_batch).writeStream
               .foreachBatch(lambda df, batch: process_batch(spark, df, batch, links, mapping, work_dir,
                                                             checkpoint_path, as_of, days))
               .option("checkpointLocation", checkpoint_path))
