@@ -11,8 +11,12 @@ beside the exact counts of the words that have these bits. No worker needs all o
 texts are scored in chunks, which send their distinct words and bigrams to the parts and
 get the counts back.
 
-Probability of a word w after h: (c(h, w) + m P(w)) / (c(h) + m), where P(w) is the
-smoothed share of w among all training tokens.
+Probability of a word w after h: (c(h, w) + m P(w)) / (c(h) + e(h) + m), where P(w) is the
+smoothed share of w among all training tokens. The filter takes a fixed share of all unseen
+bigrams for seen ones, which in a large vocabulary are many words after each h. So c(h, w) is
+the count times the chance that the pair did occur, given how frequent both words are, and
+e(h) is what false hits are still expected to add. The probabilities of all words after h
+therefore sum to 1 at most, whatever the size of the vocabulary.
 """
 
 from __future__ import annotations
@@ -30,12 +34,15 @@ from pyspark.sql import functions as F
 from skillgrid.llm.text import hash_table, mix, word_hashes, words
 from skillgrid.session import materialize
 
-# With these, an unseen n-gram passes for a member of a level in 0.7% of cases.
-GRAM_BITS, PROBES = 12, 4
-SMOOTHING, CONTEXT_WEIGHT = 0.1, 100.0
+GRAM_BITS, PROBES = 16, 4
+# How often an unseen n-gram passes for a member of a level: 0.24%.
+FALSE_SHARE = (1 - np.exp(-PROBES / GRAM_BITS)) ** PROBES
+SMOOTHING, CONTEXT_WEIGHT = 0.1, 300.0
+# Seen pairs are this much more frequent than their words' frequencies alone explain.
+PAIR_LIFT = 3.0
 LEAST_PARTS = 1024
-# Tokens that a task counts before it passes the counts on, and about as many as a part stands for.
-TASK_TOKENS, PART_TOKENS = 4_000_000, 4_000_000
+# Tokens that a task counts before it passes the counts on, and bytes of text that a part stands for.
+TASK_TOKENS, PART_BYTES = 4_000_000, 2**24
 SCORED_TOKENS = 1_000_000
 
 # A text ends with this token, which is no word. It also stands before the first word.
@@ -89,6 +96,42 @@ class LogFrequencyFilter:
         return _least_counts(self.levels(grams))
 
 
+@dataclass
+class Probabilities:
+    """Turns counts into probabilities. `spectrum` has the number of words and of their tokens
+    for each power of two that a word's count reaches."""
+
+    spectrum: list[tuple[int, int]]
+
+    def __post_init__(self):
+        self.words, self.tokens = (sum(column) for column in zip(*self.spectrum)) if self.spectrum else (0, 0)
+
+    def share(self, counts: np.ndarray) -> np.ndarray:
+        """Of all tokens, those that are words with these counts, smoothed."""
+        return (counts + SMOOTHING) / (self.tokens + SMOOTHING * (self.words + 1))
+
+    def pairs(self, levels: np.ndarray, before: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Expected count of pairs found in so many levels, of words with these counts."""
+        odds = PAIR_LIFT * before * counts / max(self.tokens, 1)
+        true = odds / (odds + FALSE_SHARE ** np.maximum(levels, 1).astype(float))
+        return np.minimum(_least_counts(levels), np.minimum(before, counts)) * true
+
+    def false_pairs(self, before: np.ndarray) -> np.ndarray:
+        """What false hits add to the pairs of a word with this count and all others."""
+        added = np.zeros(len(before))
+        for words_, tokens_ in self.spectrum:
+            for level in (1, 2, 3):
+                hits = words_ * FALSE_SHARE ** level
+                added += hits * self.pairs(np.array(level), before, np.array(tokens_ / words_))
+        return added
+
+    def after(self, levels: np.ndarray, before: np.ndarray, counts: np.ndarray,
+              false_pairs: np.ndarray) -> np.ndarray:
+        """Probability of words with these counts after the words before them."""
+        return ((self.pairs(levels, before, counts) + CONTEXT_WEIGHT * self.share(counts))
+                / (before + false_pairs + CONTEXT_WEIGHT))
+
+
 def _places(grams: np.ndarray, level: int, probe: int, size: int) -> np.ndarray:
     mixed = (grams * _ODD[level, probe]) >> np.uint64(32)
     return ((mixed * np.uint64(size)) >> np.uint64(32)).astype(np.int64)
@@ -107,18 +150,20 @@ class LanguageModel:
 
     parts: DataFrame
     n_parts: int
-    tokens: int
-    words: int
+    probabilities: Probabilities
 
 
 def train(docs: DataFrame) -> LanguageModel:
     """Counts words and bigrams of all texts of `docs` (text); NULL is an empty text."""
-    n_parts = LEAST_PARTS << (docs.count() * 1000 // (PART_TOKENS * LEAST_PARTS)).bit_length()
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_parts = LEAST_PARTS << (size // (PART_BYTES * LEAST_PARTS)).bit_length()
     counted = (docs.select("text").mapInArrow(_count(n_parts), "part int, word boolean, grams binary, counts binary")
                .repartition("part").sortWithinPartitions("part", "word"))
-    parts = materialize(counted.mapInArrow(_merge, f"{_PART}, n_words long, n_tokens long"), "language-model")
-    size, total = parts.agg(F.sum("n_words"), F.sum("n_tokens")).first()
-    return LanguageModel(parts.drop("n_words", "n_tokens"), n_parts, total or 0, size or 0)
+    parts = materialize(counted.mapInArrow(_merge, f"{_PART}, spectrum array<struct<words: long, tokens: long>>"),
+                        "language-model")
+    spectrum = (parts.select(F.posexplode("spectrum")).where("col.words > 0")
+                .groupBy("pos").agg(F.sum("col.words"), F.sum("col.tokens")).orderBy("pos").collect())
+    return LanguageModel(parts.drop("spectrum"), n_parts, Probabilities([tuple(row)[1:] for row in spectrum]))
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -133,7 +178,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 .repartition("part").sortWithinPartitions("part", F.asc_nulls_first("chunk"))
                 .mapInArrow(_answer, _CHUNK))
     return (answered.repartition("chunk").sortWithinPartitions("chunk", "part")
-            .mapInArrow(_scorer(model.tokens, model.words),
+            .mapInArrow(_scorer(model.probabilities),
                         "doc_id long, n_tokens long, n_known long, base_score double, score double"))
 
 
@@ -148,7 +193,7 @@ def run_language_model(spark: SparkSession, tables: str) -> DataFrame:
     model = train(docs.where(~held_out(F.col("doc_id"))))
     return score(docs, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known",
-        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+        F.lit(model.probabilities.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 _PART = "part int, words binary, counts binary, bits binary, sizes array<long>"
@@ -234,15 +279,17 @@ def _added(parts: list[tuple[np.ndarray, bytes]]) -> tuple[np.ndarray, np.ndarra
 def _merge(batches):
     """Merges the counts of each part: its words with their counts, and its bigrams' filter."""
     schema = {"part": pa.int32(), "words": pa.binary(), "counts": pa.binary(), "bits": pa.binary(),
-              "sizes": pa.list_(pa.int64()), "n_words": pa.int64(), "n_tokens": pa.int64()}
+              "sizes": pa.list_(pa.int64()),
+              "spectrum": pa.list_(pa.struct({"words": pa.int64(), "tokens": pa.int64()}))}
     for part, rows in groupby(_rows(batches), key=lambda row: row[0]):
         found = {False: [], True: []}
         for _, is_word, grams, counts in rows:
             found[is_word].append((_unpacked(grams, is_word), counts))
         pairs = LogFrequencyFilter.of(*_added(found[False]))
         keys, counts = _added(found[True])
-        yield _batch([(part, keys.tobytes(), counts.tobytes(), pairs.bits.tobytes(), pairs.sizes,
-                       len(keys), int(counts.sum()))], schema)
+        power = np.frexp(counts)[1]
+        spectrum = [{"words": n, "tokens": int(counts[power == i].sum())} for i, n in enumerate(np.bincount(power))]
+        yield _batch([(part, keys.tobytes(), counts.tobytes(), pairs.bits.tobytes(), pairs.sizes, spectrum)], schema)
 
 
 _CHUNK_TYPES = {"part": pa.int32(), "chunk": pa.int64(), "word": pa.bool_(), "grams": pa.binary(),
@@ -307,7 +354,7 @@ def _answer(batches):
             yield _batch(out, _CHUNK_TYPES)
 
 
-def _scorer(n_tokens: int, n_words: int):
+def _scorer(probabilities: Probabilities):
     schema = {"doc_id": pa.int64(), "n_tokens": pa.int64(), "n_known": pa.int64(),
               "base_score": pa.float64(), "score": pa.float64()}
 
@@ -322,13 +369,14 @@ def _scorer(n_tokens: int, n_words: int):
                     answers[is_word].append(grams)
             lengths = np.array(lengths)
             places = np.frombuffer(pa.decompress(packed, 4 * int(lengths.sum()), "zstd"), np.int32)
-            counts = np.frombuffer(b"".join(answers[True]), np.int64)[places]
+            known = np.frombuffer(b"".join(answers[True]), np.int64)
+            counts = known[places]
             _, pair_places = np.unique(bigrams(_unpacked(keys, True)[places]), return_inverse=True)
-            pairs = _least_counts(np.frombuffer(b"".join(answers[False]), np.uint8))[pair_places]
-            share = (counts + SMOOTHING) / (n_tokens + SMOOTHING * (n_words + 1))
+            levels = np.frombuffer(b"".join(answers[False]), np.uint8)[pair_places]
+            share = probabilities.share(counts)
             # The last token of a chunk is an end, as is the one before its first word.
-            before = np.roll(counts, 1)
-            score = np.log10((pairs + CONTEXT_WEIGHT * share) / (np.maximum(before, pairs) + CONTEXT_WEIGHT))
+            score = np.log10(probabilities.after(levels, np.roll(counts, 1), counts,
+                                                 np.roll(probabilities.false_pairs(known)[places], 1)))
             starts = np.cumsum(lengths) - lengths
             columns = [doc_ids, lengths, *(np.add.reduceat(values, starts) for values in
                                            ((counts > 0).astype(np.int64), np.log10(share), score))]
