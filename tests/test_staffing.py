@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import itertools
 from collections import Counter
+from datetime import timedelta
+from random import Random
 
 import pytest
 
@@ -42,6 +44,33 @@ def test_crew_drops_members_the_others_replace(spark):
     assert ([m.team_member_id for m in row.crew], row.missing) == ([2, 3], [])
 
 
+def test_two_members_take_the_place_of_three(spark):
+    held = {1: "ABCDEFG", 2: "HIJKLMN", 3: "ABCDHIJK", 4: "EFLM", 5: "GN"}
+    row, = staffing.minimum_crew_cover(*crew_tables(spark, "ABCDEFGHIJKLMN", held), AS_OF, 1).collect()
+    assert (sorted(m.team_member_id for m in row.crew), row.missing, row.smallest) == ([1, 2], [], True)
+
+
+def test_crews_said_to_be_smallest_are(spark):
+    random = Random(4)
+    held = {(m, day): random.sample("ABCDEFGHIJKL", random.randint(1, 5)) for day in range(40) for m in range(9)}
+    links, mapping, *_ = crew_tables(spark, "ABCDEFGHIJKL", {0: "A"})
+    dates = [DAY + timedelta(days=i) for i in range(40)]
+    supply = spark.createDataFrame([(1, m, dates[day], OPEN, LOADED) for m, day in held], schemas.DEMAND_STREAM_SUPPLY)
+    skills = spark.createDataFrame([(m, dates[day], c, OPEN, LOADED) for (m, day), codes in held.items() for c in codes],
+                                   schemas.DEMAND_STREAM_SUPPLY_SKILL)
+    rows = staffing.minimum_crew_cover(links, mapping, supply, skills, AS_OF, 40).collect()
+    assert len(rows) == 40
+    for row in rows:
+        day = dates.index(row.effective_dt)
+        sets = [set(held[m, day]) for m in range(9)]
+        every = set().union(*sets)
+        least = next(n for n in range(10) for some in itertools.combinations(sets, n) if set().union(*some) == every)
+        assert set().union(*(held[m.team_member_id, day] for m in row.crew)) == every
+        assert set(row.missing) == set("ABCDEFGHIJKL") - every
+        assert len(row.crew) == least if row.smallest else len(row.crew) >= least
+    assert sum(row.smallest for row in rows) > 20
+
+
 def test_crew_on_golden_rows(tables):
     got = {(r.demand_stream_id, r.effective_dt): ([m.team_member_id for m in r.crew], r.missing)
            for r in staffing.minimum_crew_cover(*tables, AS_OF, 84).collect()}
