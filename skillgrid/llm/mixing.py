@@ -121,7 +121,8 @@ def mix(docs: DataFrame, block_words: int = 2048, seed: int = 0) -> tuple[DataFr
     blocks = pieces.groupBy("source").agg((F.max("block") + 1).alias("n_blocks"))
     times = (draw(blocks, targets, seed).groupBy("shard", "source", "block").agg(F.count("*").alias("times"))
              .withColumnsRenamed({"source": "from", "block": "drawn"}))
-    taken = pieces.join(times, F.col("source").eqNullSafe(F.col("from")) & (F.col("block") == F.col("drawn")))
+    # Spark cannot tell how many slots a shard becomes; taking them for few, it would broadcast them all.
+    taken = pieces.join(times.hint("merge"), F.col("source").eqNullSafe(F.col("from")) & (F.col("block") == F.col("drawn")))
     return sizes, targets, taken.select("shard", "row", "first", "words", "times")
 
 
