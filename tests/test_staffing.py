@@ -44,6 +44,20 @@ def test_crew_drops_members_the_others_replace(spark):
     assert ([m.team_member_id for m in row.crew], row.missing) == ([2, 3], [])
 
 
+def test_crews_are_not_broadcast(spark, monkeypatch):
+    plans = {}
+
+    def materialize(rows, label="rows"):
+        plans.setdefault(label, rows._jdf.queryExecution().executedPlan().toString())
+        return session.materialize(rows, label)
+
+    monkeypatch.setattr(staffing, "materialize", materialize)
+    held = {1: "ABCDEFG", 2: "HIJKLMN", 3: "ABCDHIJK", 4: "EFLM", 5: "GN"}
+    staffing.minimum_crew_cover(*crew_tables(spark, "ABCDEFGHIJKLMN", held), AS_OF, 1)
+    for label in ("crew-uncovered", "crews-greedy", "crews-shorter"):
+        assert "SortMergeJoin" in plans[label] and "BroadcastHashJoin" not in plans[label]
+
+
 def test_two_members_take_the_place_of_three(spark):
     held = {1: "ABCDEFG", 2: "HIJKLMN", 3: "ABCDHIJK", 4: "EFLM", 5: "GN"}
     row, = staffing.minimum_crew_cover(*crew_tables(spark, "ABCDEFGHIJKLMN", held), AS_OF, 1).collect()
