@@ -67,6 +67,7 @@ def number_stored_rows(rows: DataFrame, start: int, out: str) -> DataFrame:
     before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (placed.groupBy("_file").agg(F.count(F.lit(1)).alias("_size"))
                .select("_file", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")))
-    return (placed.join(offsets, "_file")
+    # One row for each file; without the hint Spark may first shuffle all rows by their file.
+    return (placed.join(F.broadcast(offsets), "_file")
             .withColumn(out, F.lit(int(start)) + F.col("_offset") + F.col("_row"))
             .drop("_file", "_row", "_offset"))

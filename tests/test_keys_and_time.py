@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from skillgrid.functions import temporal
-from skillgrid.operators.audit import audit_stamp, surrogate_key
+from skillgrid.operators.audit import audit_stamp, number_stored_rows, surrogate_key
+from skillgrid.session import materialize
 
 
 def test_surrogate_key_is_dense_and_independent_of_partitioning(spark):
@@ -20,6 +21,18 @@ def test_surrogate_key_is_dense_and_independent_of_partitioning(spark):
     assert sorted(a.values()) == list(range(11, 11 + 5000))
 
 
+def test_stored_rows_are_numbered_where_they_are_read(spark):
+    stored = materialize(spark.range(0, 1000, 1, 5))
+    # With files too large for a broadcast by size.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        numbered = number_stored_rows(stored, 11, "sid")
+        assert "SortMergeJoin" not in numbered._jdf.queryExecution().executedPlan().toString()
+        assert sorted(row.sid for row in numbered.collect()) == list(range(11, 1011))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_audit_stamp_uses_one_run_instant(spark):
     rows = spark.range(3).withColumnRenamed("id", "x")
     got = audit_stamp(rows, 7, "someone", "2024-02-03 04:05:06").collect()
