@@ -59,7 +59,7 @@ def surrogate_key(rows: DataFrame, key: list[str], start: int = 1,
 def number_stored_rows(rows: DataFrame, start: int, out: str) -> DataFrame:
     """Number the rows of a Parquet table ``start .. start+n-1`` in file order.
 
-    ``rows`` must be read straight from files.  A row's number is its place in its
+    ``rows`` must be read straight from files, whole ones.  A row's number is its place in its
     file after the rows of all earlier files, so nothing is sorted or shuffled.
     """
     placed = rows.select(*rows.columns, F.col("_metadata.file_path").alias("_file"),

@@ -157,14 +157,20 @@ def match_candidates(links: DataFrame, mapping: DataFrame, supply: DataFrame,
                      skills: DataFrame, as_of: str | dt.datetime = AS_OF, days: int = DAYS,
                      strategy: str = "auto") -> DataFrame:
     """Global-scope matches: the member may be supplied to any active stream."""
-    link_req = matchable_links(links, mapping, as_of)
-    requirements = link_req.select("skill_group_id", "required").distinct()
     holdings = member_day_holdings(links, supply, skills, as_of, days, strategy=strategy)
+    return qualified_links(holdings, matchable_links(links, mapping, as_of), strategy).select(*MATCH_COLUMNS)
+
+
+def qualified_links(holdings: DataFrame, link_req: DataFrame, strategy: str = "auto") -> DataFrame:
+    """Each row of ``holdings`` with every link it qualifies for; all columns of ``holdings`` stay.
+
+    What is known of a member-day can so be compared with its matches in place, without
+    a join on the matches, which are many times as many.
+    """
+    requirements = link_req.select("skill_group_id", "required").distinct()
     groups = qualified_groups(holdings, requirements, strategy)
     link_side = link_req.select("skill_group_id", "skill_group_stream_id", "demand_stream_id")
-    link_side = with_strategy(link_side, strategy)
-    return (groups.join(link_side, "skill_group_id", "inner")
-            .select(*MATCH_COLUMNS))
+    return groups.join(with_strategy(link_side, strategy), "skill_group_id", "inner")
 
 
 def skill_group_matches(links: DataFrame, mapping: DataFrame, supply: DataFrame,

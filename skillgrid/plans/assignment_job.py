@@ -137,19 +137,24 @@ def merge_assignments(spark: SparkSession, tables_dir: str, target: str,
     ``insert``: matched keys without any open row are appended with new ids.
     Returns one row per change (action, id and key).
     """
-    key = schemas.ASSIGNMENT_KEY
+    key, member_day = schemas.ASSIGNMENT_KEY, ["team_member_id", "effective_dt"]
     t = Tables(spark, tables_dir)
-    matches = assignment.skill_group_matches(
-        t.skill_group_stream, t.skill_group_mapping, t.demand_stream_supply,
-        t.demand_stream_supply_skill, as_of, days).transform(materialize)
     table = store.read_assignments(spark, target)
-    open_rows = table.where(temporal.is_current())
-    stale = (open_rows.where(temporal.in_horizon(as_of, days)).join(matches, key, "left_anti")
+    open_rows = table.where(temporal.is_current() & temporal.in_horizon(as_of, days))
+    link = F.struct("demand_stream_id", "skill_group_stream_id", "skill_group_id")
+    # Matches are far more than open rows, so these go along with their member-day.
+    holdings = (assignment.member_day_holdings(
+        t.skill_group_stream, t.demand_stream_supply, t.demand_stream_supply_skill, as_of, days)
+        .join(open_rows.groupBy(*member_day).agg(F.collect_set(link).alias("open_links")), member_day, "left"))
+    matches = materialize(
+        assignment.qualified_links(holdings, assignment.matchable_links(t.skill_group_stream, t.skill_group_mapping, as_of))
+        .select(*key, F.coalesce(F.array_contains("open_links", link), F.lit(False)).alias("is_open")),
+        "matches", partition_by=("is_open",))
+    stale = (open_rows.join(matches.where("is_open"), key, "left_anti")
              .select(store.PARTITION, "ds_skill_group_assignment_id", *key).transform(materialize))
     start = store.next_assignment_id(spark, target)
-    missing = matches.join(open_rows.select(*key), key, "left_anti").transform(materialize)
-    inserted = audit_stamp(number_stored_rows(missing, start, "ds_skill_group_assignment_id"),
-                           batch_id, user, as_of).select(*schemas.ASSIGNMENT_COLUMNS).transform(materialize)
+    inserted = audit_stamp(number_stored_rows(matches.where("NOT is_open"), start, "ds_skill_group_assignment_id"),
+                           batch_id, user, as_of).select(*schemas.ASSIGNMENT_COLUMNS)
     rewritten, batches = with_rows_closed(table, stale, as_of, user)
     store.change_assignments(spark, target, rewritten.unionByName(inserted), batches)
     return (stale.select(F.lit("close").alias("action"), "ds_skill_group_assignment_id", *key)

@@ -63,7 +63,7 @@ def new_work_path(spark: SparkSession, label: str) -> str:
     return path
 
 
-def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
+def materialize(rows: DataFrame, label: str = "rows", partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Cut lineage: write ``rows`` once as a Parquet table in the work folder and
     continue from the written files.
 
@@ -72,7 +72,7 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     A lost executor later re-reads files instead of recomputing the plan.
     """
     path = new_work_path(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from skillgrid import schemas
+from skillgrid import schemas, session
 from skillgrid.plans import assignment, assignment_job, wordcount_job
 from skillgrid.sources import assignment_store as store
 from skillgrid.sources.text import read_text_glob, write_text_lines
@@ -88,6 +88,19 @@ def test_merge_closes_inserts_and_is_idempotent(spark, tables_dir, target):
     assert again.count() == 0
 
 
+def test_merge_writes_its_matches_once(spark, tables_dir, target, monkeypatch):
+    written = []
+
+    def materialize(rows, *args, **kwargs):
+        written.append(session.materialize(rows, *args, **kwargs))
+        return written[-1]
+
+    monkeypatch.setattr(assignment_job, "materialize", materialize)
+    changes = assignment_job.merge_assignments(spark, tables_dir, target, AS_OF, 84, 12, "m")
+    matched = assignment.run_skill_group_matches(spark, tables_dir, AS_OF, 84).count()
+    assert sum(rows.count() for rows in written) == matched + changes.where("action = 'close'").count()
+
+
 def test_restart_redoes_the_stopped_run(spark, tables_dir, target):
     log_table = f"log_{uuid.uuid4().hex}"
     log = [(3, "skill_group_assignment", AS_OF, AS_OF, None, "STOPPED", "u"),
