@@ -7,10 +7,11 @@ unioned into one query, so one micro-batch handler owns the result table:
    *received* tables, partitioned by day;
 2. the (member, day) keys the batch touches are matched again, from everything
    received so far for these days, with the batch matcher of :mod:`skillgrid.plans.assignment`;
-3. their matches are added to the result table.
+3. their new matches are added to the result table: those that the rows of earlier
+   batches did not give.
 
-More rows can only add matches, so the result is the distinct rows of all batches.  A
-replayed batch replaces its own rows.  The final table equals the batch matches over
+More rows can only add matches, so the result is the rows of all batches, each match
+once.  A replayed batch replaces its own rows.  The final table equals the batch matches over
 the complete tables.
 """
 
@@ -25,9 +26,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skillgrid import schemas
 from skillgrid.functions import temporal
+from skillgrid.functions.codes import contains_all
 from skillgrid.plans import assignment
 from skillgrid.session import materialize, temporary_tables
-from skillgrid.streaming.tables import read_batches, write_batch
+from skillgrid.streaming.tables import batch_name, read_batches, write_batch
 
 KEYS = ["team_member_id", "effective_dt"]
 MATCH_SCHEMA = T.StructType(
@@ -54,19 +56,20 @@ def arriving_rows(spark: SparkSession, supply_dir: str, skills_dir: str,
 def receive_rows(spark: SparkSession, batch: DataFrame, number: int, work_dir: str, checkpoint_path: str,
                  as_of: str | dt.datetime, days: int) -> tuple[DataFrame, DataFrame]:
     """Store a batch's usable rows; returns all supply and skill rows received so far for
-    the member-days that the batch touches."""
+    the member-days that the batch touches, with ``earlier``: whether another batch brought the row."""
     received = {"supply": schemas.DEMAND_STREAM_SUPPLY, "skill": schemas.DEMAND_STREAM_SUPPLY_SKILL}
     usable = batch.where(temporal.is_current() & temporal.in_horizon(as_of, days)
                          & F.col("team_member_id").isNotNull()).transform(materialize)
     touched = usable.select(*KEYS).distinct()
     # No more than the horizon has.
     touched_days = [row[0] for row in touched.select("effective_dt").distinct().collect()]
+    earlier = (F.col("micro_batch") != batch_name(checkpoint_path, number)).alias("earlier")
     rows = []
     for kind, schema in received.items():
         path = f"{work_dir}/received_{kind}"
         write_batch(usable.where(F.col("kind") == kind).select(*schema.names), path, checkpoint_path, number,
                     ("effective_dt",))
-        rows.append(read_batches(spark, path, schema).where(F.col("effective_dt").isin(touched_days))
+        rows.append(read_batches(spark, path, schema, earlier).where(F.col("effective_dt").isin(touched_days))
                     .join(touched, KEYS, "left_semi"))
     return tuple(rows)
 
@@ -76,10 +79,21 @@ def process_batch(spark: SparkSession, batch: DataFrame, number: int, links: Dat
                   as_of: str | dt.datetime, days: int) -> None:
     with temporary_tables(spark):
         rows = receive_rows(spark, batch, number, work_dir, checkpoint_path, as_of, days)
-        matches = assignment.skill_group_matches(links, mapping, *rows, as_of, days)
+        matches = new_matches(links, mapping, *rows, as_of, days)
         write_batch(matches, f"{work_dir}/matches", checkpoint_path, number)
 
 
+def new_matches(links: DataFrame, mapping: DataFrame, supply: DataFrame, skills: DataFrame,
+                as_of: str | dt.datetime, days: int) -> DataFrame:
+    """Matches of the received rows that those of earlier batches alone do not give."""
+    before = (assignment.member_day_holdings(links, supply.where("earlier"), skills.where("earlier"), as_of, days)
+              .select(*KEYS, F.col("held").alias("held_before")))
+    holdings = (assignment.member_day_holdings(links, supply, skills, as_of, days).join(before, KEYS, "left")
+                .withColumn("held_before", F.coalesce("held_before", F.array().cast("array<string>"))))
+    return (assignment.qualified_links(holdings, assignment.matchable_links(links, mapping, as_of).distinct())
+            .where(~contains_all("held_before", "required")).select(*assignment.MATCH_COLUMNS))
+
+
 def start_match_stream(spark: SparkSession, links: DataFrame, mapping: DataFrame,
                        supply_dir: str, skills_dir: str, work_dir: str, checkpoint_path: str,
                        as_of: str | dt.datetime = temporal.DEFAULT_AS_OF,
@@ -94,5 +108,4 @@ def start_match_stream(spark: SparkSession, links: DataFrame, mapping: DataFrame
 
 
 def read_matches(spark: SparkSession, work_dir: str) -> DataFrame:
-    return read_batches(spark, f"{work_dir}/matches", MATCH_SCHEMA).select(
-        *assignment.MATCH_COLUMNS).distinct()
+    return read_batches(spark, f"{work_dir}/matches", MATCH_SCHEMA)

@@ -285,6 +285,7 @@ def test_match_stream_stopped_in_mid_batch(spark, tables_dir, scratch_dir, monke
     run()
     want = assignment.run_skill_group_matches(spark, tables_dir, AS_OF, 84)
     assert keys(matches.read_matches(spark, folders[2])) == keys(want)
+    assert matches.read_batches(spark, f"{folders[2]}/matches", matches.MATCH_SCHEMA).count() == want.count()
 
 
 def test_rollback_restores_the_table_of_an_instant(spark, target):
