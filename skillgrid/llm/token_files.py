@@ -18,7 +18,6 @@ import os
 import re
 import zlib
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +27,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from skillgrid.llm.word_ids import WordIds, ids_of_each, ids_of_joined, special_tokens, text_groups
 from skillgrid.session import new_work_path
 
 BLOCK_IDS = 65_536
 CHUNK_IDS = 1_000_000
-TEXTS_AT_ONCE = 500
 
 _CHUNK = pa.schema([
     ("shard", pa.int32()), ("chunk", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
@@ -41,8 +40,9 @@ _CHUNK = pa.schema([
 _CHUNK_SQL = ("shard int, chunk int, doc_ids array<long>, lengths array<long>, n_ids long, "
               "planes int, plane_bytes array<long>, content binary")
 
-# White space beside white space, or at the end, can be one token that a cut would split.
-_UNSAFE_CUT = r"\s\s|\s\Z"
+_PLAIN_WORD = re.compile(rb" [A-Za-z]+")
+# How the vocabulary writes a space.
+_SPACE = "Ġ"
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 2,
@@ -56,8 +56,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         encoder, shard, chunk = worker_encoder(tokenizer_file), TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4").tobytes()
         doc_ids, parts, size = [], [], 0
-        for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
+        for group, texts in text_groups(batches):
+            for doc_id, ids in zip(group, encoder.encode(texts)):
                 doc_ids.append(doc_id)
                 parts.append(ids + end)
                 size += len(parts[-1]) // 4
@@ -106,62 +106,30 @@ def run_token_files(spark: SparkSession, tables: str) -> DataFrame:
 
 
 class Encoder:
-    """A byte-level BPE tokenizer that remembers the ids of words it has seen.
+    """A byte-level BPE tokenizer that encodes each word once.
 
-    The tokenizer never joins a single space or line end with what stands before it,
-    so a text may be cut there and its words encoded by themselves. New words are
-    encoded together, one to a line, and their ids parted at the line ends. A text that
-    names a special token gets that token's id there, as from the tokenizer itself.
+    The tokenizer never joins white space with what stands before it, so a text may be
+    cut there and its words encoded by themselves, except after a word that ends in white
+    space. A text that names a special token gets that token's id there, as from the
+    tokenizer itself.
     """
 
-    def __init__(self, file: str, most_words: int = 800_000):
+    def __init__(self, file: str):
         self.tokenizer = Tokenizer.from_file(file)
-        named = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.unsafe_cut = re.compile("|".join([_UNSAFE_CUT, *named]))
-        self.line_end = self._ids("\n").tobytes()
-        self.points = {point: self._ids(point).tobytes() for point in ",."}
-        self.most_words = most_words
-        # Ids of words at the start of a line, and of those after a space.
-        self.first, self.later = {}, {}
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
-    def encode(self, texts: list[str | None]):
-        """The ids of each text, as little-endian unsigned 32-bit integers."""
-        for start in range(0, len(texts), TEXTS_AT_ONCE):
-            group = [text or "" for text in texts[start:start + TEXTS_AT_ONCE]]
-            cut = [None if self.unsafe_cut.search(text) else [line.split(" ") for line in text.split("\n")]
-                   for text in group]
-            lines = [line for text in cut if text for line in text]
-            self._learn(self.first, {line[0] for line in lines}, "")
-            self._learn(self.later, set(chain.from_iterable(line[1:] for line in lines)), " ")
-            for text, parts in zip(group, cut):
-                yield self._ids(text).tobytes() if parts is None else self.line_end.join(
-                    [b"".join([self.first[line[0]], *map(self.later.__getitem__, line[1:])]) for line in parts])
-
-    def _learn(self, known: dict[str, bytes], words: set[str], before: str) -> None:
-        new = words.difference(known)
-        if len(known) + len(new) > self.most_words:
-            known.clear()
-            new = words
-        # A comma or full stop after a letter is a token of its own.
-        pointed = [word for word in new if word[-1:] in self.points and word[-2:-1].isalpha()]
-        plain = {word[:-1] for word in pointed if word[:-1] not in known}.union(new.difference(pointed))
-        self._encode_lines(known, list(plain), before)
-        for word in pointed:
-            known[word] = known[word[:-1]] + self.points[word[-1]]
-
-    def _encode_lines(self, known: dict[str, bytes], words: list[str], before: str) -> None:
-        for start in range(0, len(words), 1000):
-            some = words[start:start + 1000]
-            lines = "\n".join([before + word for word in some])
-            ids = np.array(self.tokenizer.encode_batch_fast([lines], add_special_tokens=False)[0].ids, "<u4")
-            ends = np.append(np.flatnonzero(ids == np.frombuffer(self.line_end, "<u4")), len(ids)) * 4
-            data, at = ids.tobytes(), 0
-            for word, end in zip(some, ends.tolist(), strict=True):
-                known[word] = data[at:end]
-                at = end + 4
+        self.special = special_tokens(self.tokenizer)
+        vocabulary = self.tokenizer.get_vocab()
+        self.is_first = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.is_first[[number for token, number in vocabulary.items() if token.startswith(_SPACE)]] = True
+        self.encode = WordIds(self._words, lambda text: ids_of_each(self.tokenizer, [text])[0], b" \n").encode
+
+    def _words(self, words: list[bytes]) -> list[bytes | None]:
+        """The ids of each word, or None where a text has to be encoded as a whole."""
+        plain = [word for word in words if _PLAIN_WORD.fullmatch(word)]
+        ids = dict(zip(plain, ids_of_joined(self.tokenizer, plain, self.is_first, first=True)))
+        other = {word: text for word in words if word not in ids
+                 and not (text := word.decode())[-1].isspace() and not self.special.search(word)}
+        ids.update(zip(other, ids_of_each(self.tokenizer, list(other.values()))))
+        return [ids.get(word) for word in words]
 
 
 @lru_cache(maxsize=1)
