@@ -18,8 +18,8 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +28,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from skillgrid.llm.text import encoded
+from skillgrid.llm.word_ids import WordIds, ids_of_each, ids_of_joined, special_tokens, text_groups
 from skillgrid.session import materialize
 
 SEQUENCE_TOKENS = 4096
@@ -39,8 +40,9 @@ SPLITS = 12
 TEXTS_AT_ONCE = 500
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-# Letters that stay one token group each whatever follows them, then a comma or full stop.
-_PLAIN_WORD = re.compile(r"([a-zß-öø-ÿ]+)([.,]*)")
+_PLAIN_WORD = re.compile(rb" [a-z]+")
+# Lower-cases A-Z and makes white space a space.
+_TO_WORDS = bytes.maketrans(string.ascii_uppercase.encode() + b"\t\n\v\f\r", string.ascii_lowercase.encode() + b" " * 5)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 1,
@@ -57,12 +59,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 1,
 
     def encode(batches):
         encoder = worker_encoder(tokenizer_file)
-        for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                some = batch.slice(start, TEXTS_AT_ONCE)
+        for group, texts in text_groups(batches):
+            found = [(doc_id, ids + end) for doc_id, ids in zip(group, encoder.encode(texts))]
+            for start in range(0, len(found), TEXTS_AT_ONCE):
                 rows = [(doc_id, at // step, at // 4, ids[at:at + step])
-                        for doc_id, ids in zip(some["doc_id"].to_pylist(), encoder.encode(some["text"].to_pylist(), end))
-                        for at in range(0, len(ids), step)]
+                        for doc_id, ids in found[start:start + TEXTS_AT_ONCE] for at in range(0, len(ids), step)]
                 doc_ids, pieces, starts, ids = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(doc_ids, pa.int64()), pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()),
@@ -234,62 +235,30 @@ def _placed(length: str, shared):
 
 
 class WordEncoder:
-    """A word-level BPE tokenizer that remembers the ids of words it has seen.
+    """A word-level BPE tokenizer that encodes each word once.
 
     It drops white space, ignores case and never joins what white space parts, so the ids
-    of a text are those of its words. The last token of each run of letters is marked as
-    such in the vocabulary, which parts new words that are encoded together.
+    of a text are those of its words. A run of plain letters is a word to the tokenizer's
+    model as it is, and goes there directly.
     """
 
-    def __init__(self, file: str, most_words: int = 800_000):
+    def __init__(self, file: str):
         self.tokenizer = Tokenizer.from_file(file)
+        self.special = special_tokens(self.tokenizer)
+        self.model = Tokenizer(self.tokenizer.model)
+        self.model.pre_tokenizer = WhitespaceSplit()
         vocabulary = self.tokenizer.get_vocab()
-        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.last[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
-        # Special tokens are found in a text before it is cut into words.
-        self.special = [token.content.encode().lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.most_words, self.known = most_words, {}
-
-    def encode(self, texts: list[str | None], end: bytes) -> list[bytes]:
-        """The ids of each text and `end`, as little-endian unsigned 32-bit integers."""
-        cut = [encoded(text).lower() for text in texts]
-        cut = [None if any(token in data for token in self.special) else data.split() for data in cut]
-        self._learn(set(chain.from_iterable(filter(None, cut))))
-        return [b"".join(map(self.known.__getitem__, words)) + end if words is not None
-                else self._ids([text])[0] + end for text, words in zip(texts, cut)]
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(found.ids, "<u4").tobytes()
-                for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: set[bytes]) -> None:
-        new = words.difference(self.known)
-        if len(self.known) + len(new) > self.most_words:
-            self.known.clear()
-            new = words
-        parts, other = {}, []
-        for word in new:
-            if found := _PLAIN_WORD.fullmatch(text := word.decode()):
-                parts[word] = found[1].encode(), found[2].encode()
-            else:
-                other.append((word, text))
-        self.known.update(zip([word for word, _ in other], self._ids([text for _, text in other])))
-        self._learn_letters(list({letters for letters, _ in parts.values()}.difference(self.known)))
-        points = {point for _, point in parts.values() if point}.difference(self.known)
-        self.known.update(zip(points, self._ids([point.decode() for point in points])))
-        for word, (letters, point) in parts.items():
-            if point:
-                self.known[word] = self.known[letters] + self.known[point]
-
-    def _learn_letters(self, words: list[bytes]) -> None:
-        for start in range(0, len(words), 1000):
-            some = words[start:start + 1000]
-            data = self._ids([b" ".join(some).decode()])[0]
-            ends = np.flatnonzero(self.last[np.frombuffer(data, "<u4")]) * 4 + 4
-            at = 0
-            for word, end in zip(some, ends.tolist(), strict=True):
-                self.known[word] = data[at:end]
-                at = end
+        self.is_last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.is_last[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
+        self.encode = WordIds(self._words, lambda text: ids_of_each(self.tokenizer, [text])[0], b" ", _TO_WORDS).encode
+
+    def _words(self, words: list[bytes]) -> list[bytes | None]:
+        """The ids of each word, or None where a text has to be encoded as a whole."""
+        plain = [word for word in words if _PLAIN_WORD.fullmatch(word)]
+        ids = dict(zip(plain, ids_of_joined(self.model, plain, self.is_last, first=False)))
+        other = [word for word in words if word not in ids and not self.special.search(word)]
+        ids.update(zip(other, ids_of_each(self.tokenizer, [word.decode() for word in other])))
+        return [ids.get(word) for word in words]
 
 
 @lru_cache(maxsize=1)

@@ -8,10 +8,10 @@ import tracemalloc
 
 import pytest
 
-from skillgrid.llm import token_files
+from skillgrid.llm import packing, token_files
 from skillgrid.llm.word_ids import WordIds, ids_of_each
 
-ENCODERS = {"byte_bpe_50k.json": token_files.Encoder}
+ENCODERS = {"byte_bpe_50k.json": token_files.Encoder, "word_bpe_49k.json": packing.WordEncoder}
 
 
 @pytest.fixture(params=ENCODERS)
