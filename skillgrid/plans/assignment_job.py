@@ -78,7 +78,7 @@ def rerun_assignment_batch(spark: SparkSession, tables_dir: str, target: str,
     job stops.  Returns the batch's rows afterwards.
     """
     rows, _ = stamped_matches(spark, tables_dir, target, as_of, days, batch_id, user, scope)
-    store.change_assignments(spark, target, added=rows, replaced=[int(batch_id)])
+    store.change_assignments(spark, target, rows, replaced=[int(batch_id)])
     return (store.read_assignments(spark, target)
             .where(F.col(store.PARTITION) == F.lit(int(batch_id))))
 
@@ -156,7 +156,7 @@ def merge_assignments(spark: SparkSession, tables_dir: str, target: str,
     inserted = audit_stamp(number_stored_rows(matches.where("NOT is_open"), start, "ds_skill_group_assignment_id"),
                            batch_id, user, as_of).select(*schemas.ASSIGNMENT_COLUMNS)
     rewritten, batches = with_rows_closed(table, stale, as_of, user)
-    store.change_assignments(spark, target, rewritten.unionByName(inserted), batches)
+    store.change_assignments(spark, target, rewritten, inserted, replaced=batches)
     return (stale.select(F.lit("close").alias("action"), "ds_skill_group_assignment_id", *key)
             .unionByName(inserted.select(F.lit("insert").alias("action"),
                                          "ds_skill_group_assignment_id", *key)))
@@ -202,7 +202,7 @@ def close_repeated_assignments(spark: SparkSession, target: str,
              .join(assignment_dedup(table).select(row_id), row_id, "left_anti")
              .select(store.PARTITION, row_id).transform(materialize))
     rewritten, batches = with_rows_closed(table, extra, run_ts, user)
-    store.change_assignments(spark, target, rewritten, batches)
+    store.change_assignments(spark, target, rewritten, replaced=batches)
     return (store.read_assignments(spark, target)
             .join(extra, [store.PARTITION, row_id], "left_semi").select(*schemas.ASSIGNMENT_COLUMNS))
 
@@ -225,7 +225,7 @@ def roll_back_assignments(spark: SparkSession, target: str,
     restored = (table.where(F.col(store.PARTITION).isin(batches) & ~later)
                 .select(*(F.when(closed_since, before[c]).otherwise(F.col(c)).alias(c)
                           if c in before else c for c in schemas.ASSIGNMENT_COLUMNS)))
-    store.change_assignments(spark, target, restored, batches)
+    store.change_assignments(spark, target, restored, replaced=batches)
     return store.read_assignments(spark, target)
 
 

@@ -32,11 +32,15 @@ def append_assignments(rows: DataFrame, table: str) -> None:
     versions.append_rows(rows, table)
 
 
-def change_assignments(spark: SparkSession, table: str, added: DataFrame,
+def change_assignments(spark: SparkSession, table: str, *added: DataFrame,
                        replaced: list[int] | tuple[int, ...] = ()) -> None:
-    """Add rows and drop all earlier rows of the ``replaced`` batches, in one step."""
+    """Add rows and drop all earlier rows of the ``replaced`` batches, in one step.
+
+    The rows of a run, which have one batch id, are best added apart from others: they are
+    then written without being sorted by batch.
+    """
     kept = read_assignments(spark, table).where(~F.col(PARTITION).isin(list(replaced)))
-    versions.replace_table(kept.unionByName(added.select(*schemas.ASSIGNMENT_COLUMNS)), table, [PARTITION])
+    versions.replace_table(kept, table, [PARTITION], added)
 
 
 def next_assignment_id(spark: SparkSession, table: str) -> int:

@@ -19,10 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 _BENEATH = "rows_table"
 
 
-def replace_table(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
-    """Make ``rows`` the content of ``name``; they may be computed from its present content."""
+def replace_table(rows: DataFrame, name: str, partition_by: Sequence[str] = (),
+                  more: Sequence[DataFrame] = ()) -> None:
+    """Make ``rows`` and ``more`` the content of ``name``; they may be computed from its present content.
+
+    Spark sorts what it writes by ``partition_by``, but not rows that all have the same
+    constant there. Such rows are best given in ``more``, where each part is written by itself.
+    """
     version = f"{name}_{uuid.uuid4().hex}"
     rows.write.partitionBy(*partition_by).saveAsTable(version)
+    for part in more:
+        _insert(part, version)
     point_readers(rows.sparkSession, name, version)
 
 
@@ -33,8 +40,11 @@ def point_readers(spark: SparkSession, name: str, version: str) -> None:
 def append_rows(rows: DataFrame, name: str) -> None:
     """Add ``rows`` to ``name``, whose columns they must have."""
     spark = rows.sparkSession
-    beneath = spark.sql(f"SHOW TBLPROPERTIES {name} ('{_BENEATH}')").first()["value"]
-    rows.select(*spark.table(beneath).columns).write.insertInto(beneath)
+    _insert(rows, spark.sql(f"SHOW TBLPROPERTIES {name} ('{_BENEATH}')").first()["value"])
+
+
+def _insert(rows: DataFrame, version: str) -> None:
+    rows.select(*rows.sparkSession.table(version).columns).write.insertInto(version)
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:

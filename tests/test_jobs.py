@@ -74,6 +74,21 @@ def test_rerun_leaves_one_copy_and_other_batches_alone(spark, tables_dir, target
     assert table.where("batch_job_instance_log_id = 0").count() == len(want)
 
 
+def test_rerun_writes_its_rows_without_sorting_them_by_batch(spark, tables_dir, target, monkeypatch):
+    written, replace = [], store.versions.replace_table
+
+    def record(rows, name, partition_by=(), more=()):
+        written.extend(more)
+        replace(rows, name, partition_by, more)
+
+    monkeypatch.setattr(store.versions, "replace_table", record)
+    rows = assignment_job.rerun_assignment_batch(spark, tables_dir, target, AS_OF, 84, 0)
+    assert [part.count() for part in written] == [rows.count()]
+    # Spark drops a sort by a column that it knows to be constant, as when it writes partitions.
+    by_batch = written[0].orderBy(store.PARTITION)
+    assert "Sort [" not in by_batch._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_merge_closes_inserts_and_is_idempotent(spark, tables_dir, target):
     changes = assignment_job.merge_assignments(spark, tables_dir, target, AS_OF, 84, 12, "m")
     got = {(r.action, r.ds_skill_group_assignment_id) for r in changes.collect()}
