@@ -16,6 +16,9 @@ from skillgrid.sources.tables import Tables
 
 AS_OF = temporal.DEFAULT_AS_OF
 DAYS = temporal.DEFAULT_DAYS
+# Numbers of 64 bits that sum up a set of codes, and parts into which the sets with one code are dealt.
+BITMAPS = 8
+CODE_PARTS = 8
 
 
 def similar_sets(sets: DataFrame, min_similarity: float) -> DataFrame:
@@ -23,26 +26,44 @@ def similar_sets(sets: DataFrame, min_similarity: float) -> DataFrame:
 
     ``skills`` must hold distinct arrays of distinct codes. Similarity is the number of
     shared codes divided by that of all codes of both. Each set is reduced to a prefix of
-    its rarest codes, so long that two similar sets have one in common there; they meet
-    at the rarest of these only, so a pair is tested once.
+    its rarest codes, so long that two similar sets have one in common there. Most sets that
+    meet are far from similar, which their sizes and bitmaps show; only the others' codes are compared.
     """
     counts = sets.select(F.explode("skills").alias("code")).groupBy("code").agg(F.count("*").alias("n"))
-    size = F.size("skills")
+    size, key = F.size("skills"), F.xxhash64("skills")
     prefix = size - F.ceil(size * min_similarity - 1e-9).cast("int") + 1
-    ordered = (sets.select("skills", F.explode("skills").alias("code")).join(counts, "code").groupBy("skills")
-               .agg(F.array_sort(F.collect_list(F.struct("n", "code"))).alias("ordered"))
-               .select("skills", F.slice("ordered.code", F.lit(1), prefix).alias("prefix")))
-    met = ordered.select("*", F.explode("prefix").alias("code"))
-    a, b = (met.select("code", *(F.col(c).alias(f"{c}_{side}") for c in ("skills", "prefix"))) for side in "ab")
-    shared = F.size(F.array_intersect("skills_a", "skills_b"))
-    pairs = (a.join(b, "code").where(F.col("skills_a") < F.col("skills_b"))
-             .where(F.least(F.size("skills_a"), F.size("skills_b"))
-                    >= F.greatest(F.size("skills_a"), F.size("skills_b")) * min_similarity - 1e-9)
-             # Both prefixes are in the same order, so this is the first code of both.
-             .where(F.element_at(F.array_intersect("prefix_a", "prefix_b"), 1) == F.col("code"))
-             .select(F.col("skills_a").alias("set_a"), F.col("skills_b").alias("set_b"), shared.alias("shared_skills")))
+    met = (sets.select("skills", F.explode("skills").alias("code")).join(counts, "code").groupBy("skills")
+           .agg(F.array_sort(F.collect_list(F.struct("n", "code"))).alias("ordered"))
+           .select(key.alias("key"), size.alias("size"), *code_bitmaps("skills"),
+                   F.explode(F.slice("ordered.code", F.lit(1), prefix)).alias("code")))
+    a, b = (met.select("code", part.alias("part"), *(F.col(c).alias(f"{c}_{side}") for c in met.columns if c != "code"))
+            for side, part in (("a", F.pmod("key", F.lit(CODE_PARTS)).cast("int")),
+                               ("b", F.explode(F.sequence(F.lit(0), F.lit(CODE_PARTS - 1))))))
+    # Every bit that differs stands for at least one code that only one of the sets has.
+    differing = sum((F.bit_count(F.col(f"bits{i}_a").bitwiseXOR(F.col(f"bits{i}_b"))) for i in range(BITMAPS)), F.lit(0))
+    # Few bytes make many pairs, so tasks are dealt by number, not by size.
+    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    likely = (a.repartition(tasks, "code", "part").join(b, ["code", "part"])
+              .where((F.col("key_a") <= F.col("key_b"))
+                     & (differing * (1 + min_similarity) <= (F.col("size_a") + F.col("size_b")) * (1 - min_similarity) + 1e-6))
+              .select("key_a", "key_b").distinct())
+    # Different sets may share a key, so the sets themselves decide.
+    first, second = (sets.select(key.alias(f"key_{side}"), F.col("skills").alias(f"skills_{side}")) for side in "ab")
+    shared = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - F.col("shared_skills")
-    return pairs.withColumn("similarity", F.col("shared_skills") / union).where(F.col("similarity") >= min_similarity)
+    return (likely.join(first, "key_a").join(second, "key_b")
+            .where((F.col("key_a") < F.col("key_b")) | (F.col("skills_a") < F.col("skills_b")))
+            .select(F.least("skills_a", "skills_b").alias("set_a"), F.greatest("skills_a", "skills_b").alias("set_b"))
+            .withColumn("shared_skills", shared).withColumn("similarity", F.col("shared_skills") / union)
+            .where(F.col("similarity") >= min_similarity))
+
+
+def code_bitmaps(codes: str) -> list[Column]:
+    """An array's codes as bits of ``BITMAPS`` numbers, each code at a place given by its hash."""
+    places = F.transform(codes, lambda code: F.pmod(F.xxhash64(code), F.lit(64 * BITMAPS)).cast("int"))
+    return [F.aggregate(F.filter(places, lambda at: F.floor(at / 64) == i), F.lit(0).cast("bigint"),
+                        lambda bits, at: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), at % 64)))
+            .alias(f"bits{i}") for i in range(BITMAPS)]
 
 
 def similar_members(skills: DataFrame, min_similarity: float = 0.6, as_of: str = AS_OF, days: int = DAYS) -> DataFrame:

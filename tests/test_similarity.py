@@ -25,6 +25,20 @@ def test_similar_sets_equal_all_pairs(spark, least):
     assert len(rows) == len(want) and {(tuple(r.set_a), tuple(r.set_b)) for r in rows} == want
 
 
+def test_sets_of_more_codes_than_the_bitmaps_have_places(spark):
+    rng = random.Random(3)
+    codes = [f"C{i}" for i in range(3 * 64 * similarity.BITMAPS)]
+    sets = {tuple(sorted(rng.sample(codes, rng.randint(5, 60)))) for _ in range(60)}
+    sets |= {tuple(sorted({*s[rng.randint(1, 3):], *rng.sample(codes, 2)})) for s in sets}
+    table = spark.createDataFrame([(list(s),) for s in sets], "skills array<string>")
+    bits = {tuple(r[0]): r[1:] for r in table.select("skills", *similarity.code_bitmaps("skills")).collect()}
+    for a, b in combinations(sorted(sets), 2):
+        assert sum(((x ^ y) % 2**64).bit_count() for x, y in zip(bits[a], bits[b])) <= len({*a} ^ {*b})
+    want = {(a, b) for a, b in combinations(sorted(sets), 2) if len({*a} & {*b}) / len({*a} | {*b}) >= 0.6}
+    rows = similarity.similar_sets(table, 0.6).collect()
+    assert want and len(rows) == len(want) and {(tuple(r.set_a), tuple(r.set_b)) for r in rows} == want
+
+
 def test_typing_errors(spark):
     codes = ["AB", "BA", "ABC", "ACB", "AXC", "B", "é1", "e1", "CAB", "", None, "AB"]
     empty = spark.createDataFrame([], schemas.DEMAND_STREAM_SUPPLY_SKILL)
