@@ -34,9 +34,12 @@ def audit_stamp(rows: DataFrame, batch_id: int = 0, user: str = DEFAULT_USER,
 
 
 def surrogate_key(rows: DataFrame, key: list[str], start: int = 1,
-                  out: str = "id", buckets: int = DEFAULT_KEY_BUCKETS) -> DataFrame:
+                  out: str = "id", buckets: int = DEFAULT_KEY_BUCKETS, copies: str | None = None) -> DataFrame:
     """Number rows ``start .. start+n-1``, independent of partitioning.
 
+    With ``copies``, a column of whole numbers, each row takes that many ids in a row and gets
+    the first: rows that are expanded later are so numbered before they are many.
+
     ``key`` must identify rows uniquely.  Rows are spread over ``buckets`` hash
     buckets of the key; a bucket's ids start after the sizes of all lower
     buckets (a running sum over a table of at most ``buckets`` rows) and rows
@@ -45,14 +48,15 @@ def surrogate_key(rows: DataFrame, key: list[str], start: int = 1,
     unique.
     """
     keyed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)))
-    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    taken = F.col(copies) if copies else F.lit(1)
+    sizes = keyed.groupBy("_bucket").agg(F.sum(taken).alias("_size"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0))
                            .alias("_offset"))
-    within = Window.partitionBy("_bucket").orderBy(*key)
+    within = Window.partitionBy("_bucket").orderBy(*key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     numbered = (keyed.join(F.broadcast(offsets), "_bucket", "inner")
                 .withColumn(out, F.lit(int(start)) + F.col("_offset")
-                            + F.row_number().over(within) - F.lit(1)))
+                            + F.sum(taken).over(within) - taken))
     return numbered.drop("_bucket", "_offset")
 
 

@@ -27,11 +27,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skillgrid.functions import temporal
 from skillgrid.operators.aggregates import code_set_agg, ordered_string_agg, pack_counted
+from skillgrid.operators.audit import surrogate_key
 from skillgrid.operators.containment import set_containment_join, with_strategy
 from skillgrid.sources.tables import Tables
 
@@ -189,6 +190,35 @@ def skill_group_matches(links: DataFrame, mapping: DataFrame, supply: DataFrame,
     return cand.select(*MATCH_COLUMNS)
 
 
+def numbered_matches(links: DataFrame, mapping: DataFrame, supply: DataFrame, skills: DataFrame,
+                     as_of: str | dt.datetime = AS_OF, days: int = DAYS, start: int = 1,
+                     out: str = "id", strategy: str = "auto") -> DataFrame:
+    """Global-scope matches with the ids ``start .. start+n-1``, the same ones on every run.
+
+    Only member-days are sorted to be numbered, each taking as many ids as it has matches.
+    Those with one held set have the same links, so a match's place among its member-day's
+    is found once for each set and group.
+    """
+    keys = ["team_member_id", "effective_dt"]
+    link_req = matchable_links(links, mapping, as_of)
+    requirements = link_req.groupBy("skill_group_id", "required").agg(F.count(F.lit(1)).alias("_links"))
+    holdings = member_day_holdings(links, supply, skills, as_of, days, strategy=strategy)
+    of_set = Window.partitionBy("held")
+    sets = (set_containment_join(requirements, holdings.select("held").distinct(), "required", "held", strategy=strategy)
+            .select("held", "skill_group_id", "_links")
+            .withColumn("_before", F.sum("_links").over(of_set.orderBy("skill_group_id").rowsBetween(
+                Window.unboundedPreceding, Window.currentRow)) - F.col("_links"))
+            .withColumn("_matches", F.sum("_links").over(of_set)))
+    matched = holdings.select(*keys, "held").join(sets.where("_before = 0").select("held", "_matches"), "held")
+    numbered = surrogate_key(matched, keys, start, "_first", copies="_matches")
+    of_group = Window.partitionBy("skill_group_id").orderBy("skill_group_stream_id", "demand_stream_id")
+    link_side = with_strategy(link_req.select("skill_group_id", "skill_group_stream_id", "demand_stream_id",
+                                              (F.row_number().over(of_group) - 1).alias("_place")), strategy)
+    return (numbered.drop("_matches").join(sets.select("held", "skill_group_id", "_before"), "held")
+            .join(link_side, "skill_group_id")
+            .select((F.col("_first") + F.col("_before") + F.col("_place")).alias(out), *MATCH_COLUMNS))
+
+
 def stream_scope_matches(links: DataFrame, mapping: DataFrame, supply: DataFrame,
                          skills: DataFrame, as_of: str | dt.datetime = AS_OF, days: int = DAYS,
                          strategy: str = "auto") -> DataFrame:

@@ -110,7 +110,7 @@ def run_audit_stamp(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, da
 
 def run_surrogate_key(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
                       days: int = DAYS, start: int = 1) -> DataFrame:
-    matches = assignment.run_skill_group_matches(spark, tables_dir, as_of, days)
-    keyed = audit.surrogate_key(matches, assignment.MATCH_COLUMNS, start,
-                                out="ds_skill_group_assignment_id")
-    return keyed.select("ds_skill_group_assignment_id", *assignment.MATCH_COLUMNS)
+    t = Tables(spark, tables_dir)
+    return assignment.numbered_matches(t.skill_group_stream, t.skill_group_mapping, t.demand_stream_supply,
+                                       t.demand_stream_supply_skill, as_of, days, start,
+                                       out="ds_skill_group_assignment_id")

@@ -21,6 +21,15 @@ def test_surrogate_key_is_dense_and_independent_of_partitioning(spark):
     assert sorted(a.values()) == list(range(11, 11 + 5000))
 
 
+def test_rows_that_take_several_ids(spark):
+    rows = spark.range(0, 3000).select((F.col("id") * 7 % 3001).alias("k"), (F.col("id") % 4 + 1).alias("n"))
+    first = {r.k: (r.sid, r.n) for r in surrogate_key(rows, ["k"], 11, "sid", 64, copies="n").collect()}
+    again = surrogate_key(rows.repartition(17), ["k"], 11, "sid", 64, copies="n")
+    assert first == {r.k: (r.sid, r.n) for r in again.collect()}
+    taken = sorted(sid + i for sid, n in first.values() for i in range(n))
+    assert taken == list(range(11, 11 + sum(n for _, n in first.values())))
+
+
 def test_stored_rows_are_numbered_where_they_are_read(spark):
     stored = materialize(spark.range(0, 1000, 1, 5))
     # With files too large for a broadcast by size.

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -77,3 +78,20 @@ def test_matches_with_a_hot_member_day(spark, skewed, scope, strategy):
             if need[g] <= codes and (scope == "global" or s in streams[(m, d)]):
                 want[(d, m, s, link, g)] += 1
     assert got == want
+
+
+def _shuffled_by(rows) -> str:
+    """The keys of all shuffles of a plan."""
+    return " ".join(re.findall(r"hashpartitioning\(([^)]*)\)", rows._jdf.queryExecution().executedPlan().toString()))
+
+
+def test_matches_are_numbered_without_a_shuffle_by_match(spark, skewed):
+    frames, _ = skewed
+    numbered = assignment.numbered_matches(*frames, AS_OF, 84, 5)
+    rows = numbered.collect()
+    matches = assignment.skill_group_matches(*frames, AS_OF, 84).collect()
+    assert sorted(r.id for r in rows) == list(range(5, 5 + len(matches)))
+    assert Counter(tuple(r)[1:] for r in rows) == Counter(map(tuple, matches))
+    assert {tuple(r) for r in assignment.numbered_matches(*(f.repartition(3) for f in frames), AS_OF, 84, 5).collect()} \
+        == {tuple(r) for r in rows}
+    assert "_bucket" in _shuffled_by(numbered) and "skill_group_stream_id" not in _shuffled_by(numbered)
