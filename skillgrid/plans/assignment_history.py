@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from skillgrid.functions import temporal
 from skillgrid.functions.codes import usable_code
+from skillgrid.plans import assignment
 from skillgrid.schemas import ASSIGNMENT_COLUMNS, ASSIGNMENT_KEY
 from skillgrid.sources.tables import Tables
 
@@ -155,8 +156,8 @@ def run_orphan_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
                               t.batch_job_instance_log)
 
 
-def assignment_drift(assignments: DataFrame, batch_log: DataFrame, matches: DataFrame,
-                     as_of: str = AS_OF, days: int = temporal.DEFAULT_DAYS,
+def assignment_drift(assignments: DataFrame, batch_log: DataFrame, links: DataFrame, mapping: DataFrame,
+                     supply: DataFrame, skills: DataFrame, as_of: str = AS_OF, days: int = temporal.DEFAULT_DAYS,
                      job_name: str = "skill_group_assignment") -> DataFrame:
     """How far the latest assignment run has drifted from today's matches.
 
@@ -164,28 +165,33 @@ def assignment_drift(assignments: DataFrame, batch_log: DataFrame, matches: Data
     id).  Per horizon day: ``kept`` = keys open in that run and still matched,
     ``dropped`` = open in the run but no longer matched, ``added`` = matched
     but not open in the run.  Keys are compared as distinct natural keys.
+
+    Matches are far more than open rows, so these go along with their member-day and
+    matches are only counted, never sorted or shuffled.
     """
+    member_day, link = ["team_member_id", "effective_dt"], F.struct("demand_stream_id", "skill_group_stream_id", "skill_group_id")
     run = (batch_log.where(F.col("job_name") == F.lit(job_name))
            .orderBy(F.desc("start_ts"), F.desc("batch_job_instance_log_id")).limit(1)
            .select("batch_job_instance_log_id"))
     held = (current_assignments(assignments).where(temporal.in_horizon(as_of, days))
             .join(F.broadcast(run), "batch_job_instance_log_id", "left_semi")  # one row
-            .select(*ASSIGNMENT_KEY).distinct().withColumn("_held", F.lit(True)))
-    now = matches.select(*ASSIGNMENT_KEY).distinct().withColumn("_now", F.lit(True))
-    both = held.join(now, ASSIGNMENT_KEY, "full_outer")
-    return (both.groupBy("effective_dt")
-            .agg(F.count(F.when(F.col("_held") & F.col("_now"), 1)).alias("kept"),
-                 F.count(F.when(F.col("_held") & F.col("_now").isNull(), 1)).alias("dropped"),
-                 F.count(F.when(F.col("_held").isNull() & F.col("_now"), 1)).alias("added")))
+            .groupBy(*member_day).agg(F.collect_set(link).alias("open_links")))
+    holdings = assignment.member_day_holdings(links, supply, skills, as_of, days).join(held, member_day, "left")
+    # A link that is stored twice gives its matches once.
+    now = (assignment.qualified_links(holdings, assignment.matchable_links(links, mapping, as_of).distinct())
+           .groupBy("effective_dt").agg(F.count(F.lit(1)).alias("now"),
+                                        F.count_if(F.array_contains("open_links", link)).alias("kept")))
+    then = held.groupBy("effective_dt").agg(F.sum(F.size("open_links")).alias("then"))
+    kept, matched, opened = (F.coalesce(c, F.lit(0).cast("bigint")) for c in ("kept", "now", "then"))
+    return (then.join(now, "effective_dt", "full_outer")
+            .select("effective_dt", kept.alias("kept"), (opened - kept).alias("dropped"), (matched - kept).alias("added")))
 
 
 def run_assignment_drift(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
                          days: int = temporal.DEFAULT_DAYS) -> DataFrame:
-    from skillgrid.plans.assignment import run_skill_group_matches
-
     t = _t(spark, tables_dir)
-    return assignment_drift(t.ds_skill_group_assignment, t.batch_job_instance_log,
-                            run_skill_group_matches(spark, tables_dir, as_of, days), as_of, days)
+    return assignment_drift(t.ds_skill_group_assignment, t.batch_job_instance_log, t.skill_group_stream,
+                            t.skill_group_mapping, t.demand_stream_supply, t.demand_stream_supply_skill, as_of, days)
 
 
 def requirement_at_assignment(assignments: DataFrame, mapping: DataFrame) -> DataFrame:

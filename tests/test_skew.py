@@ -15,7 +15,7 @@ import pytest
 
 from skillgrid import schemas
 from skillgrid.operators.aggregates import ordered_string_agg
-from skillgrid.plans import assignment
+from skillgrid.plans import assignment, assignment_history
 
 OPEN = dt.datetime(9999, 12, 31)
 LOADED = dt.datetime(2023, 12, 1)
@@ -95,3 +95,19 @@ def test_matches_are_numbered_without_a_shuffle_by_match(spark, skewed):
     assert {tuple(r) for r in assignment.numbered_matches(*(f.repartition(3) for f in frames), AS_OF, 84, 5).collect()} \
         == {tuple(r) for r in rows}
     assert "_bucket" in _shuffled_by(numbered) and "skill_group_stream_id" not in _shuffled_by(numbered)
+
+
+def test_drift_counts_matches_without_a_shuffle_by_match(spark, skewed):
+    frames, (links, *_) = skewed
+    matches = assignment.skill_group_matches(*frames, AS_OF, 84).collect()
+    dropped = (DAY0, 9999, *matches[0][2:])
+    # The latest run has every other match, one of them twice, and one assignment of an unknown member.
+    written = [*map(tuple, matches[::2]), tuple(matches[0]), dropped]
+    stored = spark.createDataFrame([(i, 7, *row, LOADED, OPEN, "u", LOADED, "u", LOADED) for i, row in enumerate(written)],
+                                   schemas.DS_SKILL_GROUP_ASSIGNMENT)
+    log = spark.createDataFrame([(7, "skill_group_assignment", AS_OF, LOADED, None, "RUNNING", "u")],
+                                schemas.BATCH_JOB_INSTANCE_LOG)
+    drift = assignment_history.assignment_drift(stored, log, *frames, AS_OF, 84)
+    kept, added = (Counter(m.effective_dt for m in part) for part in (matches[::2], matches[1::2]))
+    assert {tuple(r) for r in drift.collect()} == {(d, kept[d], int(d == DAY0), added[d]) for d in kept | added}
+    assert "skill_group_stream_id" not in _shuffled_by(drift)
