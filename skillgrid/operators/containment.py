@@ -27,6 +27,7 @@ from skillgrid.functions.codes import contains_all
 
 _CODE = "_anchor_code"
 _FREQ = "_anchor_freq"
+_SET = "_set_digest"
 
 
 STRATEGIES = {"auto": None, "broadcast": "broadcast", "shuffle": "shuffle_merge"}
@@ -77,14 +78,16 @@ def set_containment_join(needs: DataFrame, haves: DataFrame, need_col: str, have
     to anchors; ``"auto"`` leaves the choice to Spark.
 
     ``distinct_sets``: test each distinct held array once, then join the
-    matches back to the have rows on the array.  Worth it when many rows hold
-    the same set (a member's skills rarely change from day to day); it costs
-    one shuffle of the have rows by their set.
+    matches back to the have rows on the array's digest.  Worth it when many rows
+    hold the same set (a member's skills rarely change from day to day); it costs
+    one shuffle of the have rows by their set.  A set has many matches, so these
+    carry the digest and not the codes, which would fill the memory of the join's sort.
     """
     on = list(on)
     needs = needs.where(F.size(need_col) > 0)
     if not distinct_sets:
         return _anchored_pairs(needs, haves, need_col, have_col, on, strategy)
-    shapes = haves.where(F.size(have_col) > 0).select(*on, have_col).distinct()
-    by_shape = _anchored_pairs(needs, shapes, need_col, have_col, on, strategy)
-    return haves.join(by_shape, [*on, have_col], "inner")
+    haves, digest = haves.where(F.size(have_col) > 0), F.unhex(F.sha2(F.to_json(have_col), 256)).alias(_SET)
+    shapes = haves.select(*on, have_col).distinct().select("*", digest)
+    by_shape = _anchored_pairs(needs, shapes, need_col, have_col, on, strategy).drop(have_col)
+    return haves.select("*", digest).join(by_shape, [*on, _SET], "inner").drop(_SET)

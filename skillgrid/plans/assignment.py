@@ -292,7 +292,8 @@ def link_day_coverage(links: DataFrame, mapping: DataFrame, supply: DataFrame, s
 
     Counts are taken per (group, day) - and per (group, day, stream) for the
     own-stream count - before meeting the links, so the member-day x group
-    pairs are never fanned out to every link of the group.
+    pairs are never fanned out to every link of the group. Streams without a link
+    to the group are left out first, so there are no more counts than link-days.
     """
     link_req = matchable_links(links, mapping, as_of)
     requirements = link_req.select("skill_group_id", "required").distinct()
@@ -300,8 +301,10 @@ def link_day_coverage(links: DataFrame, mapping: DataFrame, supply: DataFrame, s
     groups = qualified_groups(holdings, requirements, strategy)
     per_group = (groups.groupBy("skill_group_id", "effective_dt")
                  .agg(F.count(F.lit(1)).alias("qualified_global")))
-    per_stream = (groups.select("skill_group_id", "effective_dt",
-                                F.explode("streams").alias("demand_stream_id"))
+    linked = link_req.groupBy("skill_group_id").agg(F.collect_set("demand_stream_id").alias("_linked"))
+    per_stream = (groups.join(with_strategy(linked, strategy), "skill_group_id")
+                  .select("skill_group_id", "effective_dt",
+                          F.explode(F.array_intersect("streams", "_linked")).alias("demand_stream_id"))
                   .groupBy("skill_group_id", "effective_dt", "demand_stream_id")
                   .agg(F.count(F.lit(1)).alias("qualified_stream")))
     grid = link_req.select("skill_group_stream_id", "demand_stream_id", "skill_group_id",

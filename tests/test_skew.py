@@ -111,3 +111,19 @@ def test_drift_counts_matches_without_a_shuffle_by_match(spark, skewed):
     kept, added = (Counter(m.effective_dt for m in part) for part in (matches[::2], matches[1::2]))
     assert {tuple(r) for r in drift.collect()} == {(d, kept[d], int(d == DAY0), added[d]) for d in kept | added}
     assert "skill_group_stream_id" not in _shuffled_by(drift)
+
+
+def test_coverage_joins_sets_by_digest_and_counts_linked_streams_only(spark, skewed):
+    frames, _ = skewed
+    coverage = assignment.link_day_coverage(*frames, AS_OF, 84, strategy="shuffle")
+    plan = coverage._jdf.queryExecution().executedPlan().toString()
+    assert "_linked" in plan and "SortMergeJoin [held" not in plan
+    counts = {}
+    for scope in ("global", "stream"):
+        for m in assignment.skill_group_matches(*frames, AS_OF, 84, scope=scope).collect():
+            counts.setdefault((m.skill_group_stream_id, m.effective_dt), Counter())[scope] += 1
+    got = {(r.skill_group_stream_id, r.effective_dt): r for r in coverage.collect()}
+    assert len(got) == 6 * 84
+    for key, row in got.items():
+        n = counts.get(key, Counter())
+        assert (row.qualified_global, row.qualified_stream) == (n["global"], n["stream"])
