@@ -53,13 +53,17 @@ def arriving_rows(spark: SparkSession, supply_dir: str, skills_dir: str,
     return supply.unionByName(skills)
 
 
+def usable_rows(batch: DataFrame, as_of: str | dt.datetime, days: int) -> DataFrame:
+    """The arriving rows that can count for a match: current, on a horizon day, member known."""
+    return batch.where(temporal.is_current() & temporal.in_horizon(as_of, days) & F.col("team_member_id").isNotNull())
+
+
 def receive_rows(spark: SparkSession, batch: DataFrame, number: int, work_dir: str, checkpoint_path: str,
                  as_of: str | dt.datetime, days: int) -> tuple[DataFrame, DataFrame]:
     """Store a batch's usable rows; returns all supply and skill rows received so far for
     the member-days that the batch touches, with ``earlier``: whether another batch brought the row."""
     received = {"supply": schemas.DEMAND_STREAM_SUPPLY, "skill": schemas.DEMAND_STREAM_SUPPLY_SKILL}
-    usable = batch.where(temporal.is_current() & temporal.in_horizon(as_of, days)
-                         & F.col("team_member_id").isNotNull()).transform(materialize)
+    usable = usable_rows(batch, as_of, days).transform(materialize)
     touched = usable.select(*KEYS).distinct()
     # No more than the horizon has.
     touched_days = [row[0] for row in touched.select("effective_dt").distinct().collect()]

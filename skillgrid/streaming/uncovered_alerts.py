@@ -17,10 +17,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from skillgrid.functions import temporal
+from skillgrid.functions.codes import usable_code
+from skillgrid.operators.containment import set_containment_join
 from skillgrid.plans import assignment
 from skillgrid.session import materialize, temporary_tables
-from skillgrid.streaming.matches import arriving_rows, receive_rows
-from skillgrid.streaming.tables import read_batches, write_batch
+from skillgrid.streaming.matches import arriving_rows, usable_rows
+from skillgrid.streaming.tables import batch_name, read_batches, write_batch
 
 HOURS = 24
 STREAM_DAY = ["demand_stream_id", "effective_dt"]
@@ -38,31 +40,54 @@ COVERED = _first_times("skill_group_stream_id", "covered_ts")
 CLOCK = T.StructType([T.StructField("loaded_ts", T.TimestampNTZType())])
 
 
-def covered_since(links: DataFrame, mapping: DataFrame, supply: DataFrame, skills: DataFrame,
-                  as_of: str | dt.datetime, days: int) -> DataFrame:
+def staff_received(spark: SparkSession, batch: DataFrame, number: int, work_dir: str, checkpoint_path: str,
+                   as_of: str | dt.datetime, days: int) -> DataFrame:
+    """Store a batch's usable rows; returns who is supplied on the member-days that it touches.
+
+    Rows are stored as one per member-day and batch, so the many rows of earlier batches are
+    not grouped again.  The result has a row per stream, member, day and load time of the supply,
+    with all codes held and their load times (``learned``, a code loaded twice being there twice).
+    """
+    path = f"{work_dir}/received"
+    # Dealt by member-day first: few rows of one lie together, so grouping them before would only cost a sort.
+    rows = (usable_rows(batch, as_of, days).repartition(*MEMBER_DAY).groupBy(*MEMBER_DAY).agg(
+        F.collect_set(F.when(F.col("kind") == "supply", F.struct("demand_stream_id", F.col("last_updt_ts").alias("supplied_ts"))))
+        .alias("supplied"),
+        F.collect_set(F.when((F.col("kind") == "skill") & usable_code("skill_cd"),
+                             F.struct("skill_cd", F.col("last_updt_ts").alias("learned_ts")))).alias("learned")))
+    write_batch(rows, path, checkpoint_path, number, ("effective_dt",))
+    received = read_batches(spark, path, rows.schema, F.col("micro_batch"))
+    touched = received.where(F.col("micro_batch") == batch_name(checkpoint_path, number)).select(*MEMBER_DAY)
+    # No more than the horizon has.
+    touched_days = [row[0] for row in touched.select("effective_dt").distinct().collect()]
+    return (received.where(F.col("effective_dt").isin(touched_days)).join(touched, MEMBER_DAY, "left_semi")
+            .groupBy(*MEMBER_DAY).agg(*(F.flatten(F.collect_list(c)).alias(c) for c in ("supplied", "learned")))
+            .select("effective_dt", F.inline("supplied"), "learned",
+                    F.array_sort(F.array_distinct("learned.skill_cd")).alias("held")))
+
+
+def covered_since(links: DataFrame, mapping: DataFrame, staff: DataFrame, as_of: str | dt.datetime) -> DataFrame:
     """(link, day, covered_ts): the load time from which on a member of the link's own stream qualifies.
 
-    A member qualifies once the supply row and a row of every required code are loaded.
+    A member qualifies once the supply row and a row of every required code are loaded.  Times
+    are reduced to one for each stream, group and day before they meet the links.
     """
-    matches = assignment.skill_group_matches(links, mapping, supply, skills, as_of, days, "stream").distinct()
-    supplied = supply.groupBy("demand_stream_id", *MEMBER_DAY).agg(F.min("last_updt_ts").alias("supplied_ts"))
-    learned = (skills.where(F.col("skill_cd").isNotNull())
-               .groupBy(*MEMBER_DAY, "skill_cd").agg(F.min("last_updt_ts").alias("learned_ts"))
-               .groupBy(*MEMBER_DAY).agg(F.map_from_entries(F.collect_list(F.struct("skill_cd", "learned_ts"))).alias("learned")))
-    required = assignment.matchable_links(links, mapping, as_of).select("skill_group_stream_id", "required")
-    complete = F.array_max(F.transform("required", lambda code: F.col("learned")[code]))
-    return (matches.join(required, "skill_group_stream_id")
-            .join(supplied, ["demand_stream_id", *MEMBER_DAY]).join(learned, MEMBER_DAY)
-            .groupBy(*LINK_DAY).agg(F.min(F.greatest("supplied_ts", complete)).alias("covered_ts")))
+    link_req = assignment.matchable_links(links, mapping, as_of)
+    needs = link_req.select("demand_stream_id", "skill_group_id", "required").distinct()
+    qualified = set_containment_join(needs, staff, "required", "held", on=["demand_stream_id"], distinct_sets=True)
+    complete = F.array_max(F.transform("required", lambda code: F.array_min(
+        F.filter("learned", lambda held: held["skill_cd"] == code)["learned_ts"])))
+    return (qualified.groupBy("demand_stream_id", "skill_group_id", "effective_dt")
+            .agg(F.min(F.greatest("supplied_ts", complete)).alias("covered_ts"))
+            .join(link_req, ["demand_stream_id", "skill_group_id"]).select(*COVERED.names))
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, number: int, links: DataFrame, mapping: DataFrame,
                   work_dir: str, checkpoint_path: str, as_of: str | dt.datetime, days: int) -> None:
     with temporary_tables(spark):
-        batch = materialize(batch)
-        supply, skills = receive_rows(spark, batch, number, work_dir, checkpoint_path, as_of, days)
-        facts = {"supplied": supply.groupBy(*STREAM_DAY).agg(F.min("last_updt_ts").alias("supplied_ts")),
-                 "covered": covered_since(links, mapping, supply, skills, as_of, days),
+        staff = materialize(staff_received(spark, batch, number, work_dir, checkpoint_path, as_of, days))
+        facts = {"supplied": staff.groupBy(*STREAM_DAY).agg(F.min("supplied_ts").alias("supplied_ts")),
+                 "covered": covered_since(links, mapping, staff, as_of),
                  "clock": batch.agg(F.max("last_updt_ts").alias("loaded_ts"))}
         for name, rows in facts.items():
             write_batch(rows, f"{work_dir}/{name}", checkpoint_path, number)

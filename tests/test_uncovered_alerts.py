@@ -75,3 +75,19 @@ def test_alerts_after_a_stop_equal_a_plain_search(spark, scratch_dir, monkeypatc
         got = [tuple(row) for row in uncovered_alerts.read_alerts(spark, *reference, folders[2], hours, AS_OF).collect()]
         want = list(plain_alerts(supply, skills, hours))
         assert sorted(got) == sorted(want) and want
+
+
+def test_rows_of_earlier_batches_are_kept_as_one_per_member_day(spark, scratch_dir):
+    folders = [os.path.join(scratch_dir, name) for name in ("supply", "skills", "state", "progress")]
+    # Made up for the test: two members with three codes each, loaded in two batches.
+    supply = [(1, member, DAYS[0], OPEN, PAST) for member in (1, 2)]
+    skills = [(member, DAYS[0], code, OPEN, PAST) for member in (1, 2) for code in "ABC"]
+    reference = (spark.createDataFrame(LINKS, schemas.SKILL_GROUP_STREAM),
+                 spark.createDataFrame([(10, "A", PAST, OPEN)], schemas.SKILL_GROUP_MAPPING))
+    for _ in range(2):
+        spark.createDataFrame(supply, schemas.DEMAND_STREAM_SUPPLY).coalesce(1).write.mode("append").parquet(folders[0])
+        spark.createDataFrame(skills, schemas.DEMAND_STREAM_SUPPLY_SKILL).coalesce(1).write.mode("append").parquet(folders[1])
+        uncovered_alerts.start_alert_stream(spark, *reference, *folders, AS_OF, 3).awaitTermination()
+    received = spark.read.parquet(f"{folders[2]}/received")
+    assert sorted(row["count"] for row in received.groupBy("micro_batch").count().collect()) == [2, 2]
+    assert {len(row.learned) for row in received.collect()} == {3}
