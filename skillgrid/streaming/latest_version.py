@@ -67,7 +67,9 @@ def read_latest_versions(spark: SparkSession, state_path: str, source: T.StructT
                          key: list[str]) -> DataFrame:
     """The state table with ``is_current`` (end on 9999-12-31)."""
     state_schema = _state_schema(source, key)
-    return (usable_versions(read_batches(spark, state_path, state_schema), key, state_schema)
+    # A batch has a key once, so reducing its rows before they are dealt by key would only sort them.
+    versions = read_batches(spark, state_path, state_schema).repartition(*key)
+    return (usable_versions(versions, key, state_schema)
             .withColumn("is_current", temporal.is_current()))
 
 

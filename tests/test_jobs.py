@@ -185,6 +185,16 @@ def test_latest_version_stream_survives_a_restart(spark, scratch_dir):
     assert got == {(5, True, t(2)), (6, True, t(7))}
 
 
+def test_latest_versions_are_not_sorted_before_they_are_dealt_by_key(spark, scratch_dir):
+    row = (1, 5, dt.date(2024, 1, 1), dt.datetime(9999, 12, 31), LOADED)
+    tables.write_batch(spark.createDataFrame([row], schemas.DEMAND_STREAM_SUPPLY), scratch_dir, "progress", 0)
+    latest = latest_version.read_latest_versions(spark, scratch_dir, schemas.DEMAND_STREAM_SUPPLY, latest_version.SUPPLY_KEY)
+    assert latest.count() == 1
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "Sort" in plan.split("Exchange")[0] and "Sort" not in plan.split("Exchange")[1]
+
+
 def test_word_count_stream_counts_each_line_once(spark, scratch_dir):
     src, out, ckpt = (os.path.join(scratch_dir, p) for p in ("src", "out", "ckpt"))
     rows = [(1, "f", 1, "a b a"), (2, "f", 2, "b c"), (3, "g", 1, "a")]
